@@ -290,7 +290,7 @@ def match_quantifiers(df: DataFrame, by: list[str], tests: dict[str, tuple[str,
         elif kind == "any":
             aggs.append(F.coalesce(F.bool_or(p), F.lit(False)).alias(name))
         else:
-            aggs.append(~F.coalesce(F.bool_or(p), F.lit(False)).alias(name))
+            aggs.append((~F.coalesce(F.bool_or(p), F.lit(False))).alias(name))
     return df.groupBy(*by).agg(*aggs)
 
 

@@ -22,7 +22,7 @@ def read_fields(spark: SparkSession, path: str, sep: str, fields: dict[int, tupl
     """Pick typed fields by 0-based position from text lines; missing or bad fields are null."""
     parts = F.split(F.col("value"), literal_regex(sep), -1)
     return spark.read.text(path).select(
-        *[F.try_cast(F.get(parts, pos), typ).alias(name) for pos, (name, typ) in sorted(fields.items())])
+        *[F.get(parts, pos).try_cast(typ).alias(name) for pos, (name, typ) in sorted(fields.items())])
 
 
 def parse_traffic(lines: DataFrame, col: str = "line") -> tuple[DataFrame, DataFrame]:
@@ -32,7 +32,7 @@ def parse_traffic(lines: DataFrame, col: str = "line") -> tuple[DataFrame, DataF
     parsed = lines.select(
         F.col(col).alias("line"),
         F.get(f, 1).alias("phone"),
-        *[F.when(F.get(f, i).rlike(_INTEGER), F.try_cast(F.get(f, i), "long")).alias(n)
+        *[F.when(F.get(f, i).rlike(_INTEGER), F.get(f, i).try_cast("long")).alias(n)
           for n, i in counters.items()],
         (F.size(f) >= 10).alias("_long_enough"),
     )
@@ -48,7 +48,7 @@ def parse_traffic(lines: DataFrame, col: str = "line") -> tuple[DataFrame, DataF
 def int_field(line: Column, pos: int, sep: str = "\t") -> Column:
     """Field ``pos`` as an integer, null when missing or not a decimal integer."""
     raw = F.get(F.split(line, literal_regex(sep), -1), pos)
-    return F.when(raw.rlike(_SIGNED_INTEGER), F.try_cast(raw, "int"))
+    return F.when(raw.rlike(_SIGNED_INTEGER), raw.try_cast("int"))
 
 
 def parse_review_lines(lines: DataFrame, field: int, name: str, col: str = "line") -> tuple[DataFrame, DataFrame]:
