@@ -14,6 +14,7 @@ from reelwise.session import run_dir
 from reelwise.sources.sinks import write_table
 from reelwise.sources.tables import read_table
 from reelwise.streaming.ratings import recent_from_events, valid_events
+from reelwise.plans.stream_jobs import VALID_EVENTS_SQL
 
 SIM_THRESHOLD = 0.2
 OFFLINE_THRESHOLD = 0.6
@@ -53,6 +54,39 @@ def unseen_candidates(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     return serving.unseen_candidates(triggers, sims, _seen(read_table(spark, base, "ratings"), events), k)
 
 
+_SIMS_SQL = """
+v AS (SELECT vec_id AS mid, embedding::DOUBLE[] AS e, sqrt(list_dot_product(embedding::DOUBLE[], embedding::DOUBLE[])) AS nrm
+      FROM embeddings),
+sims AS (SELECT * FROM (SELECT a.mid, b.mid AS sim_mid, list_dot_product(a.e, b.e) / (a.nrm * b.nrm) AS sim
+         FROM v a JOIN v b ON a.mid <> b.mid AND a.nrm > 0 AND b.nrm > 0) WHERE sim > 0.2)
+"""
+
+_CANDIDATES_SQL = f"""
+WITH ev AS ({VALID_EVENTS_SQL}), {_SIMS_SQL},
+     trig AS (SELECT DISTINCT uid, mid FROM ev),
+     seen AS (SELECT uid, mid FROM ratings UNION SELECT uid, mid FROM ev),
+     cand AS (SELECT t.uid, t.mid, s.sim_mid, s.sim FROM trig t JOIN sims s ON s.mid = t.mid
+              WHERE NOT EXISTS (SELECT 1 FROM seen x WHERE x.uid = t.uid AND x.mid = s.sim_mid)
+              QUALIFY row_number() OVER (PARTITION BY t.uid, t.mid ORDER BY s.sim DESC, s.sim_mid) <= 20)
+"""
+
+UNSEEN_CANDIDATES_SQL = f"""{_CANDIDATES_SQL}
+SELECT uid, mid, CAST(row_number() OVER (PARTITION BY uid, mid ORDER BY sim DESC, sim_mid) AS INTEGER) AS rank, sim_mid, sim
+FROM cand
+"""
+
+SCORE_CANDIDATES_SQL = f"""{_CANDIDATES_SQL},
+     recent AS (SELECT uid, mid, score FROM ev
+                QUALIFY row_number() OVER (PARTITION BY uid ORDER BY timestamp DESC, log_offset DESC) <= 20),
+     c AS (SELECT DISTINCT uid, sim_mid AS cand FROM cand),
+     u AS (SELECT c.uid, c.cand, s.sim, r.score FROM c JOIN recent r ON r.uid = c.uid
+           JOIN sims s ON s.mid = c.cand AND s.sim_mid = r.mid)
+SELECT uid, cand AS mid, avg(sim * score) + log2(greatest(count(*) FILTER (WHERE score > 3), 1))
+       - log2(greatest(count(*) FILTER (WHERE NOT score > 3), 1)) AS score, count(*) AS n_used
+FROM u GROUP BY uid, cand
+"""
+
+
 def score_candidates(spark: SparkSession, base: str) -> DataFrame:
     """Candidates scored by similarity-weighted recent ratings with log bonus and penalty."""
     events = valid_events(read_table(spark, base, "rating_log"))

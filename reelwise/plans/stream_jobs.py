@@ -77,7 +77,7 @@ def rating_stream_parse(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(events).drop("batch_id")
 
 
-_VALID_EVENTS_SQL = """
+VALID_EVENTS_SQL = """
 WITH p AS (SELECT DISTINCT log_offset, logged_at, split_part(line, 'USER_RATING_LOG_PREFIX', 2) AS payload
            FROM rating_log WHERE contains(line, 'USER_RATING_LOG_PREFIX')),
      f AS (SELECT log_offset, logged_at, string_split(payload, '|') AS f FROM p)
@@ -87,7 +87,7 @@ FROM f WHERE len(f) = 4 AND regexp_full_match(f[1], '[+-]?[0-9]+') AND regexp_fu
   AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL AND TRY_CAST(f[4] AS BIGINT) IS NOT NULL
 """
 
-RATING_STREAM_PARSE_SQL = _VALID_EVENTS_SQL
+RATING_STREAM_PARSE_SQL = VALID_EVENTS_SQL
 
 
 def recent_stream(spark: SparkSession, folder: str, glob: str, out: str, files_per_batch: int | None = None) -> str:
@@ -115,7 +115,7 @@ def stream_recent_ratings(spark: SparkSession, base: str) -> DataFrame:
 STREAM_RECENT_RATINGS_SQL = f"""
 SELECT uid, CAST(rank AS INTEGER) AS rank, mid, score, timestamp FROM (
   SELECT *, row_number() OVER (PARTITION BY uid ORDER BY timestamp DESC, log_offset DESC) AS rank
-  FROM ({_VALID_EVENTS_SQL})) WHERE rank <= 20
+  FROM ({VALID_EVENTS_SQL})) WHERE rank <= 20
 """
 
 
@@ -201,3 +201,27 @@ def stream_recs_for_users(spark: SparkSession, base: str, n: int = 10) -> DataFr
     names = movies.dropDuplicates(["mid"]).select("mid", clean_text("name", null_as_empty=False).alias("name"))
     both = live.unionByName(fallback)
     return both.join(names, "mid", "left").select("uid", "rank", "mid", "score", "name", "source")
+
+
+STREAMING_RECOMMENDATIONS_SQL = f"""
+WITH ev AS ({VALID_EVENTS_SQL}),
+     v AS (SELECT vec_id AS mid, embedding::DOUBLE[] AS e, sqrt(list_dot_product(embedding::DOUBLE[], embedding::DOUBLE[])) AS nrm
+           FROM embeddings),
+     sims AS (SELECT * FROM (SELECT a.mid, b.mid AS sim_mid, list_dot_product(a.e, b.e) / (a.nrm * b.nrm) AS sim
+              FROM v a JOIN v b ON a.mid <> b.mid AND a.nrm > 0 AND b.nrm > 0) WHERE sim > 0.2),
+     last AS (SELECT uid, arg_max(mid, log_offset) AS m FROM ev GROUP BY uid),
+     seen AS (SELECT uid, mid FROM ratings UNION SELECT uid, mid FROM ev),
+     cand AS (SELECT l.uid, s.sim_mid AS c FROM last l JOIN sims s ON s.mid = l.m
+              WHERE NOT EXISTS (SELECT 1 FROM seen x WHERE x.uid = l.uid AND x.mid = s.sim_mid)
+              QUALIFY row_number() OVER (PARTITION BY l.uid ORDER BY s.sim DESC, s.sim_mid) <= 20),
+     recent AS (SELECT uid, mid, score FROM ev
+                QUALIFY row_number() OVER (PARTITION BY uid ORDER BY timestamp DESC, log_offset DESC) <= 20),
+     u AS (SELECT c.uid, c.c, s.sim, r.score FROM cand c JOIN recent r ON r.uid = c.uid
+           JOIN sims s ON s.mid = c.c AND s.sim_mid = r.mid),
+     scored AS (SELECT uid, c AS mid,
+                       avg(sim * score) + log2(greatest(count(*) FILTER (WHERE score > 3), 1))
+                       - log2(greatest(count(*) FILTER (WHERE NOT score > 3), 1)) AS score FROM u GROUP BY uid, c)
+SELECT uid, CAST(row_number() OVER (PARTITION BY uid ORDER BY score DESC, mid) AS INTEGER) AS rank, mid, score FROM scored
+"""
+
+UNPACK_STREAM_RECS_SQL = f"SELECT * FROM ({STREAMING_RECOMMENDATIONS_SQL}) WHERE rank <= 10"
