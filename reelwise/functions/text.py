@@ -64,4 +64,4 @@ def parse_long_date(c) -> Column:
     """Parse 'MMMM d, yyyy' (month name in any case); anything else or an impossible date is null."""
     text = clean_text(c)
     return F.when(text.rlike(_LONG_DATE_SHAPE),
-                  F.try_to_date(F.initcap(text), F.lit("MMMM d, yyyy")))
+                  F.try_to_date(F.initcap(text), "MMMM d, yyyy"))
