@@ -14,6 +14,7 @@ from reelwise.operators.similarity import item_similarity
 from reelwise.session import run_dir
 from reelwise.sources.tables import read_table
 from reelwise.streaming import ratings as R
+from reelwise.streaming.state_table import RecentStateTable, latest_rows
 
 # Cosine threshold of the similar-film lists and of the scoring step.
 SIM_THRESHOLD = 0.2
@@ -90,21 +91,32 @@ FROM f WHERE len(f) = 4 AND regexp_full_match(f[1], '[+-]?[0-9]+') AND regexp_fu
 RATING_STREAM_PARSE_SQL = VALID_EVENTS_SQL
 
 
-def recent_stream(spark: SparkSession, folder: str, glob: str, out: str, files_per_batch: int | None = None) -> str:
-    """Per-user recent-ratings state; each batch stores the touched users' lists."""
+def recent_stream(spark: SparkSession, folder: str, glob: str, out: str, files_per_batch: int | None = None,
+                  state: str = "table") -> str:
+    """Per-user recent-ratings state over the stream.
+
+    ``state='table'`` keeps the bounded state as a table merged per batch with DataFrame joins
+    and a group-limited window; ``state='pandas'`` keeps it in the streaming state store with
+    ``applyInPandasWithState``.  Both store each batch's touched users under ``{out}/recent``.
+    """
     valid, _ = R.parse_events(R.extract_payloads(R.read_log_stream(spark, folder, glob, files_per_batch)))
-    rows = R.with_recent_state(valid)
+    if state == "pandas":
+        rows = R.with_recent_state(valid)
 
-    def write_batch(df: DataFrame, batch_id: int) -> None:
-        df.where(F.col("kind") == "recent").select("uid", "rank", "mid", "score", "timestamp") \
-            .write.mode("overwrite").parquet(f"{out}/recent/batch_id={batch_id}")
+        def write_batch(df: DataFrame, batch_id: int) -> None:
+            df.where(F.col("kind") == "recent").select("uid", "rank", "mid", "score", "timestamp") \
+                .write.mode("overwrite").parquet(f"{out}/recent/batch_id={batch_id}")
+
+        _run(rows.writeStream.foreachBatch(write_batch), f"{out}/_checkpoint")
+        return f"{out}/recent"
 
-    _run(rows.writeStream.foreachBatch(write_batch), f"{out}/_checkpoint")
+    table = RecentStateTable(spark, f"{out}/recent", R.RECENT_K)
+    _run(valid.writeStream.foreachBatch(lambda df, batch_id: table.merge(df, batch_id)), f"{out}/_checkpoint")
     return f"{out}/recent"
 
 
 def read_recent(spark: SparkSession, path: str) -> DataFrame:
-    return _latest_batch(spark.read.parquet(path)).select("uid", "rank", "mid", "score", "timestamp")
+    return latest_rows(spark.read.parquet(path)).select("uid", "rank", "mid", "score", "timestamp")
 
 
 def stream_recent_ratings(spark: SparkSession, base: str) -> DataFrame:
@@ -136,14 +148,15 @@ def live_recommendations(spark: SparkSession, folder: str, glob: str, ratings: D
     ratings.select("uid", "mid").distinct().withColumn("ubucket", bucket) \
         .write.mode("overwrite").partitionBy("ubucket").parquet(f"{out}/seen/source=history")
     valid, _ = R.parse_events(R.extract_payloads(R.read_log_stream(spark, folder, glob, files_per_batch)))
-    rows = R.with_recent_state(valid)
+    table = RecentStateTable(spark, f"{out}/state", R.RECENT_K)
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
-        df.where(F.col("kind") == "event").select("uid", "mid").withColumn("ubucket", bucket) \
+        df.select("uid", "mid").withColumn("ubucket", bucket) \
             .write.mode("overwrite").partitionBy("ubucket").parquet(f"{out}/seen/source=batch-{batch_id:010d}")
-        last = df.where(F.col("kind") == "last").select("uid", "mid")
-        recent = df.where(F.col("kind") == "recent").select("uid", "mid", "score")
+        state = table.merge(df, batch_id)
+        last = state.select("uid", F.col("last_mid").alias("mid")).distinct()
+        recent = state.select("uid", "mid", "score")
         buckets = [r[0] for r in last.select(bucket.alias("b")).distinct().collect()]
         seen = spark.read.parquet(f"{out}/seen").where(F.col("ubucket").isin(buckets)) \
             .where((F.col("source") == "history") | (F.col("source") <= f"batch-{batch_id:010d}"))
@@ -157,7 +170,7 @@ def live_recommendations(spark: SparkSession, folder: str, glob: str, ratings: D
         touched.write.mode("overwrite").parquet(f"{out}/recs/batch_id={batch_id}")
         df.unpersist()
 
-    _run(rows.writeStream.foreachBatch(write_batch), f"{out}/_checkpoint")
+    _run(valid.writeStream.foreachBatch(write_batch), f"{out}/_checkpoint")
     return f"{out}/recs"
 
 

@@ -55,14 +55,17 @@ def test_parse_resumes(spark, request, which):
     assert_same_rows(got, duck(base, S.RATING_STREAM_PARSE_SQL))
 
 
+@pytest.mark.parametrize("state", ["table", "pandas"])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_recent_state_resumes(spark, request, which):
+def test_recent_state_resumes(spark, request, which, state):
     base = request.getfixturevalue(which)
-    path = _staged_run(base, 5, lambda live, out: S.recent_stream(spark, live, "*.parquet", out, files_per_batch=1))
+    path = _staged_run(base, 5, lambda live, out: S.recent_stream(spark, live, "*.parquet", out, files_per_batch=1,
+                                                                  state=state))
     assert_same_rows(S.read_recent(spark, path), duck(base, S.STREAM_RECENT_RATINGS_SQL))
 
 
-def test_recent_state_late_event(spark, tmp_path):
+@pytest.mark.parametrize("state", ["table", "pandas"])
+def test_recent_state_late_event(spark, tmp_path, state):
     # One user, timestamps 1..21 in order, then a late event at 0: the state keeps 21 down to 2.
     lines = [(i, f"x USER_RATING_LOG_PREFIX7|{100 + i}|4.0|{i}") for i in range(1, 22)] + [(22, "USER_RATING_LOG_PREFIX7|99|1.0|0")]
     folder = tmp_path / "log"
@@ -72,7 +75,7 @@ def test_recent_state_late_event(spark, tmp_path):
             .coalesce(1).write.parquet(str(folder / f"b{i:03d}"))
         for f in (folder / f"b{i:03d}").glob("*.parquet"):
             f.rename(folder / f"part-{i:03d}.parquet")
-    path = S.recent_stream(spark, str(folder), "part-*.parquet", str(tmp_path / "out"), files_per_batch=3)
+    path = S.recent_stream(spark, str(folder), "part-*.parquet", str(tmp_path / "out"), files_per_batch=3, state=state)
     got = sorted((r["rank"], r["timestamp"]) for r in S.read_recent(spark, path).collect())
     assert got == [(r, 22 - r) for r in range(1, 21)]
 
