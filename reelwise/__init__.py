@@ -5,3 +5,14 @@ Every public function takes and returns DataFrames (or writes them); the plan-le
 """
 
 __all__ = ["session", "functions", "sources", "operators", "plans", "streaming"]
+
+import sys as _sys
+
+try:
+    # Ship the package's functions to Python workers by value, so tasks run even where the
+    # package is not installed on the executors (for example local sessions started elsewhere).
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass
