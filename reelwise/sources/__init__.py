@@ -6,6 +6,7 @@ from reelwise.sources.lines import (
 )
 from reelwise.sources.files import read_whole_files, pack_small_files, read_packed_store, read_by_source
 from reelwise.sources.documents import load_documents, ORDER_DOCUMENT_SCHEMA
+from reelwise.sources.raw import load_movies, load_ratings, load_tags
 from reelwise.sources.sinks import (
     write_delimited, write_table, write_parts, publish_keyed, fill_missing_parts,
 )
@@ -14,5 +15,5 @@ __all__ = [
     "read_table", "read_tables", "parse_traffic", "parse_review_lines", "parse_friend_lines",
     "split_fields", "read_fields", "read_whole_files", "pack_small_files", "read_packed_store",
     "read_by_source", "load_documents", "ORDER_DOCUMENT_SCHEMA", "write_delimited", "write_table",
-    "write_parts", "publish_keyed", "fill_missing_parts",
+    "write_parts", "publish_keyed", "fill_missing_parts", "load_movies", "load_ratings", "load_tags",
 ]
