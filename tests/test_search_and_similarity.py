@@ -62,9 +62,11 @@ def test_item_similarity_matches_sql(spark, request, which):
     assert_same_rows(recommend.item_similarity(spark, base), duck(base, recommend.ITEM_SIMILARITY_SQL))
 
 
-def test_lsh_has_no_false_pairs_and_high_recall(spark, sf001):
-    exact = {(r["mid"], r["sim_mid"]): r["sim"] for r in recommend.item_similarity(spark, sf001).collect()}
-    approx = {(r["mid"], r["sim_mid"]): r["sim"] for r in recommend.item_similarity_lsh(spark, sf001).collect()}
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_lsh_has_no_false_pairs_and_high_recall(spark, request, which):
+    base = request.getfixturevalue(which)
+    exact = {(r["mid"], r["sim_mid"]): r["sim"] for r in recommend.item_similarity(spark, base).collect()}
+    approx = {(r["mid"], r["sim_mid"]): r["sim"] for r in recommend.item_similarity_lsh(spark, base).collect()}
     assert set(approx) <= set(exact)
     assert all(abs(approx[k] - exact[k]) < 1e-6 for k in approx)
     assert all((b, a) in approx for a, b in approx)
