@@ -101,3 +101,33 @@ def lookup_rows(df: DataFrame, col: str, keys: DataFrame, key_col: str | None =
     """Rows of ``df`` whose ``col`` is among the keys (a semi join: each row at most once)."""
     k = keys.select(F.col(key_col or col).alias(col)).where(F.col(col).isNotNull())
     return df.join(k, col, "left_semi")
+
+
+def user_rating_profile(ratings: DataFrame, movies: DataFrame, genres: list[str] = GENRES) -> DataFrame:
+    """Per user: rating rows, distinct films, mean of non-null scores, first and last rating
+    time, and the favourite genre (the listed genre most of the user's rating rows fall in,
+    ties by name; null when none does).
+
+    The genre membership table has at most (films x genres) rows, independent of the number of
+    ratings, and the per-(user, genre) counts are aggregated partially before the shuffle.
+    """
+    base = ratings.groupBy("uid").agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.count_distinct("mid").alias("n_films"),
+        F.avg("score").alias("avg_score"), F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"))
+    per_genre = (ratings.select("uid", "mid").join(genre_membership(movies, genres), "mid")
+                 .groupBy("uid", "genre").agg(F.count(F.lit(1)).alias("_n")))
+    fav = per_genre.groupBy("uid").agg(F.min_by("genre", F.struct(-F.col("_n"), F.col("genre"))).alias("favourite_genre"))
+    return base.join(fav, "uid", "left").select("uid", "n_ratings", "n_films", "avg_score", "first_ts", "last_ts",
+                                                "favourite_genre")
+
+
+def genre_monthly_ratings(ratings: DataFrame, movies: DataFrame, genres: list[str] = GENRES) -> DataFrame:
+    """(genre, yearmonth, n_ratings, avg_score): rating rows per listed genre and UTC month.
+
+    Ratings are first counted per (film, month) so that the join with the genre membership
+    works on those partial counts rather than on every rating row."""
+    per_film = ratings.groupBy("mid", epoch_to_yearmonth("timestamp").alias("yearmonth")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("score").alias("_s"), F.count("score").alias("_c"))
+    joined = per_film.join(genre_membership(movies, genres), "mid")
+    return joined.groupBy("genre", "yearmonth").agg(
+        F.sum("_n").alias("n_ratings"), F.try_divide(F.sum("_s"), F.sum("_c")).alias("avg_score"))

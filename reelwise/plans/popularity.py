@@ -240,3 +240,35 @@ SELECT 'movies' AS "table", count(*) AS rows_in, count(*) AS rows_written, 0::BI
 UNION ALL SELECT 'ratings', count(*), count(score), count(*) - count(score) FROM ratings
 UNION ALL SELECT 'tags', count(*), count(*), 0 FROM tags
 """
+
+
+def user_rating_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Per user: how much and how well they rate, when, and their favourite fixed genre."""
+    return catalog.user_rating_profile(read_table(spark, base, "ratings"), read_table(spark, base, "movies"))
+
+
+USER_RATING_PROFILE_SQL = f"""
+WITH g(genre) AS (VALUES {_GENRE_VALUES}),
+     f AS (SELECT DISTINCT mid, coalesce(genres, '') AS genres FROM movies),
+     m AS (SELECT g.genre, f.mid FROM f JOIN g ON contains(lower(f.genres), lower(g.genre))),
+     pg AS (SELECT r.uid, m.genre, count(*) AS n FROM ratings r JOIN m ON m.mid = r.mid GROUP BY ALL),
+     fav AS (SELECT uid, arg_min(genre, row(-n, genre)) AS favourite_genre FROM pg GROUP BY uid),
+     b AS (SELECT uid, count(*) AS n_ratings, count(DISTINCT mid) AS n_films, avg(score) AS avg_score,
+                  min(timestamp) AS first_ts, max(timestamp) AS last_ts FROM ratings GROUP BY uid)
+SELECT b.*, fav.favourite_genre FROM b LEFT JOIN fav USING (uid)
+"""
+
+
+def genre_monthly_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Rating rows and mean score per fixed genre and UTC month, for popularity trends."""
+    return catalog.genre_monthly_ratings(read_table(spark, base, "ratings"), read_table(spark, base, "movies"))
+
+
+GENRE_MONTHLY_RATINGS_SQL = f"""
+WITH g(genre) AS (VALUES {_GENRE_VALUES}),
+     f AS (SELECT DISTINCT mid, coalesce(genres, '') AS genres FROM movies),
+     m AS (SELECT g.genre, f.mid FROM f JOIN g ON contains(lower(f.genres), lower(g.genre)))
+SELECT m.genre, CAST(year(to_timestamp(r.timestamp)) * 100 + month(to_timestamp(r.timestamp)) AS INTEGER) AS yearmonth,
+       count(*) AS n_ratings, avg(r.score) AS avg_score
+FROM ratings r JOIN m ON m.mid = r.mid GROUP BY ALL
+"""

@@ -22,6 +22,8 @@ CASES = [
     ("build_search_documents", P.build_search_documents, P.BUILD_SEARCH_DOCUMENTS_SQL),
     ("popularity_statistics", P.popularity_statistics, P.POPULARITY_STATISTICS_SQL),
     ("load_movie_data", P.load_movie_data, P.LOAD_MOVIE_DATA_SQL),
+    ("user_rating_profile", P.user_rating_profile, P.USER_RATING_PROFILE_SQL),
+    ("genre_monthly_ratings", P.genre_monthly_ratings, P.GENRE_MONTHLY_RATINGS_SQL),
 ]
 
 
