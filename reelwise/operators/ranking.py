@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from reelwise.session import ensure_checkpoint_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
@@ -17,6 +19,7 @@ def with_global_position(df: DataFrame, order: list[Column | str], name: str = "
     partitions.  ``order`` should be total (ties only between identical rows).
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sorted_rows = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
                    .withColumn("_rid", F.monotonically_increasing_id()))

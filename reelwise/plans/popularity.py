@@ -31,7 +31,7 @@ def monthly_rating_counts(spark: SparkSession, base: str) -> DataFrame:
 
 MONTHLY_RATING_COUNTS_SQL = """
 SELECT mid, count(*) AS count,
-       CAST(year(to_timestamp(timestamp)) * 100 + month(to_timestamp(timestamp)) AS INTEGER) AS yearmonth
+       CAST(year(make_timestamp(timestamp * 1000000)) * 100 + month(make_timestamp(timestamp * 1000000)) AS INTEGER) AS yearmonth
 FROM ratings GROUP BY ALL
 """
 
@@ -91,7 +91,7 @@ def hot_movies(spark: SparkSession, base: str) -> DataFrame:
 
 HOT_MOVIES_SQL = """
 WITH m AS (SELECT mid, count(*) AS count,
-             CAST(year(to_timestamp(timestamp)) * 100 + month(to_timestamp(timestamp)) AS INTEGER) AS yearmonth
+             CAST(year(make_timestamp(timestamp * 1000000)) * 100 + month(make_timestamp(timestamp * 1000000)) AS INTEGER) AS yearmonth
            FROM ratings GROUP BY ALL)
 SELECT CAST(row_number() OVER (ORDER BY yearmonth DESC, count DESC, mid) AS INTEGER) AS rank, mid, yearmonth, count
 FROM m QUALIFY rank <= 20
@@ -268,7 +268,7 @@ GENRE_MONTHLY_RATINGS_SQL = f"""
 WITH g(genre) AS (VALUES {_GENRE_VALUES}),
      f AS (SELECT DISTINCT mid, coalesce(genres, '') AS genres FROM movies),
      m AS (SELECT g.genre, f.mid FROM f JOIN g ON contains(lower(f.genres), lower(g.genre)))
-SELECT m.genre, CAST(year(to_timestamp(r.timestamp)) * 100 + month(to_timestamp(r.timestamp)) AS INTEGER) AS yearmonth,
+SELECT m.genre, CAST(year(make_timestamp(r.timestamp * 1000000)) * 100 + month(make_timestamp(r.timestamp * 1000000)) AS INTEGER) AS yearmonth,
        count(*) AS n_ratings, avg(r.score) AS avg_score
 FROM ratings r JOIN m ON m.mid = r.mid GROUP BY ALL
 """
