@@ -319,3 +319,24 @@ def collect_values(df: DataFrame, by: list[str], array_col: str, value_col: str,
     joined = labels.join(values, by)
     return joined.select(*by, array_col,
                          F.concat(F.lit(prefix), F.array_join("_vs", sep), F.lit(suffix)).alias(value_col + "s"))
+
+
+def gather(df: DataFrame, by: list[str], col: str, into: str = "list", key_col: str | None = None,
+           sep: str = ",", prefix: str = "", suffix: str = "", name: str | None = None) -> DataFrame:
+    """Values of ``col`` per group as a sorted ``list``, a sorted distinct ``set``, a ``map`` from
+    ``key_col`` (keys must be unique per group), or a ``string`` of sorted values joined by
+    ``sep`` between ``prefix`` and ``suffix``.  Nulls are left out."""
+    name = name or f"{col}_{into}"
+    vals = df.where(F.col(col).isNotNull())
+    if into == "list":
+        agg = F.sort_array(F.collect_list(col))
+    elif into == "set":
+        agg = F.sort_array(F.collect_set(col))
+    elif into == "map":
+        agg = F.map_from_entries(F.array_sort(F.collect_list(F.struct(F.col(key_col), F.col(col)))))
+    elif into == "string":
+        agg = F.concat(F.lit(prefix), F.array_join(F.sort_array(F.collect_list(F.col(col).cast("string"))), sep),
+                       F.lit(suffix))
+    else:
+        raise ValueError(f"unknown collection kind {into!r}")
+    return vals.groupBy(*by).agg(agg.alias(name))

@@ -238,3 +238,23 @@ SELECT uid, CAST(row_number() OVER (PARTITION BY uid ORDER BY score DESC, mid) A
 """
 
 UNPACK_STREAM_RECS_SQL = f"SELECT * FROM ({STREAMING_RECOMMENDATIONS_SQL}) WHERE rank <= 10"
+
+
+STREAM_RECS_FOR_USERS_SQL = f"""
+WITH live AS ({STREAMING_RECOMMENDATIONS_SQL}),
+     g(genre) AS (VALUES ('Action'), ('Adventure'), ('Animation'), ('Comedy'), ('Crime'), ('Documentary'), ('Drama'),
+                         ('Family'), ('Fantasy'), ('Foreign'), ('History'), ('Horror'), ('Music'), ('Mystery'), ('Romance'),
+                         ('Science'), ('Tv'), ('Thriller'), ('War'), ('Western')),
+     f AS (SELECT DISTINCT mid, coalesce(genres, '') AS genres FROM movies),
+     a AS (SELECT mid, avg(score) AS score FROM ratings WHERE score IS NOT NULL GROUP BY mid),
+     s AS (SELECT g.genre, f.mid, a.score FROM f JOIN g ON contains(lower(f.genres), lower(g.genre)) JOIN a ON a.mid = f.mid),
+     t AS (SELECT genre, CAST(row_number() OVER (PARTITION BY genre ORDER BY score DESC, mid) AS INTEGER) AS rank, mid, score
+           FROM s QUALIFY rank <= 10),
+     lu AS (SELECT uid, rank, mid, score FROM live WHERE rank <= 10 AND uid IN (SELECT uid FROM users)),
+     fb AS (SELECT u.uid, t.rank, t.mid, t.score FROM users u
+            JOIN t ON lower(t.genre) = lower(u.genres[(u.uid % len(u.genres) + len(u.genres)) % len(u.genres) + 1])
+            WHERE u.genres IS NOT NULL AND len(u.genres) > 0 AND u.uid NOT IN (SELECT uid FROM lu)),
+     names AS (SELECT DISTINCT mid, regexp_replace(name, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS name FROM movies),
+     x AS (SELECT uid, rank, mid, score, 'stream' AS source FROM lu UNION ALL SELECT uid, rank, mid, score, 'genre' FROM fb)
+SELECT x.uid, x.rank, x.mid, x.score, names.name, x.source FROM x LEFT JOIN names USING (mid)
+"""

@@ -101,3 +101,13 @@ def test_facet_worked_examples(spark):
     r = facets.extended_stats(df, "total_fee", ["zone_id"]).first()
     assert (r["sum"], r["min"], r["max"], r["avg"]) == (55, 25, 30, 27.5)
     assert (r["sum_of_squares"], r["variance"], r["upper"], r["lower"]) == (1525.0, 6.25, 32.5, 22.5)
+
+
+def test_gather_kinds(spark):
+    df = spark.createDataFrame([("a", "k2", 2), ("a", "k1", 1), ("a", "k3", 2), ("b", "k1", None)],
+                               "g string, k string, v int")
+    out = lambda into, **kw: {r[0]: r[1] for r in facets.gather(df, ["g"], "v", into, **kw).collect()}
+    assert out("list") == {"a": [1, 2, 2]}
+    assert out("set") == {"a": [1, 2]}
+    assert out("map", key_col="k") == {"a": {"k1": 1, "k2": 2, "k3": 2}}
+    assert out("string", sep=";", prefix="[", suffix="]") == {"a": "[1;2;2]"}
