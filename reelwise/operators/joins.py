@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 # A key is hot when it holds more than this share of the left side's rows.
 HOT_KEY_SHARE = 0.001
-# Number of sub-keys a hot key is split into.
-SALT_BUCKETS = 32
+# Most sub-keys one hot key is split into; bounds how often the other side's rows are copied.
+MAX_SALTS = 4096
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -20,34 +20,39 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
-def hot_keys(df: DataFrame, keys: list[str], share: float = HOT_KEY_SHARE) -> DataFrame:
-    """Keys holding more than ``share`` of the rows.  There are at most ``1 / share`` of them,
-    so the result is small enough to broadcast whatever the input size."""
+def hot_keys(df: DataFrame, keys: list[str], share: float = HOT_KEY_SHARE, max_salts: int = MAX_SALTS) -> DataFrame:
+    """Keys holding more than ``share`` of the rows, each with ``_salts``: how many sub-keys it
+    needs so that each holds about one shuffle partition's fair share of rows.  There are at
+    most ``1 / share`` hot keys, so the result is small enough to broadcast whatever the input."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     total = df.agg(F.count(F.lit(1)).alias("_total")).withColumn("_one", F.lit(1))
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
+    fair = F.greatest(F.col("_total") / parts, F.lit(1.0))
+    salts = F.least(F.lit(max_salts), F.greatest(F.lit(2), F.ceil(F.col("_n") / fair))).cast("int")
     return (counts.join(F.broadcast(total), "_one")
-            .where(F.col("_n") > F.col("_total") * share).select(*keys))
+            .where(F.col("_n") > F.col("_total") * share).select(*keys, salts.alias("_salts")))
 
 
 def salted_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner",
-                salt_buckets: int = SALT_BUCKETS, share: float = HOT_KEY_SHARE,
-                left_spread: list[str] | None = None) -> DataFrame:
-    """Equi-join where a hot key of ``left`` is spread over ``salt_buckets`` tasks.
+                share: float = HOT_KEY_SHARE, left_spread: list[str] | None = None) -> DataFrame:
+    """Equi-join where each hot key of ``left`` is spread over its own number of sub-keys.
 
-    Left rows of hot keys get a salt from a hash of ``left_spread`` columns (all columns by
-    default); right rows of hot keys are repeated once per salt.  Cold keys keep salt 0, so only
-    the rows of hot keys are copied.  Works for inner and left joins.
+    Left rows of a hot key get a salt from a hash of ``left_spread`` columns (all non-key columns
+    by default); right rows of that key are repeated once per salt.  Cold keys keep salt 0, so
+    only the right rows of hot keys are copied.  Works for inner and left joins.
     """
-    hot = F.broadcast(hot_keys(left, keys, share).withColumn("_hot", F.lit(True)))
+    hot = F.broadcast(hot_keys(left, keys, share))
     spread = left_spread or [c for c in left.columns if c not in keys]
-    salt_expr = F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.lit(salt_buckets)) if spread else F.lit(0)
+    hashed = F.xxhash64(*[F.col(c) for c in spread]) if spread else F.lit(0)
     lsalted = (left.join(hot, keys, "left")
-               .withColumn("_salt", F.when(F.col("_hot"), salt_expr).otherwise(F.lit(0)).cast("int"))
-               .drop("_hot"))
+               .withColumn("_salt", F.when(F.col("_salts").isNotNull(), F.pmod(hashed, F.col("_salts")))
+                           .otherwise(F.lit(0)).cast("int"))
+               .drop("_salts"))
     rsalted = (right.join(hot, keys, "left")
-               .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
+               .withColumn("_salt", F.explode(F.when(F.col("_salts").isNotNull(),
+                                                     F.sequence(F.lit(0), F.col("_salts") - 1))
                                               .otherwise(F.array(F.lit(0)))))
-               .drop("_hot"))
+               .drop("_salts"))
     return lsalted.join(rsalted, [*keys, "_salt"], how).drop("_salt")
 
 

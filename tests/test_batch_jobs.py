@@ -27,3 +27,16 @@ CASES = [
 def test_matches_sql(spark, request, which, name, job, sql):
     base = request.getfixturevalue(which)
     assert_same_rows(job(spark, base), duck(base, sql))
+
+
+def test_salted_join_equals_plain_join_with_a_hot_key(spark):
+    from reelwise.operators.joins import salted_join
+    # one key holds most of the left rows
+    left = spark.createDataFrame([(1, i) for i in range(3000)] + [(k, k) for k in range(2, 50)], "k int, a int")
+    right = spark.createDataFrame([(1, "x"), (1, "y"), (7, "z"), (99, "w")], "k int, b string")
+    for how in ("inner", "left"):
+        got = sorted(map(tuple, salted_join(left, right, ["k"], how).select("k", "a", "b").collect()),
+                     key=lambda r: (r[0], r[1], str(r[2])))
+        exp = sorted(map(tuple, left.join(right, "k", how).select("k", "a", "b").collect()),
+                     key=lambda r: (r[0], r[1], str(r[2])))
+        assert got == exp
