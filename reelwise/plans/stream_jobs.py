@@ -10,6 +10,7 @@ from reelwise.operators import serving
 from reelwise.operators.catalog import genre_top_movies
 from reelwise.operators.ranking import top_n_per_group
 from reelwise.functions.text import clean_text
+from reelwise.functions.times import epoch_seconds_utc
 from reelwise.operators.similarity import item_similarity
 from reelwise.session import run_dir
 from reelwise.sources.tables import read_table
@@ -37,10 +38,23 @@ def _latest_batch(df: DataFrame, key: str = "uid") -> DataFrame:
     return df.join(latest, [key, "batch_id"])
 
 
-def extract_stream(spark: SparkSession, folder: str, glob: str, out: str, files_per_batch: int | None = None) -> str:
+def _once_per_offset(payloads: DataFrame, dedup_within: str | None) -> DataFrame:
+    """Drop repeated deliveries of a log offset.  Without ``dedup_within`` every offset seen is
+    remembered (exact for any delivery order); with it, e.g. '2 days', offsets are forgotten once
+    the watermark on ``logged_at`` passes them, which bounds the state when repeats are known to
+    arrive within that delay."""
+    if dedup_within is None:
+        return payloads.dropDuplicates(["log_offset"])
+    event_time = F.timestamp_seconds(epoch_seconds_utc("logged_at", payloads.schema["logged_at"].dataType))
+    return (payloads.withColumn("_event_time", event_time).withWatermark("_event_time", dedup_within)
+            .dropDuplicatesWithinWatermark(["log_offset"]).drop("_event_time"))
+
+
+def extract_stream(spark: SparkSession, folder: str, glob: str, out: str, files_per_batch: int | None = None,
+                   dedup_within: str | None = None) -> str:
     """Forward marked records once per log offset to a Parquet output stream."""
     stream = R.read_log_stream(spark, folder, glob, files_per_batch)
-    forwarded = R.extract_payloads(stream).dropDuplicates(["log_offset"]).select("log_offset", "key", "payload")
+    forwarded = _once_per_offset(R.extract_payloads(stream), dedup_within).select("log_offset", "key", "payload")
     _run(forwarded.writeStream.format("parquet").option("path", f"{out}/forwarded"), f"{out}/_checkpoint")
     return f"{out}/forwarded"
 
@@ -56,10 +70,11 @@ FROM rating_log WHERE contains(line, 'USER_RATING_LOG_PREFIX')
 """
 
 
-def parse_stream(spark: SparkSession, folder: str, glob: str, out: str, files_per_batch: int | None = None) -> str:
+def parse_stream(spark: SparkSession, folder: str, glob: str, out: str, files_per_batch: int | None = None,
+                 dedup_within: str | None = None) -> str:
     """Typed rating events to ``{out}/events``; malformed payloads to ``{out}/quarantine``."""
     stream = R.read_log_stream(spark, folder, glob, files_per_batch)
-    payloads = R.extract_payloads(stream).dropDuplicates(["log_offset"])
+    payloads = _once_per_offset(R.extract_payloads(stream), dedup_within)
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
@@ -92,7 +107,7 @@ RATING_STREAM_PARSE_SQL = VALID_EVENTS_SQL
 
 
 def recent_stream(spark: SparkSession, folder: str, glob: str, out: str, files_per_batch: int | None = None,
-                  state: str = "table") -> str:
+                  state: str = "table", compact_every: int | None = 50) -> str:
     """Per-user recent-ratings state over the stream.
 
     ``state='table'`` keeps the bounded state as a table merged per batch with DataFrame joins
@@ -110,7 +125,7 @@ def recent_stream(spark: SparkSession, folder: str, glob: str, out: str, files_p
         _run(rows.writeStream.foreachBatch(write_batch), f"{out}/_checkpoint")
         return f"{out}/recent"
 
-    table = RecentStateTable(spark, f"{out}/recent", R.RECENT_K)
+    table = RecentStateTable(spark, f"{out}/recent", R.RECENT_K, compact_every)
     _run(valid.writeStream.foreachBatch(lambda df, batch_id: table.merge(df, batch_id)), f"{out}/_checkpoint")
     return f"{out}/recent"
 

@@ -60,7 +60,7 @@ def test_parse_resumes(spark, request, which):
 def test_recent_state_resumes(spark, request, which, state):
     base = request.getfixturevalue(which)
     path = _staged_run(base, 5, lambda live, out: S.recent_stream(spark, live, "*.parquet", out, files_per_batch=1,
-                                                                  state=state))
+                                                                  state=state, compact_every=2))
     assert_same_rows(S.read_recent(spark, path), duck(base, S.STREAM_RECENT_RATINGS_SQL))
 
 
@@ -95,3 +95,21 @@ def test_live_recommendations_resume(spark, request, which):
     assert_same_rows(unpack_recs_text(stored), duck(base, S.STREAMING_RECOMMENDATIONS_SQL))
     users_with_events = duck(base, f"SELECT count(DISTINCT uid) AS n FROM ({S.VALID_EVENTS_SQL})")["n"][0]
     assert stored.count() == users_with_events
+
+
+def test_compacted_state_equals_uncompacted(spark, sf001):
+    from reelwise.streaming.state_table import RecentStateTable
+    path = _staged_run(sf001, 6, lambda live, out: S.recent_stream(spark, live, "*.parquet", out, files_per_batch=1,
+                                                                   compact_every=2))
+    table = RecentStateTable(spark, path, 20)
+    cols = ["uid", "rank", "mid", "score", "timestamp"]
+    assert sorted(map(tuple, table.current().select(*cols).collect())) == \
+        sorted(map(tuple, S.read_recent(spark, path).select(*cols).collect()))
+    assert table._latest_snapshot(10**9) is not None
+
+
+def test_extract_with_watermark_dedup(spark, sf001):
+    out = tempfile.mkdtemp(prefix="reelwise-stream-out-")
+    path = S.extract_stream(spark, sf001, "rating_log.parquet", out, dedup_within="30 days")
+    got = spark.read.parquet(path)
+    assert got.count() == got.select("log_offset").distinct().count()
