@@ -21,8 +21,11 @@ from reelwise.streaming.state_table import RecentStateTable, latest_rows
 SIM_THRESHOLD = 0.2
 CANDIDATES = 20
 # Users are spread over this many buckets in the seen-films table so each batch reads only the
-# buckets of the users it touches.
+# buckets of the users it touches; within a bucket rows are sorted by user, and batches touching
+# at most PUSHED_USERS users also push their user ids into the scan, so Parquet min/max
+# statistics skip the row groups of other users.
 SEEN_BUCKETS = 64
+PUSHED_USERS = 10_000
 
 
 def _run(query_writer, checkpoint: str) -> None:
@@ -160,7 +163,8 @@ def live_recommendations(spark: SparkSession, folder: str, glob: str, ratings: D
     rewrites the same folder, so replays are harmless."""
     sims.write.mode("overwrite").parquet(f"{out}/sims")
     bucket = F.pmod(F.xxhash64("uid"), F.lit(SEEN_BUCKETS)).cast("int")
-    ratings.select("uid", "mid").distinct().withColumn("ubucket", bucket) \
+    history = ratings.select("uid", "mid").distinct().withColumn("ubucket", bucket)
+    history.repartition(SEEN_BUCKETS, "ubucket").sortWithinPartitions("ubucket", "uid") \
         .write.mode("overwrite").partitionBy("ubucket").parquet(f"{out}/seen/source=history")
     valid, _ = R.parse_events(R.extract_payloads(R.read_log_stream(spark, folder, glob, files_per_batch)))
     table = RecentStateTable(spark, f"{out}/state", R.RECENT_K)
@@ -175,7 +179,11 @@ def live_recommendations(spark: SparkSession, folder: str, glob: str, ratings: D
         buckets = [r[0] for r in last.select(bucket.alias("b")).distinct().collect()]
         seen = spark.read.parquet(f"{out}/seen").where(F.col("ubucket").isin(buckets)) \
             .where((F.col("source") == "history") | (F.col("source") <= f"batch-{batch_id:010d}"))
-        seen = seen.join(last.select("uid"), "uid", "left_semi")
+        users = last.select("uid")
+        few = users.limit(PUSHED_USERS + 1).collect()
+        if len(few) <= PUSHED_USERS:
+            seen = seen.where(F.col("uid").isin([r[0] for r in few]))
+        seen = seen.join(users, "uid", "left_semi")
         edges = spark.read.parquet(f"{out}/sims")
         cands = serving.unseen_candidates(last, edges, seen, k)
         scored = serving.score_candidates(cands, recent, edges, threshold)
