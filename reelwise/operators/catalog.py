@@ -97,8 +97,11 @@ def search_documents(movies: DataFrame, tags: DataFrame) -> DataFrame:
     return films.join(tag_rollup(tags), "mid", "left")
 
 
-def lookup_rows(df: DataFrame, col: str, keys: DataFrame, key_col: str | None = None) -> DataFrame:
-    """Rows of ``df`` whose ``col`` is among the keys (a semi join: each row at most once)."""
+def lookup_rows(df: DataFrame, col: str, keys, key_col: str | None = None) -> DataFrame:
+    """Rows of ``df`` whose ``col`` is among the keys: a list of literal keys becomes an IN filter
+    that reaches the scan; a DataFrame of keys becomes a semi join (each row at most once)."""
+    if isinstance(keys, (list, tuple, set)):
+        return df.where(F.col(col).isin(list(keys)))
     k = keys.select(F.col(key_col or col).alias(col)).where(F.col(col).isNotNull())
     return df.join(k, col, "left_semi")
 

@@ -339,3 +339,11 @@ def gather(df: DataFrame, by: list[str], col: str, into: str = "list", key_col:
     else:
         raise ValueError(f"unknown collection kind {into!r}")
     return vals.groupBy(*by).agg(agg.alias(name))
+
+
+def terms_analyzed(df: DataFrame, id_col: str, text_col: str, size: int = 10) -> DataFrame:
+    """Top ``size`` word tokens of a text field, each document counted once per token."""
+    from reelwise.functions.text import word_tokens
+
+    words = df.select(id_col, F.explode(F.array_distinct(word_tokens(text_col))).alias("token"))
+    return terms(words, "token", "token", size)

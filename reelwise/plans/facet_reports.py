@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from reelwise.functions.text import word_tokens
 from reelwise.functions.times import utc_date, utc_hour
 from reelwise.operators import facets
+from reelwise.operators.batch import filter_project as _filter_project
 from reelwise.operators.catalog import distinct_movies
 from reelwise.session import run_dir
 from reelwise.sources.documents import load_documents
@@ -241,7 +241,7 @@ def filter_project(spark: SparkSession, base: str) -> DataFrame:
     """Orders over 100 yuan, not in debug mode, with a 7-character zone id."""
     orders = _orders(spark, base)
     keep = (F.col(FEE) > 10000) & (F.col("debug_mode") == F.lit(False)) & (F.length("zone_id") == 7)
-    return orders.where(keep).select("order_no", "zone_id", (F.col(FEE) / 100).cast("double").alias("fee_yuan"))
+    return _filter_project(orders, keep, ["order_no", "zone_id", (F.col(FEE) / 100).cast("double").alias("fee_yuan")])
 
 
 FILTER_PROJECT_SQL = """
@@ -380,8 +380,7 @@ SELECT outer_rank, actor, actor_films,
 def analyzed_terms(spark: SparkSession, base: str) -> DataFrame:
     """Ten most common synopsis words, each film counted once per word."""
     films = distinct_movies(read_table(spark, base, "movies"))
-    words = films.select("mid", F.explode(F.array_distinct(word_tokens("descri"))).alias("token"))
-    return facets.terms(words, "token", "token", 10)
+    return facets.terms_analyzed(films, "mid", "descri", 10)
 
 
 ANALYZED_TERMS_SQL = """

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from reelwise.functions.text import clean_text
 from reelwise.operators import catalog
-from reelwise.operators.batch import latest_ratings
+from reelwise.operators.batch import distinct_keys as distinct_keys_of, latest_ratings
 from reelwise.operators.ranking import top_n_per_group
 from reelwise.session import run_dir
 from reelwise.sources.sinks import write_table
@@ -158,7 +158,7 @@ WHERE rank <= 20
 
 def distinct_keys(spark: SparkSession, base: str) -> DataFrame:
     """Distinct (uid, mid) pairs of the rating history."""
-    return read_table(spark, base, "ratings").select("uid", "mid").distinct()
+    return distinct_keys_of(read_table(spark, base, "ratings"), ["uid", "mid"])
 
 
 DISTINCT_KEYS_SQL = "SELECT DISTINCT uid, mid FROM ratings"

@@ -111,3 +111,10 @@ def test_gather_kinds(spark):
     assert out("set") == {"a": [1, 2]}
     assert out("map", key_col="k") == {"a": {"k1": 1, "k2": 2, "k3": 2}}
     assert out("string", sep=";", prefix="[", suffix="]") == {"a": "[1;2;2]"}
+
+
+def test_lookup_rows_literal_and_table(spark):
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (3, "d")], "mid long, tag string")
+    keys = spark.createDataFrame([(2,), (2,), (None,)], "mid long")
+    assert sorted(r["tag"] for r in catalog.lookup_rows(df, "mid", [2, 3]).collect()) == ["b", "c", "d"]
+    assert sorted(r["tag"] for r in catalog.lookup_rows(df, "mid", keys).collect()) == ["b", "c"]
