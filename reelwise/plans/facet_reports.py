@@ -85,7 +85,7 @@ def percentiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 PERCENTILES_SQL = f"""
-SELECT zone_id, unnest([{', '.join(str(p) for p in PERCENTS)}]) AS percent,
+SELECT zone_id, unnest([{', '.join(str(p) for p in PERCENTS)}]::DOUBLE[]) AS percent,
        unnest(quantile_cont(total_fee, [{', '.join(str(p / 100) for p in PERCENTS)}])) AS value
 FROM pay_orders WHERE total_fee IS NOT NULL GROUP BY zone_id
 """
