@@ -25,12 +25,11 @@ def hot_keys(df: DataFrame, keys: list[str], share: float = HOT_KEY_SHARE, max_s
     needs so that each holds about one shuffle partition's fair share of rows.  There are at
     most ``1 / share`` hot keys, so the result is small enough to broadcast whatever the input."""
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    total = df.agg(F.count(F.lit(1)).alias("_total")).withColumn("_one", F.lit(1))
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
-    fair = F.greatest(F.col("_total") / parts, F.lit(1.0))
-    salts = F.least(F.lit(max_salts), F.greatest(F.lit(2), F.ceil(F.col("_n") / fair))).cast("int")
-    return (counts.join(F.broadcast(total), "_one")
-            .where(F.col("_n") > F.col("_total") * share).select(*keys, salts.alias("_salts")))
+    total = df.count()
+    fair = max(total / parts, 1.0)
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    salts = F.least(F.lit(max_salts), F.greatest(F.lit(2), F.ceil(F.col("_n") / F.lit(fair)))).cast("int")
+    return counts.where(F.col("_n") > F.lit(total * share)).select(*keys, salts.alias("_salts"))
 
 
 def salted_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner",
