@@ -118,3 +118,31 @@ def test_lookup_rows_literal_and_table(spark):
     keys = spark.createDataFrame([(2,), (2,), (None,)], "mid long")
     assert sorted(r["tag"] for r in catalog.lookup_rows(df, "mid", [2, 3]).collect()) == ["b", "c", "d"]
     assert sorted(r["tag"] for r in catalog.lookup_rows(df, "mid", keys).collect()) == ["b", "c"]
+
+
+def test_publish_keyed_keeps_one_document_per_key(spark, tmp_path):
+    from reelwise.sources.sinks import publish_keyed
+    df = spark.createDataFrame([(1, "old", 1), (1, "new", 2), (2, "only", 5)], "mid long, name string, v int")
+    out = publish_keyed(df, "mid", [F.desc("v")], str(tmp_path / "docs"))
+    assert sorted(map(tuple, out.select("mid", "name").collect())) == [(1, "new"), (2, "only")]
+
+
+def test_read_fields_picks_typed_positions(spark, tmp_path):
+    from reelwise.sources.lines import read_fields
+    p = tmp_path / "log.txt"
+    # made-up tab-separated log lines, one short and one with a non-numeric counter
+    p.write_text("a\t135\tx\t7\nb\t136\ty\t-\nc\t137\n")
+    df = read_fields(spark, str(p), "\t", {1: ("phone", "string"), 3: ("packets", "long")})
+    assert sorted(map(tuple, df.collect())) == [("135", 7), ("136", None), ("137", None)]
+
+
+def test_read_by_source_tells_files_apart(spark, tmp_path):
+    from reelwise.sources.files import read_by_source
+    (tmp_path / "mixed").mkdir()
+    (tmp_path / "mixed" / "products-0.json").write_text('{"pid": "p1", "name": "A"}\n')
+    (tmp_path / "mixed" / "purchases-0.json").write_text('{"order_id": "o1", "pid": "p1"}\n{"order_id": "o2", "pid": "p9"}\n')
+    sides = read_by_source(spark, str(tmp_path / "mixed"), {"products": "pid string, name string",
+                                                            "purchases": "order_id string, pid string"}, fmt="json")
+    assert [tuple(r) for r in sides["products"].select("pid", "name").collect()] == [("p1", "A")]
+    assert sorted(r["order_id"] for r in sides["purchases"].collect()) == ["o1", "o2"]
+    assert {r["_source"] for r in sides["purchases"].collect()} == {"purchases-0.json"}
