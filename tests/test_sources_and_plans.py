@@ -146,3 +146,18 @@ def test_read_by_source_tells_files_apart(spark, tmp_path):
     assert [tuple(r) for r in sides["products"].select("pid", "name").collect()] == [("p1", "A")]
     assert sorted(r["order_id"] for r in sides["purchases"].collect()) == ["o1", "o2"]
     assert {r["_source"] for r in sides["purchases"].collect()} == {"purchases-0.json"}
+
+
+def test_salted_self_join_has_no_nested_loops(spark, sf001):
+    from reelwise.operators import graph
+    from reelwise.sources.lines import parse_friend_lines
+    edges, _ = parse_friend_lines(read_table(spark, sf001, "friend_lists"))
+    plan = _plan(graph.common_friends(edges))
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+    assert "BroadcastHashJoin" in plan
+
+
+def test_collect_values_dedupes_before_gathering(spark, sf001):
+    plan = _plan(facet_reports.collect_values(spark, sf001))
+    # the (zone, label) pairs are aggregated before the per-zone gather
+    assert plan.count("HashAggregate") >= 4
