@@ -17,7 +17,7 @@ from math import log
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from reelwise.llm.text import bind, words
+from reelwise.llm.text import bind, lookup_table, words
 
 #: Bins of the hashed n-gram multinomials; the only thing the driver ever holds is one number a bin.
 BINS = 16_384
@@ -84,8 +84,7 @@ def log_ratios(docs: DataFrame, trusted_ids: DataFrame, key: str = "doc_id", tex
 
 def judge(docs: DataFrame, ratios: list[float], text: str = "text") -> DataFrame:
     """``docs`` with the measures of every whole text, ``base_failed``, ``score`` and ``kept``."""
-    # One string literal is folded into an array once, where a literal a bin would swell the plan.
-    table = F.split(F.lit(",".join(map(repr, ratios))), ",").cast("array<double>")
+    table = lookup_table(ratios, "double")
     add = lambda total, h: total + F.get(table, _bin(h))
     lines = F.filter(F.split(F.coalesce(F.col(text), F.lit("")), "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     n = F.size("_w")

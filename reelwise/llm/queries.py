@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from reelwise.llm import quality_rules, simhash
+from reelwise.llm import decontamination, mixing, quality_rules, sharding, simhash
 from reelwise.sources.tables import read_table
 
 
@@ -23,3 +23,27 @@ def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     fingerprints that link at four or fewer differing bits."""
     found = simhash.near_duplicates(read_table(spark, base, "documents"), shingle=4, radius=4)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Each document that holds the template of a benchmark item, with the share of it."""
+    found = decontamination.leaks(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+    return found.select("doc_id", "item_id", "share")
+
+
+def source_mix(spark: SparkSession, base: str) -> DataFrame:
+    """How many words of each document a mix takes whose sources weigh 3, 1, 2, repeating, at 150%
+    of the corpus and at most two copies of a document."""
+    docs = read_table(spark, base, "documents").select("doc_id", "source", "text")
+    taken = mixing.mix(docs, [3, 1, 2], budget=1.5, max_repeats=2)
+    size = mixing.word_count(F.col("text"))
+    return taken.select("doc_id", size.alias("size"), "source_size", "target", (size * F.col("copies")).alias("taken"), "copies", "source")
+
+
+def document_shards(spark: SparkSession, base: str) -> DataFrame:
+    """Eight shards of near-equal bytes, with each document's position in its shard."""
+    docs = read_table(spark, base, "documents")
+    text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
+    thin = sharding.assign_shards(docs, 8)
+    return thin.select("doc_id", sharding.row_size(F.col("text")).alias("size"), F.crc32(text).alias("text_crc32"),
+                       F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

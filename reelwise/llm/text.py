@@ -23,3 +23,9 @@ def bind(value: Column, body) -> Column:
 def utf8_size(text: Column) -> Column:
     """Bytes of the text in UTF-8; a null text has none."""
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
+
+
+def lookup_table(values, kind: str) -> Column:
+    """An array literal for ``F.get``.  It is written as one string, which the optimiser folds into an
+    array once; a literal for every value would swell the plan."""
+    return F.split(F.lit(",".join(map(repr, values))), ",").cast(f"array<{kind}>")
