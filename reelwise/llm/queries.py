@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from reelwise.llm import decontamination, mixing, quality_rules, sharding, simhash
+from reelwise.llm import decontamination, html_text, licenses, mixing, quality_classifier, quality_rules, sharding, simhash, url_rules
 from reelwise.sources.tables import read_table
 
 
@@ -47,3 +47,33 @@ def document_shards(spark: SparkSession, base: str) -> DataFrame:
     thin = sharding.assign_shards(docs, 8)
     return thin.select("doc_id", sharding.row_size(F.col("text")).alias("size"), F.crc32(text).alias("text_crc32"),
                        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def license_scan(spark: SparkSession, base: str) -> DataFrame:
+    """License phrases and labels of every document, with the places of the base phrases."""
+    found = licenses.scan_licenses(read_table(spark, base, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract_text(read_table(spark, base, "pages").select("page_id", "url", "html")).drop("html")
+
+
+def quality_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Probability that a document is of good quality.  A fifth of the ids, by checksum, is held out:
+    their labels are never learned from."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = read_table(spark, base, "labels").where(~held_out)
+    scored = quality_classifier.score_quality(read_table(spark, base, "documents").select("doc_id", "text"), labels)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+#: Hosts and paths that are allowed or blocked by hand.
+URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
+
+
+def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each page's URL is allowed, by hand-made rules and by what they teach about others."""
+    found = url_rules.filter_urls(read_table(spark, base, "pages").select("page_id", "url"), URL_RULES)
+    return found.select("page_id", "host", "path", "rule", "verdict", "confidence")
