@@ -25,6 +25,8 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
+from reelwise.session import ensure_checkpoint_dir
+
 #: Template words in a window.
 WINDOW = 5
 #: Words of a benchmark window that must be plain words, not placeholders.
@@ -116,6 +118,7 @@ def _bitmap(hashes: DataFrame) -> np.ndarray:
 def leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
           min_share: float = MIN_SHARE) -> DataFrame:
     """``doc_id, text_hash, item_id, share`` for every document and benchmark item it leaks."""
+    ensure_checkpoint_dir(docs.sparkSession)
     items = benchmark_windows(benchmark)
     known = docs.sparkSession.sparkContext.broadcast(_bitmap(items))
 
@@ -133,7 +136,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str
     read = docs.select(F.col(key).cast("string").alias("doc_id"), F.xxhash64(F.col(text)).alias("text_hash"), F.col(text).alias("text"))
     found = read.mapInPandas(scan, "doc_id string, text_hash long, hash long, doc_values array<string>")
     pair = ["doc_id", "text_hash", "item_id"]
-    met = found.distinct().join(items, "hash")
+    # The few rows that match are kept, so that the documents are scanned once.
+    met = found.distinct().join(items, "hash").checkpoint()
     share = lambda: (F.count_distinct("place") / F.first("n_places")).alias("share")
     # Documents that hold too few windows drop out before their values are compared.
     likely = met.groupBy(*pair).agg(share()).where(F.col("share") >= min_share).drop("share")

@@ -17,7 +17,7 @@ from math import log
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from reelwise.llm.text import bind, lookup_table, words
+from reelwise.llm.text import bind, compute_once, lookup_table, words
 
 #: Bins of the hashed n-gram multinomials; the only thing the driver ever holds is one number a bin.
 BINS = 16_384
@@ -93,7 +93,7 @@ def judge(docs: DataFrame, ratios: list[float], text: str = "text") -> DataFrame
     eights = F.slice(_pairs(F.col("_h4"), 4, n), F.lit(1), F.greatest(n - (WINDOW - 1), F.lit(0)))
     # Eight words can only repeat where four do, which spares most texts the longer windows.
     repeats = F.when(bind(fours, lambda f: F.size(F.array_distinct(f)) < F.size(f)), repeated_words(eights)).otherwise(0)
-    measured = hashed.withColumns({
+    measured = compute_once(hashed, {
         "n_words": n.cast("long"),
         "word_chars": F.length(F.array_join("_w", "")).cast("long"),
         "n_symbols": F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit("[#*$%&|<>]")).cast("long"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 # The six ASCII white-space characters: space, tab, line feed, vertical tab, form feed, return.
 OTHER_SPACES = "\t\n\x0b\x0c\r"
@@ -29,3 +29,13 @@ def lookup_table(values, kind: str) -> Column:
     """An array literal for ``F.get``.  It is written as one string, which the optimiser folds into an
     array once; a literal for every value would swell the plan."""
     return F.split(F.lit(",".join(map(repr, values))), ",").cast(f"array<{kind}>")
+
+
+def compute_once(df: DataFrame, made: dict[str, Column]) -> DataFrame:
+    """``df`` with costly columns that later filters can use as they are.
+
+    The optimiser moves a filter below the projection that makes its columns, and repeats their whole
+    expressions there.  It doesn't move one below a generator, so the values pass through a one-row one.
+    """
+    boxed = df.withColumn("_made", F.explode_outer(F.array(F.struct(*[c.alias(name) for name, c in made.items()]))))
+    return boxed.withColumns({name: F.col("_made")[name] for name in made}).drop("_made")
