@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 # Characters U+0000..U+0020 (controls, tabs, line breaks and space) removed from both ends.
-_OUTER_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_OUTER_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 # A token is a maximal run of Unicode letters and decimal digits.
 _WORD_RUN = r"[\p{L}\p{Nd}]+"
 
@@ -30,7 +30,7 @@ def split_keep_inner(c, sep: str) -> Column:
     dropped, inner empty tokens stay, and a wholly empty value gives one empty token."""
     pat = literal_regex(sep)
     value = _col(c)
-    stripped = F.regexp_replace(value, f"(?:{pat})+$", "")
+    stripped = F.regexp_replace(value, rf"(?:{pat})+\z", "")
     return (F.when(value == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, pat, -1)))
@@ -57,7 +57,7 @@ def java_string_hash(c) -> Column:
 
 
 # English release dates such as "September 21, 2004": month name, day, four-digit year.
-_LONG_DATE_SHAPE = r"^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}$"
+_LONG_DATE_SHAPE = r"^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}\z"
 
 
 def parse_long_date(c) -> Column:

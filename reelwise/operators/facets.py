@@ -130,7 +130,7 @@ def terms_filtered(df: DataFrame, array_col: str, name: str, include: str | None
     element, and ``exclude`` wins over it."""
     vals = df.select(F.explode(F.array_distinct(array_col)).alias(name)).where(F.col(name).isNotNull())
     if include is not None:
-        vals = vals.where(F.col(name).rlike(f"^(?:{include})$"))
+        vals = vals.where(F.col(name).rlike(rf"^(?:{include})\z"))
     if exclude:
         vals = vals.where(~F.col(name).isin(*exclude))
     return vals.groupBy(name).agg(F.count(F.lit(1)).alias("doc_count"))

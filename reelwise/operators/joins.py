@@ -1,26 +1,15 @@
-"""Join strategies: size-checked broadcast, salted joins for hot keys, map-side and reduce-side
+"""Join strategies: salted joins for hot keys, map-side and reduce-side
 joins of order lines with products."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-# Largest row count a side may have to be broadcast explicitly.
-BROADCAST_MAX_ROWS = 2_000_000
 # A key is hot when it holds more than this share of the left side's rows.
 HOT_KEY_SHARE = 0.001
-# Most sub-keys one hot key is split into; bounds how often the other side's rows are copied.
-MAX_SALTS = 4096
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when its row count is at most ``max_rows``; otherwise leave the
-    choice to the planner (sort-merge join, with adaptive execution splitting skewed partitions)."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def hot_keys(df: DataFrame, keys: list[str], share: float = HOT_KEY_SHARE, max_salts: int = MAX_SALTS) -> DataFrame:
+def hot_keys(df: DataFrame, keys: list[str], share: float = HOT_KEY_SHARE) -> DataFrame:
     """Keys holding more than ``share`` of the rows, each with ``_salts``: how many sub-keys it
     needs so that each holds about one shuffle partition's fair share of rows.  There are at
     most ``1 / share`` hot keys, so the result is small enough to broadcast whatever the input."""
@@ -28,7 +17,7 @@ def hot_keys(df: DataFrame, keys: list[str], share: float = HOT_KEY_SHARE, max_s
     total = df.count()
     fair = max(total / parts, 1.0)
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    salts = F.least(F.lit(max_salts), F.greatest(F.lit(2), F.ceil(F.col("_n") / F.lit(fair)))).cast("int")
+    salts = F.greatest(F.lit(2), F.ceil(F.col("_n") / F.lit(fair))).cast("int")
     return counts.where(F.col("_n") > F.lit(total * share)).select(*keys, salts.alias("_salts"))
 
 
@@ -64,10 +53,10 @@ def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
 
 def map_side_join(lines: DataFrame, products: DataFrame, key: str = "pid") -> DataFrame:
     """Every order line with its product (left outer, so unknown products give nulls).  The
-    product list is small, so it is broadcast after a size check; lines are never shuffled."""
+    planner broadcasts the product list while its bytes allow it, so lines are not shuffled."""
     prod = latest_per_key(products, key, "updated_at").select(
         key, F.col("name").alias("product_name"), "category", F.col("price").alias("list_price"))
-    return lines.join(broadcast_if_small(prod), key, "left")
+    return lines.join(prod, key, "left")
 
 
 def reduce_side_join(products: DataFrame, lines: DataFrame, key: str = "pid") -> DataFrame:

@@ -41,7 +41,7 @@ def _traffic_totals(spark: SparkSession, base: str, job: str):
 def _read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     fields = [f.strip().split(" ") for f in schema.split(",")]
     parts = F.split("value", "\t", -1)
-    return spark.read.text(path).select(*[F.get(parts, i).cast(t).alias(n) for i, (n, t) in enumerate(fields)])
+    return spark.read.option("lineSep", "\n").text(path).select(*[F.get(parts, i).cast(t).alias(n) for i, (n, t) in enumerate(fields)])
 
 
 def flow_totals(spark: SparkSession, base: str) -> DataFrame:
@@ -102,7 +102,7 @@ def threshold_partition(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "threshold_partition")
     write_parts(valid.distinct(), "part", f"{out}/parts", fmt="text", sort_by=["line"], all_parts=[0, 1])
     write_table(rejected, f"{out}/rejected")
-    stored = spark.read.text(f"{out}/parts").select(F.col("part").cast("int").alias("part"), F.col("value").alias("line"))
+    stored = spark.read.option("lineSep", "\n").text(f"{out}/parts").select(F.col("part").cast("int").alias("part"), F.col("value").alias("line"))
     batch.record_counters(valid, stored).write.mode("overwrite").json(f"{out}/counters")
     return stored
 
@@ -120,7 +120,7 @@ def route_reviews(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "route_reviews")
     write_parts(valid, "route", f"{out}/routes", fmt="text", all_parts=["good", "bad"])
     write_table(rejected, f"{out}/rejected")
-    return spark.read.text(f"{out}/routes").select("route", F.col("value").alias("line"))
+    return spark.read.option("lineSep", "\n").text(f"{out}/routes").select("route", F.col("value").alias("line"))
 
 
 ROUTE_REVIEWS_SQL = """

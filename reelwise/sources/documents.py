@@ -25,15 +25,17 @@ def load_documents(spark: SparkSession, path: str, schema: StructType = ORDER_DO
                    ) -> tuple[DataFrame, DataFrame]:
     """Read one JSON object per line with a fixed schema.
 
-    Returns ``(documents, rejected)``: lines that are not JSON objects, or whose fields do not fit
-    the schema, are set aside with their text instead of failing the job.
+    Returns ``(documents, rejected)``: lines that are not JSON objects, blank ones included, are set
+    aside with their text instead of failing the job; values that do not fit the schema are null.
     """
-    text = spark.read.text(path).where(F.trim("value") != "")
+    text = spark.read.option("lineSep", "\n").text(path)
+    keys = F.coalesce(F.json_object_keys("value"), F.array())
     parsed = text.select(
         "value",
         F.from_json("value", schema, {"mode": "PERMISSIVE"}).alias("doc"),
         F.trim("value").startswith("{").alias("_is_object"),
-        F.try_parse_json("value").isNotNull().alias("_parses"),
+        # The strict parser also refuses objects that repeat a key, which are objects all the same.
+        (F.try_parse_json("value").isNotNull() | (F.size(keys) > F.size(F.array_distinct(keys)))).alias("_parses"),
     )
     ok = F.col("_is_object") & F.col("_parses") & F.col("doc").isNotNull()
     docs = parsed.where(ok).select("doc.*")

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from reelwise.functions.text import literal_regex
 
-_INTEGER = r"^[0-9]+$"
-_SIGNED_INTEGER = r"^[+-]?[0-9]+$"
+_INTEGER = r"^[0-9]+\z"
+_SIGNED_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def split_fields(df: DataFrame, col: str = "line", sep: str = "\t") -> Column:
