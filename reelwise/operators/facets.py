@@ -107,12 +107,23 @@ def terms(df: DataFrame, key: Column | str, name: str, size: int = 10) -> DataFr
     return _with_others(top, counts).select("rank", name, "doc_count", "sum_other_doc_count")
 
 
+def stats_metric(col: str) -> Column:
+    """count, min, max, avg and sum of a field as one metric, for use under any bucket."""
+    return F.struct(*_stats_cols(col))
+
+
+def top_buckets(df: DataFrame, key: str, metrics: dict[str, Column], order: list[Column], size: int = 10) -> DataFrame:
+    """The first ``size`` buckets with doc_count and any ``metrics``, ranked by ``order``, which may
+    name a metric or one value of it, such as ``fee.avg`` of a ``stats_metric`` called fee."""
+    agg = df.groupBy(key).agg(F.count(F.lit(1)).alias("doc_count"), *[m.alias(name) for name, m in metrics.items()])
+    return top_n(agg, order, size).select("rank", key, "doc_count", *metrics)
+
+
 def terms_ordered(df: DataFrame, key: str, metric: Column, metric_name: str, size: int = 10,
                   descending: bool = True) -> DataFrame:
     """Buckets ordered by a sub-metric (nulls last), then key; the first ``size``."""
-    agg = df.groupBy(key).agg(F.count(F.lit(1)).alias("doc_count"), metric.alias(metric_name))
     order = F.desc_nulls_last(metric_name) if descending else F.asc_nulls_last(metric_name)
-    return top_n(agg, [order, F.asc(key)], size).select("rank", key, "doc_count", metric_name)
+    return top_buckets(df, key, {metric_name: metric}, [order, F.asc(key)], size)
 
 
 def terms_min_count(buckets: DataFrame, min_doc_count: int) -> DataFrame:
@@ -264,16 +275,18 @@ def histogram(df: DataFrame, col: str, width: int) -> DataFrame:
     return keys.join(counts, "key", "left").select("key", F.coalesce("doc_count", F.lit(0)).cast("long").alias("doc_count"))
 
 
-def date_histogram(df: DataFrame, day: Column, metrics: list[Column], unit: str = "month") -> DataFrame:
-    """Calendar buckets (first day of each ``unit``) with gaps filled by zero counts."""
+def date_histogram(df: DataFrame, day: Column, metrics: list[Column], unit: str = "month",
+                   by: tuple[str, ...] = ()) -> DataFrame:
+    """Calendar buckets (first day of each ``unit``) with gaps filled by zero counts; with ``by``, a
+    histogram inside each bucket of those fields, from its own first to its own last ``unit``."""
     keyed = df.withColumn("month", F.trunc(day, unit))
-    counts = keyed.groupBy("month").agg(F.count(F.lit(1)).alias("doc_count"), *metrics)
-    span = counts.agg(F.min("month").alias("lo"), F.max("month").alias("hi")).where("lo is not null")
+    counts = keyed.groupBy(*by, "month").agg(F.count(F.lit(1)).alias("doc_count"), *metrics)
+    span = counts.groupBy(*by).agg(F.min("month").alias("lo"), F.max("month").alias("hi")).where("lo is not null")
     step = F.expr(f"INTERVAL 1 {unit.upper()}")
-    months = span.select(F.explode(F.sequence("lo", "hi", step)).alias("month"))
-    metric_names = [c for c in counts.columns if c not in ("month", "doc_count")]
-    return months.join(counts, "month", "left").select(
-        "month", F.coalesce("doc_count", F.lit(0)).cast("long").alias("doc_count"), *metric_names)
+    months = span.select(*by, F.explode(F.sequence("lo", "hi", step)).alias("month"))
+    metric_names = [c for c in counts.columns if c not in (*by, "month", "doc_count")]
+    return months.join(counts, [*by, "month"], "left").select(
+        *by, "month", F.coalesce("doc_count", F.lit(0)).cast("long").alias("doc_count"), *metric_names)
 
 
 # ---------------------------------------------------------------- per-group reductions

@@ -46,7 +46,39 @@ def user_events(actions: DataFrame, users: DataFrame) -> DataFrame:
         epoch_seconds_utc("at", at_type).alias("timestamp"))
 
 
-def new_rows(events: DataFrame, stored: DataFrame | None, key: str = "action_id") -> DataFrame:
-    """Rows of ``events`` whose key is not stored yet, so appending twice adds nothing."""
-    fresh = events.dropDuplicates([key])
-    return fresh if stored is None else fresh.join(stored.select(key), key, "left_anti")
+def new_rows(events: DataFrame, stored: DataFrame | None, keys: tuple[str, ...] = ("action_id", "uid")) -> DataFrame:
+    """Rows of ``events`` whose keys are not stored yet, so appending twice adds nothing.  A request
+    gives one row for each account of its username, hence the second key."""
+    fresh = events.dropDuplicates([*keys])
+    return fresh if stored is None else fresh.join(stored.select(*keys), [*keys], "left_anti")
+
+
+def accounts_in_log(actions: DataFrame, users: DataFrame) -> DataFrame:
+    """All users, old and registered in the log, with ``since``: the time and id of the registration
+    (null for old users)."""
+    moment = F.struct("at", "action_id")
+    first = actions.where("action = 'register'").groupBy("username").agg(F.min(moment).alias("since"))
+    new = register_users(actions, users).join(first, "username")
+    columns = ["uid", "username", "first", "genres"]
+    return users.select(*columns, F.lit(None).cast(first.schema["since"].dataType).alias("since")).unionByName(new.select(*columns, "since"))
+
+
+def effective_actions(actions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Requests made when their username was known already."""
+    since = accounts.where("since IS NOT NULL").select("username", "since")
+    known = actions.join(accounts.select("username"), "username", "left_semi").join(since, "username", "left")
+    return known.where(F.col("since").isNull() | (F.struct("at", "action_id") > F.col("since"))).drop("since")
+
+
+def replay_actions(effective: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each account after its requests: the latest genre choice, and how many ratings and tags it added."""
+    choice = F.when(F.col("action") == "genres", F.struct("at", "action_id"))
+    done = effective.groupBy("username").agg(
+        F.max_by(F.struct("action", "genres"), choice).alias("_latest"),
+        F.count_if((F.col("action") == "rate") & F.col("mid").isNotNull() & F.col("score").isNotNull()).alias("ratings_added"),
+        F.count_if((F.col("action") == "tag") & F.col("mid").isNotNull() & F.col("tag").isNotNull()).alias("tags_added"))
+    chose = F.coalesce(F.col("_latest.action") == "genres", F.lit(False))
+    return accounts.join(done, "username", "left").select(
+        "uid", "username", F.when(chose, False).otherwise(F.col("first")).alias("first"),
+        F.when(chose, F.col("_latest.genres")).otherwise(F.col("genres")).alias("genres"),
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("ratings_added", "tags_added")])

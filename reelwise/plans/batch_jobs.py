@@ -240,7 +240,10 @@ FROM (SELECT DISTINCT pid AS word, quantity AS num FROM purchases)
 
 def group_by_bands(spark: SparkSession, base: str) -> DataFrame:
     """Users per first-login flag and band of chosen genre count."""
-    return batch.group_by_bands(read_table(spark, base, "users"))
+    n = F.coalesce(F.when(F.col("genres").isNotNull(), F.size("genres")), F.lit(0))
+    return batch.group_by_bands(
+        read_table(spark, base, "users"), ["first"], batch.band_of(n, [("none", 0), ("few", 2), ("many", None)]),
+        [F.count(F.lit(1)).alias("user_count"), F.min("uid").alias("min_uid")])
 
 
 GROUP_BY_BANDS_SQL = """

@@ -445,3 +445,35 @@ UNION ALL SELECT 'labels', count(*) FILTER (WHERE labels IS NULL OR len(labels)
        avg(total_fee) FILTER (WHERE labels IS NULL OR len(labels) = 0) FROM pay_orders
 UNION ALL SELECT 'total_fee', count(*) FILTER (WHERE total_fee IS NULL), NULL::DOUBLE FROM pay_orders
 """
+
+
+def zone_trend_report(spark: SparkSession, base: str) -> DataFrame:
+    """The ten zones with the highest mean fee, month by month: orders, fee statistics, exact median
+    and distinct client addresses, empty months included."""
+    orders = _orders(spark, base)
+    top = facets.top_buckets(orders, "zone_id", {"fee": facets.stats_metric(FEE)},
+                             [F.desc_nulls_last("fee.avg"), F.asc("zone_id")], 10)
+    top = F.broadcast(top.select("rank", "zone_id", F.col("fee.avg").alias("zone_avg_fee")))
+    months = facets.date_histogram(
+        orders.join(top, "zone_id", "left_semi"), utc_date("created_at", orders.schema["created_at"].dataType),
+        [facets.stats_metric(FEE).alias("fee"), F.median(FEE).alias("median_fee"), F.count_distinct("client_ip").alias("ips")],
+        by=("zone_id",))
+    return months.join(top, "zone_id").select(
+        "rank", "zone_id", "zone_avg_fee", "month", "doc_count", F.col("fee.min").alias("min_fee"), F.col("fee.max").alias("max_fee"),
+        F.col("fee.avg").alias("avg_fee"), F.col("fee.sum").alias("sum_fee"), "median_fee",
+        F.coalesce("ips", F.lit(0)).cast("long").alias("distinct_ips"))
+
+
+ZONE_TREND_REPORT_SQL = """
+WITH z AS (SELECT zone_id, avg(total_fee) AS zone_avg_fee FROM pay_orders GROUP BY zone_id),
+     t AS (SELECT CAST(row_number() OVER (ORDER BY zone_avg_fee DESC NULLS LAST, zone_id) AS INTEGER) AS rank, * FROM z QUALIFY rank <= 10),
+     c AS (SELECT zone_id, date_trunc('month', created_at)::DATE AS month, count(*) AS doc_count, min(total_fee) AS min_fee,
+                  max(total_fee) AS max_fee, avg(total_fee) AS avg_fee, sum(total_fee)::BIGINT AS sum_fee,
+                  median(total_fee)::DOUBLE AS median_fee, count(DISTINCT client_ip) AS distinct_ips
+           FROM pay_orders SEMI JOIN t USING (zone_id) GROUP BY ALL),
+     s AS (SELECT zone_id, unnest(generate_series(min(month)::TIMESTAMP, max(month)::TIMESTAMP, INTERVAL 1 MONTH))::DATE AS month
+           FROM c GROUP BY zone_id)
+SELECT t.rank, zone_id, t.zone_avg_fee, month, coalesce(c.doc_count, 0) AS doc_count, c.min_fee, c.max_fee, c.avg_fee, c.sum_fee,
+       c.median_fee, coalesce(c.distinct_ips, 0) AS distinct_ips
+FROM s JOIN t USING (zone_id) LEFT JOIN c USING (zone_id, month)
+"""

@@ -9,6 +9,7 @@ from reelwise.operators import catalog
 from reelwise.operators.batch import distinct_keys as distinct_keys_of, latest_ratings
 from reelwise.operators.ranking import top_n_per_group
 from reelwise.session import run_dir
+from reelwise.sources import raw
 from reelwise.sources.sinks import write_table
 from reelwise.sources.tables import read_table
 
@@ -272,3 +273,21 @@ SELECT m.genre, CAST(year(make_timestamp(r.timestamp * 1000000)) * 100 + month(m
        count(*) AS n_ratings, avg(r.score) AS avg_score
 FROM ratings r JOIN m ON m.mid = r.mid GROUP BY ALL
 """
+
+
+def load_raw_exports(spark: SparkSession, movies: str, ratings: str, tags: str, out: str) -> DataFrame:
+    """Load the three text exports into typed tables under ``out``, with the malformed lines of each in
+    ``<table>_quarantine``; earlier outputs there are replaced.  Returns all loaded rows in one shape:
+    ``source, uid, mid, score, timestamp, texts``."""
+    loaded = []
+    for name, load, path in (("movies", raw.load_movies, movies), ("ratings", raw.load_ratings, ratings), ("tags", raw.load_tags, tags)):
+        good, bad = load(spark, path, reject=True)
+        write_table(good, f"{out}/{name}", cluster_by=["mid"] if name == "movies" else ["uid", "mid"])
+        write_table(bad, f"{out}/{name}_quarantine")
+        rows = spark.read.parquet(f"{out}/{name}")
+        kinds = dict(rows.dtypes)
+        numbers = [(F.col(c) if c in kinds else F.lit(None)).cast(t).alias(c)
+                   for c, t in (("uid", "long"), ("mid", "long"), ("score", "double"), ("timestamp", "long"))]
+        texts = F.array(*[c for c, t in kinds.items() if t == "string"]).cast("array<string>")
+        loaded.append(rows.select(F.lit(name).alias("source"), *numbers, texts.alias("texts")))
+    return loaded[0].unionByName(loaded[1]).unionByName(loaded[2])

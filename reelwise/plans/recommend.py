@@ -128,6 +128,14 @@ def rating_error(spark: SparkSession, base: str) -> DataFrame:
     return A.rating_error(scored)
 
 
+def als_holdout_error(spark: SparkSession, base: str) -> DataFrame:
+    """How well the factorisation predicts ratings that it hasn't seen, for our own rating history and
+    for the partner's."""
+    errors = [A.holdout_error(read_table(spark, base, name)).select(F.lit(name).alias("source"), "*")
+              for name in ("ratings", "partner_ratings")]
+    return errors[0].unionByName(errors[1])
+
+
 def offline_als_recommendations(spark: SparkSession, base: str, rank: int = 200, iters: int = 10,
                                 reg: float = 0.01) -> DataFrame:
     """Offline job: rank-200 factorisation of all ratings; stores each user's top 20 films and

@@ -4,15 +4,16 @@ job resumes where it left off."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from reelwise.operators import serving
 from reelwise.operators.catalog import genre_top_movies
 from reelwise.operators.ranking import top_n_per_group
 from reelwise.functions.text import clean_text
-from reelwise.functions.times import epoch_seconds_utc
+from reelwise.functions.times import epoch_seconds_utc, epoch_to_yearmonth
 from reelwise.operators.similarity import item_similarity
 from reelwise.session import run_dir
+from reelwise.sources.sinks import path_exists
 from reelwise.sources.tables import read_table
 from reelwise.streaming import ratings as R
 from reelwise.streaming.state_table import RecentStateTable, latest_rows
@@ -25,8 +26,10 @@ CANDIDATES = 20
 SEEN_BUCKETS = 64
 
 
-def _run(query_writer, checkpoint: str) -> None:
-    q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(query_writer, checkpoint: str, every: str | None = None) -> None:
+    """Run to the end of the input, or for good with a new batch ``every`` so often."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    q = query_writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     q.awaitTermination()
     if q.exception():
         raise RuntimeError(str(q.exception()))
@@ -275,3 +278,94 @@ WITH live AS ({STREAMING_RECOMMENDATIONS_SQL}),
      x AS (SELECT uid, rank, mid, score, 'stream' AS source FROM lu UNION ALL SELECT uid, rank, mid, score, 'genre' FROM fb)
 SELECT x.uid, x.rank, x.mid, x.score, names.name, x.source FROM x LEFT JOIN names USING (mid)
 """
+
+
+def ingest_text_log(spark: SparkSession, folder: str, out: str, every: str | None = None,
+                    files_per_batch: int | None = None) -> str:
+    """Follow the plain-text log files of ``folder`` and append every rating in them to ``{out}/ratings``;
+    malformed payloads go to ``{out}/quarantine``.
+
+    Stops at the end of the files, or takes up new ones ``every`` so often, such as ``"2 seconds"``.  A
+    restarted job goes on where it stopped; a batch that is repeated replaces its own folder, so no
+    rating is lost or doubled.  Only a line feed ends a record.
+    """
+    reader = spark.readStream.option("lineSep", "\n")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    log = reader.text(folder).select(F.lit(None).cast("long").alias("log_offset"), F.lit(None).cast("timestamp").alias("logged_at"),
+                                     F.col("value").alias("line"))
+
+    def write_batch(df: DataFrame, batch_id: int) -> None:
+        df = df.persist()
+        valid, invalid = R.parse_events(df)
+        valid.select("uid", "mid", "score", "timestamp").write.mode("overwrite").parquet(f"{out}/ratings/batch_id={batch_id}")
+        invalid.select("payload").write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
+        df.unpersist()
+
+    _run(R.extract_payloads(log).writeStream.foreachBatch(write_batch), f"{out}/_checkpoint", every)
+    return f"{out}/ratings"
+
+
+# First and last second of the years 1 to 9999.
+YEAR_ONE, YEAR_9999 = -62_135_596_800, 253_402_300_799
+
+
+def monthly_sums(ratings: DataFrame) -> DataFrame:
+    """``mid, yearmonth, n, scored, total``: sums that can be added up over any parts of the ratings."""
+    month = F.when(F.col("timestamp").between(YEAR_ONE, YEAR_9999), epoch_to_yearmonth("timestamp"))
+    return ratings.groupBy("mid", month.alias("yearmonth")).agg(
+        F.count(F.lit(1)).alias("n"), F.count("score").alias("scored"), F.sum("score").alias("total"))
+
+
+def film_statistics_stream(spark: SparkSession, folder: str, glob: str, ratings: DataFrame, out: str,
+                           files_per_batch: int | None = None, every: str | None = None) -> str:
+    """Keep rating statistics per film current while ratings stream in.
+
+    The sums of ``ratings`` are stored once; each batch adds a small table of its own sums, which a
+    repeated batch replaces.  A rating that ``ratings`` holds already is not counted again, so a
+    restarted job must be given the same rows as at first.
+    """
+    sums = f"{out}/sums"
+    if not path_exists(spark, f"{sums}/part=history/_SUCCESS"):
+        monthly_sums(ratings).write.mode("overwrite").parquet(f"{sums}/part=history")
+    valid, _ = R.parse_events(_once_per_offset(R.extract_payloads(R.read_log_stream(spark, folder, glob, files_per_batch)), None))
+    rating = ["uid", "mid", "score", "timestamp"]
+
+    def write_batch(df: DataFrame, batch_id: int) -> None:
+        df = df.select(*rating).persist()
+        first, last = df.agg(F.min("timestamp"), F.max("timestamp")).first()
+        # The scan skips what lies outside the batch's time, and keeps only rows that the batch has too.
+        counted = (ratings.select(*rating).where(F.col("timestamp").between(F.lit(first), F.lit(last)))
+                   .join(df, rating, "left_semi").distinct())
+        monthly_sums(df.join(counted, rating, "left_anti")).write.mode("overwrite").parquet(f"{sums}/part=batch-{batch_id}")
+        df.unpersist()
+
+    _run(valid.writeStream.foreachBatch(write_batch), f"{out}/_checkpoint", every)
+    return sums
+
+
+def read_film_statistics(spark: SparkSession, path: str) -> DataFrame:
+    """Ratings per film and month, and count and mean of all ratings of the film."""
+    months = spark.read.parquet(path).groupBy("mid", "yearmonth").agg(*[F.sum(c).alias(c) for c in ("n", "scored", "total")])
+    film = Window.partitionBy("mid")  # a row for each month at most
+    return months.select("mid", "yearmonth", F.col("n").alias("month_count"), F.sum("n").over(film).alias("count"),
+                         F.try_divide(F.sum("total").over(film), F.sum("scored").over(film)).alias("avg"))
+
+
+def live_film_statistics(spark: SparkSession, base: str) -> DataFrame:
+    """Counts, monthly counts and averages per film after the whole log stream."""
+    return read_film_statistics(spark, film_statistics_stream(
+        spark, base, "rating_log.parquet", read_table(spark, base, "ratings"), run_dir(spark, "live_film_statistics")))
+
+
+LIVE_FILM_STATISTICS_SQL = f"""
+WITH e AS ({VALID_EVENTS_SQL}),
+     a AS (SELECT uid, mid, score, timestamp FROM ratings UNION ALL
+           SELECT uid, mid, score, timestamp FROM e ANTI JOIN ratings USING (uid, mid, score, timestamp)),
+     m AS (SELECT mid, CASE WHEN timestamp BETWEEN {YEAR_ONE} AND {YEAR_9999} THEN
+                  CAST(year(make_timestamp(timestamp * 1000000)) * 100 + month(make_timestamp(timestamp * 1000000)) AS INTEGER) END AS yearmonth,
+                  count(*) AS month_count, count(score) AS scored, sum(score) AS total FROM a GROUP BY ALL)
+SELECT mid, yearmonth, month_count, CAST(sum(month_count) OVER film AS BIGINT) AS count,
+       sum(total) OVER film / nullif(sum(scored) OVER film, 0) AS avg
+FROM m WINDOW film AS (PARTITION BY mid)
+"""

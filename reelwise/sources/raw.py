@@ -7,10 +7,10 @@ By default a malformed row fails the load; with ``reject=True`` such rows are re
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession, functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql import Column, SparkSession, functions as F
+from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
 
-from reelwise.functions.text import clean_text
+from reelwise.functions.text import clean_text, literal_regex
 
 MOVIE_FIELDS = ["name", "descri", "timelong", "issue", "shoot", "language", "genres", "actors", "directors"]
 MOVIE_SCHEMA = StructType([StructField("mid", LongType())] + [StructField(c, StringType()) for c in MOVIE_FIELDS])
@@ -20,33 +20,41 @@ TAG_SCHEMA = StructType([StructField("uid", LongType()), StructField("mid", Long
                          StructField("tag", StringType()), StructField("timestamp", LongType())])
 
 
+_INTEGER = r"^[+-]?[0-9]+\z"
+_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
+def _typed(raw: Column, kind: DataType) -> Column:
+    """The field's value, null where it is not of its type; text is never null."""
+    if isinstance(kind, StringType):
+        return clean_text(raw)
+    if isinstance(kind, LongType):
+        return F.when(raw.rlike(_INTEGER), raw.try_cast("long"))
+    number = F.when(raw.rlike(_NUMBER), raw.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
+
+
 def _read(spark: SparkSession, path: str, sep: str, schema: StructType, reject: bool):
-    corrupt = "_corrupt"
-    full = StructType(schema.fields + [StructField(corrupt, StringType())]) if reject else schema
-    reader = (spark.read.schema(full).option("sep", sep).option("quote", "\u0000").option("header", "false")
-              .option("mode", "PERMISSIVE" if reject else "FAILFAST"))
-    if reject:
-        reader = reader.option("columnNameOfCorruptRecord", corrupt)
-    df = reader.csv(path)
+    """Typed rows of a text export, and the malformed lines if ``reject``.  Only a line feed ends a line."""
+    fields = F.split("value", literal_regex(sep), -1)
+    parsed = spark.read.option("lineSep", "\n").text(path).select(
+        "value", (F.size(fields) == len(schema)).alias("_whole"), *[_typed(F.get(fields, i), f.dataType).alias(f.name) for i, f in enumerate(schema)])
+    good = F.col("_whole")
+    for f in schema:
+        good = good & F.col(f.name).isNotNull()
     if not reject:
-        return df, None
-    df = df.persist()
-    return df.where(F.col(corrupt).isNull()).drop(corrupt), df.where(F.col(corrupt).isNotNull()).select(
-        F.col(corrupt).alias("line"))
+        good = F.when(good, True).otherwise(F.raise_error(F.concat(F.lit("malformed line: "), "value")).cast("boolean"))
+        return parsed.where(good).select(*schema.names)
+    return parsed.where(good).select(*schema.names), parsed.where(~good).select(F.col("value").alias("line"))
 
 
 def load_movies(spark: SparkSession, path: str, reject: bool = False):
-    df, bad = _read(spark, path, "^", MOVIE_SCHEMA, reject)
-    movies = df.select("mid", *[clean_text(c).alias(c) for c in MOVIE_FIELDS])
-    return (movies, bad) if reject else movies
+    return _read(spark, path, "^", MOVIE_SCHEMA, reject)
 
 
 def load_ratings(spark: SparkSession, path: str, reject: bool = False):
-    df, bad = _read(spark, path, ",", RATING_SCHEMA, reject)
-    return (df, bad) if reject else df
+    return _read(spark, path, ",", RATING_SCHEMA, reject)
 
 
 def load_tags(spark: SparkSession, path: str, reject: bool = False):
-    df, bad = _read(spark, path, ",", TAG_SCHEMA, reject)
-    tags = df.withColumn("tag", clean_text("tag"))
-    return (tags, bad) if reject else tags
+    return _read(spark, path, ",", TAG_SCHEMA, reject)

@@ -27,7 +27,7 @@ def write_table(df: DataFrame, location: str, cluster_by: list[str] | None = Non
     df.write.mode(mode).format(fmt).save(location)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -38,7 +38,7 @@ def fill_missing_parts(spark: SparkSession, out: str, part_col: str, values, sch
     """Give every expected part value its own (possibly empty) output folder."""
     for v in values:
         target = f"{out.rstrip('/')}/{part_col}={v}"
-        if not _exists(spark, target):
+        if not path_exists(spark, target):
             spark.createDataFrame([], schema).write.mode("overwrite").format(fmt).save(target)
 
 

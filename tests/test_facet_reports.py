@@ -10,7 +10,7 @@ CASES = [(n, getattr(R, n), getattr(R, n.upper() + "_SQL")) for n in [
     "top_terms", "terms_ordered", "date_range_buckets", "global_bucket", "histogram_buckets", "date_histogram",
     "ipv4_range_buckets", "filter_project", "match_quantifiers", "extreme_rows", "collect_values",
     "terms_min_count", "terms_by_expr", "terms_filtered", "terms_multi_field", "terms_with_missing",
-    "co_actor_terms", "analyzed_terms", "filter_buckets", "range_buckets", "missing_bucket"]]
+    "co_actor_terms", "analyzed_terms", "filter_buckets", "range_buckets", "missing_bucket", "zone_trend_report"]]
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])

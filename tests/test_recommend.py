@@ -58,8 +58,9 @@ def test_als_properties(spark):
     pred = A.als_predict(model, maps, ratings)
     err = A.rating_error(pred.join(ratings, ["uid", "mid"])).first()
     assert err["rmse"] < 0.05
-    uf = {r["id"]: np.array(r["features"]) for r in model.userFactors.collect()}
-    itf = {r["id"]: np.array(r["features"]) for r in model.itemFactors.collect()}
+    users = maps.decode_users(model.userFactors.withColumnRenamed("id", "uidx"))
+    uf = {r["uid"]: np.array(r["features"]) for r in users.collect()}
+    itf = {r["mid"]: np.array(r["vec"]) for r in A.item_factors(model, maps).collect()}
     for r in pred.limit(20).collect():
         assert abs(r["prediction"] - float(uf[r["uid"]] @ itf[r["mid"]])) < 1e-4
     recs = A.als_user_recs(model, maps, 5).collect()
@@ -76,6 +77,15 @@ def test_dense_ids_for_wide_keys(spark):
     rows = [(big + i, big * 2 + j, float((i + j) % 5 + 1), 0) for i in range(6) for j in range(4)]
     ratings = spark.createDataFrame(rows, "uid long, mid long, score double, timestamp long")
     model, maps = A.als_train(ratings, rank=2, iters=3, reg=0.1, seed=1)
-    assert maps.dense
     recs = A.als_user_recs(model, maps, 2)
     assert {r["uid"] for r in recs.collect()} == {big + i for i in range(6)}
+
+
+def test_holdout_error_beats_the_mean_and_counts_every_row(spark, sf001):
+    ratings = spark.read.parquet(f"{sf001}/partner_ratings.parquet")
+    got = A.holdout_error(ratings).first()
+    scores = ratings.where("score IS NOT NULL").selectExpr("count(*) AS n", "var_pop(score) AS spread").first()
+    assert got["train_rows"] + got["holdout_rows"] == scores["n"]
+    assert 0.15 < got["holdout_rows"] / scores["n"] < 0.25
+    assert 0 < got["scored_rows"] <= got["holdout_rows"]
+    assert got["mse"] < 0.8 * scores["spread"] and abs(got["rmse"] ** 2 - got["mse"]) < 1e-9

@@ -3,6 +3,7 @@
 import pytest
 
 from reelwise.functions.text import java_string_hash
+from reelwise.operators import users as U
 from reelwise.plans import user_jobs as J
 from tests.conftest import assert_same_rows, duck
 
@@ -45,3 +46,25 @@ def test_register_users(spark, request, which):
     assert sorted(got["username"]) == sorted(expected["username"])
     assert all(got["uid"] == [_java_hash(n) for n in got["username"]])
     assert got["first"].all() and all(len(g) == 0 for g in got["genres"])
+
+
+@pytest.mark.parametrize("job,sql", [(J.replay_user_requests, J.REPLAY_USER_REQUESTS_SQL), (J.audience_segments, J.AUDIENCE_SEGMENTS_SQL)],
+                         ids=["replay", "segments"])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_user_store_jobs_match_sql(spark, request, which, job, sql):
+    base = request.getfixturevalue(which)
+    assert_same_rows(job(spark, base), duck(base, sql))
+
+
+def test_replay_ignores_requests_before_registration(spark):
+    # Made-up requests: "new" rates once before and once after registering; "old" has two accounts.
+    actions = spark.createDataFrame(
+        [(4, "rate", "new", 1), (1, "register", "new", 2), (2, "rate", "new", 2), (3, "genres", "old", 1), (5, "rate", "nobody", 3)],
+        "action_id long, action string, username string, second long").selectExpr(
+        "*", "timestamp_seconds(second) AS at", "7L AS mid", "1.5D AS score", "'t' AS tag", "array('Drama') AS genres")
+    users = spark.createDataFrame([(1, "old", True, None), (2, "old", True, ["War"])], "uid long, username string, first boolean, genres array<string>")
+    accounts = U.accounts_in_log(actions, users)
+    effective = U.effective_actions(actions, accounts)
+    got = {r["uid"]: tuple(r)[1:] for r in U.replay_actions(effective, accounts).collect()}
+    assert got == {1: ("old", False, ["Drama"], 0, 0), 2: ("old", False, ["Drama"], 0, 0), _java_hash("new"): ("new", True, [], 1, 0)}
+    assert [r["action_id"] for r in U.user_events(effective, accounts).collect()] == [2]
