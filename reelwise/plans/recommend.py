@@ -10,7 +10,7 @@ from reelwise.operators import serving
 from reelwise.operators.catalog import clean_movies, distinct_movies, genre_top_movies
 from reelwise.operators.similarity import item_similarity as _item_similarity
 from reelwise.operators.similarity import item_similarity_lsh as _item_similarity_lsh
-from reelwise.session import run_dir
+from reelwise.session import ensure_checkpoint_dir, run_dir
 from reelwise.sources.sinks import write_table
 from reelwise.sources.tables import read_table
 from reelwise.streaming.ratings import recent_from_events, valid_events
@@ -46,10 +46,16 @@ def _seen(ratings: DataFrame, events: DataFrame) -> DataFrame:
     return ratings.select("uid", "mid").unionByName(events.select("uid", "mid"))
 
 
+def _similar_to_logged(spark: SparkSession, base: str, events: DataFrame) -> DataFrame:
+    """Films similar to those in the log, computed once: the pairs are kept in the checkpoint folder."""
+    ensure_checkpoint_dir(spark)
+    return _item_similarity(factor_vectors(spark, base), SIM_THRESHOLD, of=events).checkpoint()
+
+
 def unseen_candidates(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     """For each (user, film) rated in the log, the k most similar films the user never rated."""
     events = valid_events(read_table(spark, base, "rating_log"))
-    sims = _item_similarity(factor_vectors(spark, base), SIM_THRESHOLD)
+    sims = _similar_to_logged(spark, base, events)
     triggers = events.select("uid", "mid").distinct()
     return serving.unseen_candidates(triggers, sims, _seen(read_table(spark, base, "ratings"), events), k)
 
@@ -90,10 +96,12 @@ FROM u GROUP BY uid, cand
 def score_candidates(spark: SparkSession, base: str) -> DataFrame:
     """Candidates scored by similarity-weighted recent ratings with log bonus and penalty."""
     events = valid_events(read_table(spark, base, "rating_log"))
-    sims = _item_similarity(factor_vectors(spark, base), SIM_THRESHOLD)
+    sims = _similar_to_logged(spark, base, events)
     triggers = events.select("uid", "mid").distinct()
     cands = serving.unseen_candidates(triggers, sims, _seen(read_table(spark, base, "ratings"), events), 20)
-    return serving.score_candidates(cands, recent_from_events(events), sims, SIM_THRESHOLD)
+    # Scoring looks from candidates to recent films, which are those in the log.
+    to_recent = sims.select(F.col("sim_mid").alias("mid"), F.col("mid").alias("sim_mid"), "sim")
+    return serving.score_candidates(cands, recent_from_events(events), to_recent, SIM_THRESHOLD)
 
 
 # ---------------------------------------------------------------- factorisation

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelwise.operators import als as A
 from reelwise.operators import serving
+from reelwise.operators.similarity import item_similarity
 from reelwise.plans import recommend as R
 from tests.conftest import assert_same_rows, duck
 
@@ -89,3 +90,14 @@ def test_holdout_error_beats_the_mean_and_counts_every_row(spark, sf001):
     assert 0.15 < got["holdout_rows"] / scores["n"] < 0.25
     assert 0 < got["scored_rows"] <= got["holdout_rows"]
     assert got["mse"] < 0.8 * scores["spread"] and abs(got["rmse"] ** 2 - got["mse"]) < 1e-9
+
+
+def test_similarity_of_some_items_equals_their_part_of_all_pairs(spark):
+    rng = np.random.default_rng(3)
+    vectors = spark.createDataFrame([(i, rng.normal(size=4).tolist()) for i in range(90)], "mid long, vec array<double>")
+    some = spark.createDataFrame([(i,) for i in (3, 3, 40, 89, 500)], "mid long")
+    pairs = lambda df: {(r["mid"], r["sim_mid"]): round(r["sim"], 9) for r in df.collect()}
+    every = pairs(item_similarity(vectors, 0.3, block_rows=20))
+    found = item_similarity(vectors, 0.3, block_rows=20, of=some)
+    assert pairs(found) == {k: s for k, s in every.items() if k[0] in (3, 40, 89)} != {}
+    assert found.count() == len(pairs(found))
