@@ -101,3 +101,13 @@ def test_similarity_of_some_items_equals_their_part_of_all_pairs(spark):
     found = item_similarity(vectors, 0.3, block_rows=20, of=some)
     assert pairs(found) == {k: s for k, s in every.items() if k[0] in (3, 40, 89)} != {}
     assert found.count() == len(pairs(found))
+
+
+def test_parameter_search_finds_the_planted_rank(spark):
+    rng = np.random.default_rng(1)
+    u, v = rng.normal(size=(25, 3)), rng.normal(size=(20, 3))
+    rows = [(i, j, float(u[i] @ v[j]), 0) for i in range(25) for j in range(20)]
+    ratings = spark.createDataFrame(rows, "uid long, mid long, score double, timestamp long")
+    got = A.als_grid_search(ratings, ranks=(1, 3), regs=(1.0, 0.001), iters=8).collect()
+    assert len(got) == 4 and all(r["n"] == 500 for r in got)
+    assert [(r["rank"], r["reg"]) for r in got if r["best"]] == [(3, 0.001)]

@@ -125,4 +125,5 @@ def test_blend_takes_half_of_each(spark):
 @pytest.mark.parametrize("job", ["fuzzy_title_search", "fuzzy_genre_search", "more_like_this", "hybrid_similar_movies"])
 def test_search_jobs_run(spark, odd, job):
     df = getattr(search_jobs, job)(spark, odd)
-    assert df.count() >= 0
+    rows = df.collect()
+    assert rows and len(set(map(tuple, rows))) == len(rows)

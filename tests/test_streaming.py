@@ -112,4 +112,4 @@ def test_extract_with_watermark_dedup(spark, sf001):
     out = tempfile.mkdtemp(prefix="reelwise-stream-out-")
     path = S.extract_stream(spark, sf001, "rating_log.parquet", out, dedup_within="30 days")
     got = spark.read.parquet(path)
-    assert got.count() == got.select("log_offset").distinct().count()
+    assert_same_rows(got.select("log_offset", "key", "payload"), duck(sf001, S.RATING_LOG_EXTRACT_SQL))
