@@ -185,7 +185,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4, key: str
     roots = connected_components(links(distinct.select("fp"), radius))
     named = (distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left")
              .withColumn("root", F.coalesce("root", "fp")))
-    lowest = named.groupBy("root").agg(F.min("low").alias("component_id"))
+    # Written first, so that the join below can split a group with very many fingerprints.
+    lowest = named.groupBy("root").agg(F.min("low").alias("component_id")).checkpoint()
     groups = named.select("fp", "root").join(lowest, "root")
     return rows.join(groups, "fp").select("doc_id", "text_hash", "fp", "root", "component_id")
 
