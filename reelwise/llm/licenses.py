@@ -21,8 +21,8 @@ from itertools import product
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from reelwise.llm.text import bind
-
+#: Priorities go from 1 to this.
+PRIORITIES = 9
 #: Phrases whose places are always counted, and their labels.
 BASE = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
@@ -148,6 +148,34 @@ def _places(line: Column, pattern: Column) -> Column:
     return walked["spans"]
 
 
+def unsuppressed(found: Column) -> Column:
+    """Detections, each once and in text order, that lie in no interval of higher priority and in no
+    wider one of their own.
+
+    Whatever can suppress a detection comes before it in order of start, width and priority.  So one
+    pass is enough, which remembers the interval that reaches furthest for each priority.
+    """
+    order = F.array_sort(F.transform(found, lambda d: F.struct(
+        d["start"].alias("start"), (-d["end"]).alias("back"), (-d["priority"]).alias("rank"), d["label"].alias("label"))))
+    kind = "struct<start:int,back:int,rank:int,label:string>"
+    begin = F.struct(F.array_repeat(F.struct(F.lit(0).alias("end"), F.lit(0).alias("start")), PRIORITIES).alias("reach"),
+                     F.lit(None).cast(kind).alias("last"), F.array().cast(f"array<{kind}>").alias("kept"))
+
+    def step(a: Column, d: Column) -> Column:
+        end, at = -d["back"], -d["rank"] - 1
+        within = F.exists(F.slice(a["reach"], at + 2, F.lit(PRIORITIES)), lambda r: r["end"] >= end)
+        own = F.get(a["reach"], at)
+        wider = (own["end"] > end) | ((own["end"] == end) & (own["start"] < d["start"]))
+        return F.struct(
+            F.transform(a["reach"], lambda r, p: F.when((p == at) & (r["end"] < end), F.struct(end.alias("end"), d["start"].alias("start")))
+                        .otherwise(r)).alias("reach"),
+            d.alias("last"),
+            F.when(within | wider | d.eqNullSafe(a["last"]), a["kept"]).otherwise(F.array_append(a["kept"], d)).alias("kept"))
+
+    return F.transform(F.aggregate(order, begin, step, lambda a: a["kept"]), lambda d: F.struct(
+        d["label"].alias("label"), (-d["rank"]).alias("priority"), d["start"].alias("start"), (-d["back"]).alias("end")))
+
+
 def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``n_words``; ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` of the
     base phrases; ``detections`` (label, priority, word interval) that no other suppresses; ``labels``
@@ -169,16 +197,11 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
             r["label"].alias("label"), priority(r).alias("priority"), s["start"].alias("start"), s["end"].alias("end")))))
         return F.when(F.col("_line").isNotNull(), spans).otherwise(F.array().cast(found_type))
 
-    def stronger(d: Column, e: Column) -> Column:
-        wider = (e["end"] - e["start"]) > (d["end"] - d["start"])
-        return (e["start"] <= d["start"]) & (e["end"] >= d["end"]) & ((e["priority"] > d["priority"]) | (e["priority"] == d["priority"]) & wider)
-
     gated = F.filter(rules, lambda r: F.array_contains(F.col("_keys"), r["keyword"]))
-    found = worded.withColumns({"_base": detect(base, lambda r: F.lit(0)), "_all": F.array_distinct(detect(gated, lambda r: r["priority"]))})
-    kept = bind(F.col("_all"), lambda ds: F.filter(ds, lambda d: ~F.exists(ds, lambda e: stronger(d, e))))
+    found = worded.withColumns({"_base": detect(base, lambda r: F.lit(0)), "_all": detect(gated, lambda r: r["priority"])})
     names = lambda xs: F.transform(xs, lambda d: d["label"])
     joined = lambda xs: F.array_join(F.array_sort(F.array_distinct(xs)), ",")
-    return (found.withColumn("detections", kept).withColumns({
+    return (found.withColumn("detections", unsuppressed(F.col("_all"))).withColumns({
         "n_base": F.size("_base").cast("long"),
         "first_word": F.array_min(F.transform("_base", lambda d: d["start"])).cast("long"),
         "last_word": F.array_max(F.transform("_base", lambda d: d["start"])).cast("long"),

@@ -3,6 +3,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from reelwise.llm import licenses
 
 NOTICES = {
@@ -48,5 +50,25 @@ def test_base_phrases_equal_plain_search(spark):
         assert {label for _, label in places} <= set(row["labels"].split(","))
 
 
+def test_suppression_equals_comparing_all_pairs(spark):
+    rng = random.Random(3)
+    texts = []
+    for _ in range(40):
+        found = set()
+        for _ in range(rng.randint(0, 25)):
+            start = rng.randint(0, 12)
+            found.add((rng.choice("ab"), rng.randint(1, 9), start, start + rng.randint(1, 6)))
+        texts.append(sorted(found))
+    kind = "i long, found array<struct<label:string,priority:int,start:int,end:int>>"
+    rows = spark.createDataFrame([(i, t + t[:3]) for i, t in enumerate(texts)], kind)
+    got = rows.select("i", licenses.unsuppressed(F.col("found")).alias("kept")).orderBy("i").collect()
+
+    def stands(d, others):
+        return not any(e[2] <= d[2] and e[3] >= d[3] and (e[1] > d[1] or e[1] == d[1] and e[3] - e[2] > d[3] - d[2]) for e in others)
+
+    for found, row in zip(texts, got, strict=True):
+        assert sorted(map(tuple, row["kept"])) == [d for d in found if stands(d, found)]
+
+
 def test_empty_table(spark):
     assert scan(spark, []) == []
