@@ -1,11 +1,11 @@
 """Main text of web pages, without what a site repeats on its pages.
 
-A page is parsed once into a tolerant element tree.  Elements that HTML or their class names mark as
-menus, adverts, comments and the like are left out.  What remains outside the article is checked
-against the site: every subtree is hashed, Spark counts on how many differing pages of a host each
-hash occurs, and subtrees that recur there are template and are deleted.  A page with an article has
-just that as its main text, and nothing within it is ever deleted for recurring, since copies of an
-article may be many.
+A page is read into a tolerant element tree.  Elements that HTML or their class names mark as menus,
+adverts, comments and the like are left out.  What remains, in articles too, is checked against the
+site: every subtree is hashed, Spark counts beside how many differing texts of a host each hash
+occurs, and subtrees that recur there are template and are deleted.  Copies of an article, also with
+a few other words, count as one text, so its paragraphs stay.  The main text is that of the page's
+articles, or all that is left if they hold less than half of it, as the cards of a teaser list do.
 
 Only hashes are shuffled for the counts, never page text, and a hash of a large host is counted in
 parts first, so host sizes don't matter.
@@ -20,12 +20,15 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import pandas_udf
 
+from reelwise.session import ensure_checkpoint_dir
+
 #: A subtree is template if it is on at least so many pages of its host and on such a share of them.
 MIN_PAGES, MIN_PAGE_SHARE = 5, 0.2
 
@@ -119,6 +122,10 @@ def _holds_article(element: Element) -> bool:
     return False
 
 
+def _stays(element: Element) -> bool:
+    return not element.dropped or (element.name not in DROPPED and not element.comments and _holds_article(element))
+
+
 def _walk(top: Element, template: frozenset[int] = frozenset(), hashes: dict[Element, int] | None = None) -> str:
     """Text below an element in page order, without dropped elements and template subtrees."""
     texts, todo = [], [top]
@@ -126,7 +133,7 @@ def _walk(top: Element, template: frozenset[int] = frozenset(), hashes: dict[Ele
         part = todo.pop()
         if isinstance(part, str):
             texts.append(part)
-        elif part is top or not part.dropped or (part.name not in DROPPED and not part.comments and _holds_article(part)):
+        elif part is top or _stays(part):
             if template and part is not top and hashes[part] in template:
                 continue
             space = [] if part.name in INLINE else [" "]
@@ -134,6 +141,20 @@ def _walk(top: Element, template: frozenset[int] = frozenset(), hashes: dict[Ele
     return " ".join("".join(texts).split())
 
 
+def _hash(text: str) -> int:
+    return xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass")) - (1 << 63)
+
+
+def _longer(a: str, b: str) -> str:
+    return max(a, b, key=lambda text: (len(text), text))
+
+
+def _gist(text: str) -> int:
+    """The smallest hash of three words in a row, which copies with a few other words mostly share."""
+    words = text.split()
+    return min(_hash(" ".join(words[i:i + 3])) for i in range(max(len(words) - 2, 1)))
+
+
 def subtree_hashes(root: Element) -> dict[Element, int]:
     """A signed 64-bit hash of every element's name, texts and inner elements."""
     order, hashes = [root], {}
@@ -141,7 +162,7 @@ def subtree_hashes(root: Element) -> dict[Element, int]:
         order += [p for p in e.parts if isinstance(p, Element)]
     for e in reversed(order):
         inner = (" ".join(p.split()) if isinstance(p, str) else str(hashes[p]) for p in e.parts)
-        hashes[e] = xxhash.xxh64_intdigest("\0".join((e.name, *inner)).encode("utf-8", "surrogatepass")) - (1 << 63)
+        hashes[e] = _hash("\0".join((e.name, *inner)))
     return hashes
 
 
@@ -158,43 +179,64 @@ def _articles(root: Element) -> list[Element]:
 
 def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
     root = parse(page or "")
-    return " ".join(filter(None, map(_walk, _articles(root)))) or _walk(
-        root, template, subtree_hashes(root) if template else None)
+    hashes = subtree_hashes(root) if template else None
+    whole = _walk(root, template, hashes)
+    articles = " ".join(filter(None, (_walk(a, template, hashes) for a in _articles(root))))
+    return articles if 2 * len(articles) >= len(whole) else whole
+
 
+def template_candidates(page: str | None) -> list[tuple[int, int, int]]:
+    """Hash, length and surroundings of every subtree that stays on a page.
 
-def template_candidates(page: str | None) -> list[int]:
-    """Hashes of the subtrees that stay on a page without an article."""
+    The surroundings are the gist of the longest text outside the subtree, so a subtree has as many
+    as there are differing texts that it stands beside, however often each is copied.
+    """
     root = parse(page or "")
-    if any(map(_walk, _articles(root))):
-        return []
-    found, todo, hashes = set(), [root], subtree_hashes(root)
+    hashes, texts, spans, todo = subtree_hashes(root), [], [], [root]
     while todo:
-        e = todo.pop()
-        below = [p for p in e.parts if isinstance(p, Element) and not p.dropped and p.name not in INLINE]
-        found.update(hashes[p] for p in below if p.name not in ("html", "body"))
-        todo += below
-    return sorted(found)
+        part = todo.pop()
+        if isinstance(part, str):
+            if text := " ".join(part.split()):
+                texts.append(text)
+        elif isinstance(part, tuple):
+            spans.append((*part, len(texts)))
+        elif part is root or _stays(part):
+            if part.name not in INLINE and part.name not in ("#page", "html", "body"):
+                todo.append((hashes[part], len(texts)))
+            todo += reversed(part.parts)
+    size = [0, *accumulate(map(len, texts))]
+    before = ["", *accumulate(texts, _longer)]
+    after = ["", *accumulate(reversed(texts), _longer)][::-1]
+    found = {h: (size[end] - size[start], _longer(before[start], after[end]))
+             for h, start, end in spans if start < end}
+    gists = {around: _gist(around) for _, around in found.values()}
+    return [(h, n, gists[around]) for h, (n, around) in found.items()]
 
 
 def extract_text(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
     """``pages`` with the main ``text`` of each and its code points, ``n_chars``."""
 
-    @pandas_udf("array<long>")
-    def candidates(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.map(template_candidates, na_action=None)
+            rows = [(host, page, *found) for host, page, text in batch.itertuples(index=False) for found in template_candidates(text)]
+            yield pd.DataFrame(rows, columns=["_host", "_page", "_part", "_size", "_around"])
 
     @pandas_udf("string")
     def text(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for batch, template in batches:
             yield pd.Series([main_text(p, frozenset(() if t is None else t)) for p, t in zip(batch, template, strict=True)], dtype=object)
 
+    ensure_checkpoint_dir(pages.sparkSession)
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"://([^/?#]*)", 1)), F.lit(""))
     keyed = pages.withColumns({"_host": host, "_page": F.xxhash64(F.col(page))})
-    seen = keyed.select("_host", "_page", F.explode(candidates(F.col(page))).alias("_part")).distinct()
-    hosts = keyed.groupBy("_host").agg(F.approx_count_distinct("_page").alias("_pages"))
-    common = (seen.groupBy("_host", "_part").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= MIN_PAGES)
-              .join(hosts, "_host").where(F.col("_n") >= MIN_PAGE_SHARE * F.col("_pages")).select("_host", "_part"))
+    # Kept, so that pages are parsed once for the counts and for what they hold of the template.
+    seen = keyed.select("_host", "_page", F.col(page).alias("_text")).mapInPandas(
+        candidates, "_host string, _page long, _part long, _size long, _around long").checkpoint()
+    counts = (seen.select("_host", "_part", "_size", "_around").distinct().groupBy("_host", "_part", "_size")
+              .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= MIN_PAGES))
+    hosts = seen.groupBy("_host").agg(F.approx_count_distinct("_page").alias("_pages"))
+    common = (counts.join(hosts, "_host").where(F.col("_n") >= MIN_PAGE_SHARE * F.col("_pages"))
+              .select("_host", "_part"))
     template = seen.join(common, ["_host", "_part"]).groupBy("_host", "_page").agg(F.collect_set("_part").alias("_template"))
     return (keyed.join(template, ["_host", "_page"], "left").withColumn("text", text(F.col(page), F.col("_template")))
             .withColumn("n_chars", F.length("text").cast("long")).drop("_host", "_page", "_template"))

@@ -30,3 +30,20 @@ def test_site_template_is_deleted_and_articles_stay(spark):
     want = {i: f"Story {i} is here" for i in range(20)} | {100: "Welcome to our site", 101: "", 102: ""}
     assert got == want | {200 + i: "Same article" for i in range(20)}
     assert extract_text(pages.limit(0)).collect() == []
+
+
+def test_template_within_articles_is_deleted_and_edited_copies_stay(spark):
+    box = "<div><p>Subscribe to our letter and never miss any story again</p></div>"
+    own = [(i, "http://a.example/", f"<article><p>Story {i} tells of town {i} and its people</p>{box}</article>") for i in range(20)]
+    story = " ".join(f"word{k}" for k in range(300))
+    copies = [(100 + i, "http://b.example/", f"<article><p>The same first paragraph on every copy of it</p><p>{story} edit{i}</p></article>")
+              for i in range(20)]
+    pages = spark.createDataFrame(own + copies, "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in extract_text(pages).collect()}
+    assert got == {i: f"Story {i} tells of town {i} and its people" for i in range(20)} | {
+        100 + i: f"The same first paragraph on every copy of it {story} edit{i}" for i in range(20)}
+
+
+def test_articles_that_are_only_teaser_cards_do_not_hide_the_text():
+    cards = "<article><a>More</a></article><article><a>News</a></article>"
+    assert main_text(f"<div><p>The long text of this page stands outside.</p></div>{cards}") == "The long text of this page stands outside. More News"
