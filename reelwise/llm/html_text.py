@@ -39,18 +39,22 @@ DROPPED = frozenset("head script style noscript template svg math canvas iframe
                     "select textarea title dialog menu xmp noembed noframes audio video".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp "
                    "small span strike strong sub sup time tt u var wbr img".split())
-#: Parts of class names and ids that mark an element as something else than main text.
-MARKS = frozenset("ad ads advert adverts advertisement advertisements advertising adsense banner sponsor sponsored promo promotion "
-                  "sidebar menu nav navbar navigation breadcrumb breadcrumbs footer masthead cookie cookies consent gdpr notice notices "
-                  "alert newsletter subscribe subscription signup login comment comments disqus respond replies share sharing social "
-                  "related recommended popup modal overlay toolbar widget pagination pager skip".split())
+#: Whole class names and ids that mark an element as something else than main text.  Names that text
+#: blocks have as well, such as ``widget`` or ``notice``, are left to the counts of each site.
+MARKS = frozenset("ad ads advert adverts advertisement advertisements advertising adsense ad-banner ad-container ad-slot ad-wrapper "
+                  "sponsored promo sidebar left-sidebar right-sidebar sidebar-left sidebar-right menu main-menu nav-menu nav navbar "
+                  "main-nav site-nav navigation main-navigation site-navigation post-navigation breadcrumb breadcrumbs header "
+                  "site-header page-header footer site-footer page-footer masthead cookie-banner cookie-consent cookie-notice "
+                  "cookie-bar gdpr newsletter newsletter-signup subscribe signup login share-buttons social-share social-links "
+                  "sharing related-posts related-articles popup modal toolbar pagination pager skip-link".split())
 ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert alertdialog menu menubar".split())
-COMMENTS = frozenset("comment comments disqus respond replies".split())
+COMMENTS = frozenset("comment comments commentlist comment-list comment-body comment-section comment-form comment-respond "
+                     "comments-area comments-list comments-section user-comments disqus disqus_thread respond replies".split())
 #: A start tag that ends an open element of the same row.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
         "option": {"option"}, "body": {"head"}}
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|</([a-zA-Z][^\s/>]*)[^>]*>|<([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-_NAMES = re.compile(r"""\b(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 
 
 class Element:
@@ -65,18 +69,16 @@ class Element:
             self._look(attributes)
 
     def _look(self, attributes: str) -> None:
-        for kind, *values in _NAMES.findall(attributes):
+        for kind, *values in _ATTRIBUTE.findall(attributes):
             value, kind = "".join(values).lower(), kind.lower()
             if kind == "role":
                 self.dropped |= value in ROLES
             elif kind in ("hidden", "aria-hidden"):
                 self.dropped |= kind == "hidden" or value == "true"
-            else:
-                for name in value.split():
-                    parts = re.split(r"[-_]+", name)
-                    if parts[0] not in ("has", "with", "no", "without"):
-                        self.dropped |= not MARKS.isdisjoint(parts) or name in ("header", "site-header", "page-header")
-                        self.comments |= not COMMENTS.isdisjoint(parts)
+            elif kind in ("class", "id"):
+                names = value.split()
+                self.comments |= not COMMENTS.isdisjoint(names)
+                self.dropped |= self.comments or not MARKS.isdisjoint(names)
 
 
 def parse(page: str) -> Element:

@@ -47,3 +47,10 @@ def test_template_within_articles_is_deleted_and_edited_copies_stay(spark):
 def test_articles_that_are_only_teaser_cards_do_not_hide_the_text():
     cards = "<article><a>More</a></article><article><a>News</a></article>"
     assert main_text(f"<div><p>The long text of this page stands outside.</p></div>{cards}") == "The long text of this page stands outside. More News"
+
+
+@pytest.mark.parametrize("attributes", [
+    'style="overflow:hidden"', "title='a hidden role=menu class=ad'", 'data-class="menu"', "class='elementor-widget-text-editor'",
+    'class="elementor-widget share-price notice"'])
+def test_attributes_of_text_blocks_do_not_delete_them(attributes):
+    assert main_text(f"<article><div {attributes}>kept</div><div class='x menu'>m</div><p hidden>h</p><ol class=comment-list>c</ol></article>") == "kept"
