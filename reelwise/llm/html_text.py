@@ -22,6 +22,7 @@ import re
 from collections.abc import Iterator
 from itertools import accumulate
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, functions as F
@@ -29,8 +30,11 @@ from pyspark.sql.functions import pandas_udf
 
 from reelwise.session import ensure_checkpoint_dir
 
-#: A subtree is template if it is on at least so many pages of its host and on such a share of them.
-MIN_PAGES, MIN_PAGE_SHARE = 5, 0.2
+#: A subtree is template if it stands beside at least so many differing texts of its host.
+MIN_PAGES = 5
+#: With fewer characters it may as well be a heading, a "Yes." or a number that texts have in common, so it
+#: must also be on such a share of the host's pages; short cells are data and only go with their table.
+SHORT, MIN_PAGE_SHARE = 40, 0.2
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Their content is no markup: only their own end tag ends them.
@@ -152,9 +156,18 @@ def _longer(a: str, b: str) -> str:
 
 
 def _gist(text: str) -> int:
-    """The smallest hash of three words in a row, which copies with a few other words mostly share."""
-    words = text.split()
-    return min(_hash(" ".join(words[i:i + 3])) for i in range(max(len(words) - 2, 1)))
+    """The smallest hash of 16 bytes in a row, which copies with a few other words mostly share."""
+    data = text.encode("utf-8", "surrogatepass")
+    if len(data) <= 16:
+        return _hash(text)
+    eights, least = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)), []
+    for at in range(0, len(eights) - 8, 65_536):  # in pieces, as a long text would need many times its size
+        end = min(at + 65_536, len(eights) - 8)
+        hashes = eights[at:end] * np.uint64(0x9E3779B97F4A7C15) + eights[at + 8:end + 8]
+        hashes ^= hashes >> np.uint64(32)
+        hashes *= np.uint64(0xD6E8FEB86659FD93)
+        least.append(int((hashes ^ hashes >> np.uint64(32)).min()))
+    return min(least) - (1 << 63)
 
 
 def subtree_hashes(root: Element) -> dict[Element, int]:
@@ -204,13 +217,13 @@ def template_candidates(page: str | None) -> list[tuple[int, int, int]]:
             spans.append((*part, len(texts)))
         elif part is root or _stays(part):
             if part.name not in INLINE and part.name not in ("#page", "html", "body"):
-                todo.append((hashes[part], len(texts)))
+                todo.append((hashes[part], SHORT if part.name in ("td", "th") else 1, len(texts)))
             todo += reversed(part.parts)
     size = [0, *accumulate(map(len, texts))]
     before = ["", *accumulate(texts, _longer)]
     after = ["", *accumulate(reversed(texts), _longer)][::-1]
     found = {h: (size[end] - size[start], _longer(before[start], after[end]))
-             for h, start, end in spans if start < end}
+             for h, least, start, end in spans if size[end] - size[start] >= least}
     gists = {around: _gist(around) for _, around in found.values()}
     return [(h, n, gists[around]) for h, (n, around) in found.items()]
 
@@ -237,7 +250,7 @@ def extract_text(pages: DataFrame, url: str = "url", page: str = "html") -> Data
     counts = (seen.select("_host", "_part", "_size", "_around").distinct().groupBy("_host", "_part", "_size")
               .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= MIN_PAGES))
     hosts = seen.groupBy("_host").agg(F.approx_count_distinct("_page").alias("_pages"))
-    common = (counts.join(hosts, "_host").where(F.col("_n") >= MIN_PAGE_SHARE * F.col("_pages"))
+    common = (counts.join(hosts, "_host").where((F.col("_size") >= SHORT) | (F.col("_n") >= MIN_PAGE_SHARE * F.col("_pages")))
               .select("_host", "_part"))
     template = seen.join(common, ["_host", "_part"]).groupBy("_host", "_page").agg(F.collect_set("_part").alias("_template"))
     return (keyed.join(template, ["_host", "_page"], "left").withColumn("text", text(F.col(page), F.col("_template")))

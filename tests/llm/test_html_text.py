@@ -54,3 +54,11 @@ def test_articles_that_are_only_teaser_cards_do_not_hide_the_text():
     'class="elementor-widget share-price notice"'])
 def test_attributes_of_text_blocks_do_not_delete_them(attributes):
     assert main_text(f"<article><div {attributes}>kept</div><div class='x menu'>m</div><p hidden>h</p><ol class=comment-list>c</ol></article>") == "kept"
+
+
+def test_template_of_a_small_part_of_a_large_site_is_deleted(spark):
+    menu = "<div>Harbour news, tide tables, ferry times and fishing permits</div>"
+    section = [(i, f"{menu}<p>Boat {i} came in</p><p>Yes.</p>", f"Boat {i} came in Yes.") for i in range(10)]
+    others = [(i, f"<article><p>Story {i} tells of town {i}</p></article>", f"Story {i} tells of town {i}") for i in range(10, 100)]
+    pages = spark.createDataFrame(section + others, "page_id long, html string, want string").selectExpr("*", "'http://a.example/' AS url")
+    assert [r for r in extract_text(pages).collect() if r["text"] != r["want"]] == []
