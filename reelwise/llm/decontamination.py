@@ -61,24 +61,30 @@ class _Codes(dict):
         return code
 
 
-def template_windows(text: str | None, codes: _Codes) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """Hash of each window, which words are placeholders, and the words themselves."""
+def template_windows(text: str | None, codes: _Codes) -> tuple[list[tuple[np.ndarray, np.ndarray]], list[str]]:
+    """The hash of each window and which words are placeholders, in two readings, and the words.
+
+    A capitalised word that starts a sentence is a plain word in the first reading and a name in the
+    second: which it is can't be told from one text alike in another.
+    """
     words = (text or "").split()
     if len(words) < WINDOW:
-        return np.zeros(0, np.uint64), np.zeros(0, bool), words
+        return [], words
     code = np.fromiter(map(codes.__getitem__, words), dtype=np.uint64, count=len(words))
     flag = (code & _LOW).astype(np.uint8)
     before = np.concatenate(([STOP], flag[:-1]))
     number = flag & NUMBER > 0
     unit = (flag & UNIT > 0) & (before & NUMBER > 0)
-    name = (flag & TITLE > 0) & (before & STOP == 0) & ~unit
-    plain = code & ~_LOW
-    token = np.select([number, unit, name], [np.uint64(1), np.uint64(2), np.uint64(3)], plain)
-    hashes = np.zeros(len(words) - WINDOW + 1, dtype=np.uint64)
-    for k in range(WINDOW):
-        hashes = (hashes ^ token[k:k + len(hashes)]) * np.uint64(0x9E3779B97F4A7C15)
-        hashes ^= hashes >> np.uint64(29)
-    return hashes, number | unit | name, words
+    title = (flag & TITLE > 0) & ~unit
+    readings = []
+    for name in (title & (before & STOP == 0), title):
+        token = np.select([number, unit, name], [np.uint64(1), np.uint64(2), np.uint64(3)], code & ~_LOW)
+        hashes = np.zeros(len(words) - WINDOW + 1, dtype=np.uint64)
+        for k in range(WINDOW):
+            hashes = (hashes ^ token[k:k + len(hashes)]) * np.uint64(0x9E3779B97F4A7C15)
+            hashes ^= hashes >> np.uint64(29)
+        readings.append((hashes, number | unit | name))
+    return readings, words
 
 
 def _values(words: list[str], slot: np.ndarray, at: int) -> list[str]:
@@ -86,22 +92,25 @@ def _values(words: list[str], slot: np.ndarray, at: int) -> list[str]:
 
 
 def benchmark_windows(benchmark: DataFrame, item: str = "item_id", text: str = "text") -> DataFrame:
-    """``item_id, place, n_places, hash, item_values``: the windows of each item that hold enough
-    plain words to tell something."""
+    """``item_id, reading, place, n_places, hash, item_values``: the windows of each item that hold
+    enough plain words to tell something.  The first reading has the most, so its number counts for both."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes = _Codes()
         for batch in batches:
             rows = []
             for key, words in zip(batch["item_id"], batch["text"], strict=True):
-                hashes, slot, words = template_windows(words, codes)
-                places = [i for i in range(len(hashes)) if WINDOW - slot[i:i + WINDOW].sum() >= MIN_PLAIN]
-                rows += [(key, i, len(places), int(hashes[i].view(np.int64)), _values(words, slot, i)) for i in places]
-            yield pd.DataFrame(rows, columns=["item_id", "place", "n_places", "hash", "item_values"])
+                readings, words = template_windows(words, codes)
+                n_places = 0
+                for reading, (hashes, slot) in enumerate(readings):
+                    places = [i for i in range(len(hashes)) if WINDOW - slot[i:i + WINDOW].sum() >= MIN_PLAIN]
+                    n_places = n_places or len(places)
+                    rows += [(key, reading, k, n_places, int(hashes[i].view(np.int64)), _values(words, slot, i)) for k, i in enumerate(places)]
+            yield pd.DataFrame(rows, columns=["item_id", "reading", "place", "n_places", "hash", "item_values"])
 
     kind = benchmark.schema[item].dataType.simpleString()
     return benchmark.where(F.col(item).isNotNull()).select(F.col(item).alias("item_id"), F.col(text).alias("text")).mapInPandas(
-        cut, f"item_id {kind}, place int, n_places int, hash long, item_values array<string>")
+        cut, f"item_id {kind}, reading int, place int, n_places int, hash long, item_values array<string>")
 
 
 def _bitmap(hashes: DataFrame) -> np.ndarray:
@@ -127,15 +136,18 @@ def leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str
         for batch in batches:
             rows = []
             for doc, text_hash, words in zip(batch["doc_id"], batch["text_hash"], batch["text"], strict=True):
-                hashes, slot, words = template_windows(words, codes)
-                for i in np.flatnonzero(known.value[(hashes.view(np.int64) % BITMAP_BITS)]):
-                    rows.append((doc, text_hash, int(hashes[i].view(np.int64)), _values(words, slot, i)))
+                readings, words = template_windows(words, codes)
+                for hashes, slot in readings:
+                    met = known.value[(hashes.view(np.int64) % BITMAP_BITS)]
+                    if hashes is not readings[0][0]:
+                        met &= hashes != readings[0][0]
+                    rows += [(doc, text_hash, int(hashes[i].view(np.int64)), _values(words, slot, i)) for i in np.flatnonzero(met)]
             yield pd.DataFrame(rows, columns=["doc_id", "text_hash", "hash", "doc_values"])
 
     kind = docs.schema[key].dataType.simpleString()
     read = docs.select(F.col(key).cast("string").alias("doc_id"), F.xxhash64(F.col(text)).alias("text_hash"), F.col(text).alias("text"))
     found = read.mapInPandas(scan, "doc_id string, text_hash long, hash long, doc_values array<string>")
-    pair = ["doc_id", "text_hash", "item_id"]
+    pair = ["doc_id", "text_hash", "item_id", "reading"]
     # The few rows that match are kept, so that the documents are scanned once.
     met = found.distinct().join(items, "hash").checkpoint()
     share = lambda: (F.count_distinct("place") / F.first("n_places")).alias("share")
@@ -151,6 +163,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str
         " AND ".join(f"{c} <=> _{c}" for c in pair)), "left").where(F.forall(
             F.arrays_zip("item_values", "doc_values"), lambda v: F.col("stands")[v["item_values"]] == v["doc_values"]))
     return (checked.groupBy(*pair).agg(share()).where(F.col("share") >= min_share)
+            .groupBy("doc_id", "text_hash", "item_id").agg(F.max("share").alias("share"))
             .withColumn("doc_id", F.col("doc_id").cast(kind)))
 
 

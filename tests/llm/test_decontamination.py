@@ -41,3 +41,10 @@ def test_empty_tables(spark, benchmark):
 def test_repeated_rows_and_null_ids_are_judged_alike(spark, benchmark):
     docs = spark.createDataFrame([(None, OTHER), (None, OTHER), (7, OTHER), (7, FILLER)], "doc_id long, text string")
     assert [(r["doc_id"], r["text"]) for r in decontamination.without_leaks(docs, benchmark).collect()] == [(7, FILLER)]
+
+
+def test_names_that_start_sentences_are_placeholders(spark):
+    asked = "Tom has 5 apples. Tom buys 3 more apples. How many apples does Tom have now?"
+    items = spark.createDataFrame([(1, asked)], "item_id long, text string")
+    assert leaked(spark, items, [FILLER + asked.replace("Tom", "Anna"), asked.lower(), asked.replace("Tom", "Anna", 1).replace("Tom", "Eve", 1), FILLER]) == {
+        (0, 1), (1, 1)}
