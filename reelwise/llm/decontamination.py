@@ -4,7 +4,9 @@ Numbers, units and names are replaced by typed placeholders, so that a question
 other values keeps its template.  Windows of template words are hashed and joined with those of the
 benchmark; then the values under the placeholders are compared: every value of the benchmark item
 must stand for one value of the document throughout, or the windows that disagree don't count.  A
-document leaks an item if it holds at least ``MIN_SHARE`` of the item's windows.
+document leaks an item if it holds at least ``MIN_SHARE`` of the item's windows, or ``MIN_RUN`` of them
+in a row while fewer than ``WINDOW`` others have disagreeing values: one value that changes within the
+question spoils that many, and makes it another question.
 
 A fixed-size bitmap of the benchmark's window hashes travels with the document scan, so only windows
 that can match are shuffled, whatever the size of benchmark or corpus.
@@ -23,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from reelwise.session import ensure_checkpoint_dir
 
@@ -33,6 +35,8 @@ WINDOW = 5
 MIN_PLAIN = 3
 #: Share of an item's windows that a document must hold.
 MIN_SHARE = 0.7
+#: Or so many of them in a row, which are 13 words, whatever share of the item that is.
+MIN_RUN = 9
 #: Bits of the bitmap over window hashes.
 BITMAP_BITS = 1 << 22
 UNITS = frozenset(
@@ -124,6 +128,12 @@ def _bitmap(hashes: DataFrame) -> np.ndarray:
     return np.unpackbits(bits.ravel(), bitorder="little").astype(bool)
 
 
+def _has_run(places: Column) -> Column:
+    """Whether ``MIN_RUN`` of the different places follow each other."""
+    placed = F.array_sort(places)
+    return F.size(F.filter(placed, lambda p, i: F.get(placed, i + MIN_RUN - 1) - p == MIN_RUN - 1)) > 0
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
           min_share: float = MIN_SHARE) -> DataFrame:
     """``doc_id, text_hash, item_id, share`` for every document and benchmark item it leaks."""
@@ -150,19 +160,24 @@ def leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str
     pair = ["doc_id", "text_hash", "item_id", "reading"]
     # The few rows that match are kept, so that the documents are scanned once.
     met = found.distinct().join(items, "hash").checkpoint()
-    share = lambda: (F.count_distinct("place") / F.first("n_places")).alias("share")
+    share = F.size("places") / F.col("n_places")
+    leaked = (share >= min_share) | _has_run(F.col("places"))
     # Documents that hold too few windows drop out before their values are compared.
-    likely = met.groupBy(*pair).agg(share()).where(F.col("share") >= min_share).drop("share")
+    likely = (met.groupBy(*pair).agg(F.collect_set("place").alias("places"), F.first("n_places").alias("n_places"))
+              .where(leaked).select(*pair))
     met = met.join(likely.withColumnsRenamed({c: f"_{c}" for c in pair}), F.expr(
         " AND ".join(f"{c} <=> _{c}" for c in pair)), "left_semi")
     by_value = (met.select(*pair, F.explode(F.arrays_zip("item_values", "doc_values")).alias("v"))
                 .groupBy(*pair, F.col("v.item_values").alias("asked"), F.col("v.doc_values").alias("given")).count()
                 .groupBy(*pair, "asked").agg(F.max_by("given", F.struct("count", "given")).alias("given")))
     stands = by_value.groupBy(*pair).agg(F.map_from_entries(F.collect_list(F.struct("asked", "given"))).alias("stands"))
-    checked = met.join(stands.withColumnsRenamed({c: f"_{c}" for c in pair}), F.expr(
-        " AND ".join(f"{c} <=> _{c}" for c in pair)), "left").where(F.forall(
-            F.arrays_zip("item_values", "doc_values"), lambda v: F.col("stands")[v["item_values"]] == v["doc_values"]))
-    return (checked.groupBy(*pair).agg(share()).where(F.col("share") >= min_share)
+    agrees = F.forall(F.arrays_zip("item_values", "doc_values"), lambda v: F.col("stands")[v["item_values"]] == v["doc_values"])
+    checked = (met.join(stands.withColumnsRenamed({c: f"_{c}" for c in pair}), F.expr(
+        " AND ".join(f"{c} <=> _{c}" for c in pair)), "left").groupBy(*pair).agg(
+            F.collect_set(F.when(agrees, F.col("place"))).alias("places"), F.first("n_places").alias("n_places"),
+            F.count_distinct("place").alias("n_met")))
+    same_question = F.col("n_met") - F.size("places") < WINDOW
+    return (checked.where((share >= min_share) | (_has_run(F.col("places")) & same_question)).withColumn("share", share)
             .groupBy("doc_id", "text_hash", "item_id").agg(F.max("share").alias("share"))
             .withColumn("doc_id", F.col("doc_id").cast(kind)))
 

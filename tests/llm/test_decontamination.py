@@ -48,3 +48,9 @@ def test_names_that_start_sentences_are_placeholders(spark):
     items = spark.createDataFrame([(1, asked)], "item_id long, text string")
     assert leaked(spark, items, [FILLER + asked.replace("Tom", "Anna"), asked.lower(), asked.replace("Tom", "Anna", 1).replace("Tom", "Eve", 1), FILLER]) == {
         (0, 1), (1, 1)}
+
+
+def test_a_long_part_of_a_question_leaks_and_a_short_one_does_not(spark, benchmark):
+    words, other = QUESTION.split(), QUESTION.replace("40", "75").split()
+    parts = [" ".join(words[:16]), " ".join(other[:16]), " ".join(words[-14:]), " ".join(words[:8])]
+    assert leaked(spark, benchmark, [FILLER + p + " " + FILLER for p in parts]) == {(0, 1), (1, 1), (2, 1)}
