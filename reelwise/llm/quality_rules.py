@@ -21,8 +21,6 @@ from reelwise.llm.text import bind, compute_once, lookup_table, words
 
 #: Bins of the hashed n-gram multinomials; the only thing the driver ever holds is one number a bin.
 BINS = 16_384
-#: At most so many trusted documents, taken in hash order of their ids, make the target multinomial.
-TRUSTED_LIMIT = 50_000
 #: N-grams added to every bin of both multinomials, at the size of the trusted text; rare ones say little.
 SMOOTHING = 10
 #: Lowest mean log ratio (nats an n-gram) of a kept document.
@@ -66,12 +64,12 @@ def _bin(h: Column) -> Column:
 def log_ratios(docs: DataFrame, trusted_ids: DataFrame, key: str = "doc_id", text: str = "text") -> list[float]:
     """Log ratio of trusted to corpus frequency of each bin, both smoothed alike.
 
-    All documents count for the corpus; the ids are cut to ``TRUSTED_LIMIT``, so they can be
-    broadcast whatever the number of labels.
+    All documents count for the corpus and all trusted ones for the target; Spark chooses the join by
+    the number of ids.
     """
     ids = (trusted_ids.select(F.col(key).alias("_id")).where("_id is not null").distinct()
-           .orderBy(F.xxhash64("_id"), "_id").limit(TRUSTED_LIMIT).withColumn("_trusted", F.lit(1)))
-    marked = docs.select(F.col(key).alias("_id"), F.col(text).alias("_text")).join(F.broadcast(ids), "_id", "left")
+           .withColumn("_trusted", F.lit(1)))
+    marked = docs.select(F.col(key).alias("_id"), F.col(text).alias("_text")).join(ids, "_id", "left")
     grams = hashed_words(marked, "_text").select("_trusted", F.explode(F.concat("_h", "_h2")).alias("h"))
     counts = grams.groupBy(_bin(F.col("h")).alias("bin")).agg(
         F.count(F.lit(1)).alias("corpus"), F.count("_trusted").alias("trusted"))

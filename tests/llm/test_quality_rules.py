@@ -62,3 +62,8 @@ def test_empty_corpus(spark):
     ratios = quality_rules.log_ratios(docs, docs)
     assert set(ratios) == {0.0}
     assert quality_rules.judge(docs, ratios).collect() == []
+
+
+def test_every_trusted_document_counts(spark):
+    docs = spark.range(50_100).selectExpr("id AS doc_id", "concat('word', id % 7) AS text")
+    assert set(quality_rules.log_ratios(docs, docs)) == {0.0}
