@@ -10,13 +10,14 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the low
 
 
 def with_global_position(df: DataFrame, order: list[Column | str], name: str = "position",
-                         partitions: int | None = None) -> DataFrame:
+                         partitions: int | None = None, kind: str = "int") -> DataFrame:
     """Add 1-based consecutive positions in ``order`` without funnelling rows into one task.
 
     The rows are range-partitioned and sorted on ``order``; each row takes its partition's row
     number, and a per-partition offset (one row per partition, so small and bounded) is added
     through a broadcast join.  The sorted rows are checkpointed once so both passes see the same
-    partitions.  ``order`` should be total (ties only between identical rows).
+    partitions.  ``order`` should be total (ties only between identical rows).  ``kind`` is the type of
+    the positions; outputs of over two billion rows need ``long``.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -33,7 +34,7 @@ def with_global_position(df: DataFrame, order: list[Column | str], name: str = "
                    F.lit(0)).alias("_offset"))
     out = (sorted_rows.withColumn("_part", part)
            .join(F.broadcast(offsets), "_part")
-           .withColumn(name, (F.col("_offset") + local + 1).cast("int")))
+           .withColumn(name, (F.col("_offset") + local + 1).cast(kind)))
     return out.drop("_rid", "_part", "_offset")
 
 
