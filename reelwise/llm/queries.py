@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from reelwise.llm import decontamination, html_text, licenses, mixing, quality_classifier, quality_rules, sharding, simhash, url_rules
+from reelwise.llm import decontamination, html_text, importance, licenses, mixing, quality_classifier, quality_rules, sharding, simhash, url_rules
 from reelwise.sources.tables import read_table
 
 
@@ -77,3 +77,8 @@ def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Whether each page's URL is allowed, by hand-made rules and by what they teach about others."""
     found = url_rules.filter_urls(read_table(spark, base, "pages").select("page_id", "url"), URL_RULES)
     return found.select("page_id", "host", "path", "rule", "verdict", "confidence")
+
+
+def target_like_documents(spark: SparkSession, base: str) -> DataFrame:
+    """A tenth of the longer documents, drawn by how much their words resemble the benchmark's."""
+    return importance.resample(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))

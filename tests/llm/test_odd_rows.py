@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reelwise.llm import decontamination, html_text, licenses, mixing, quality_classifier, quality_rules, sharding, simhash, url_rules
+from reelwise.llm import decontamination, html_text, importance, licenses, mixing, quality_classifier, quality_rules, sharding, simhash, url_rules
 
 SCHEMA = "doc_id long, text string, source string"
 WORDS = "the river ran past an old mill where two brothers ground wheat for every farm in that wide valley until winter came"
@@ -12,7 +12,8 @@ ROWS = [(1, None, "a"), (2, "", None), (3, " \t\n ", "a"), (4, WORDS, "b"), (4,
         (5, "word " * 60_000, "b"), (6, WORDS.upper(), "c"), (7, "퟿\U0001f600 cc by", "c")]
 #: Names that operators use for their results.
 TAKEN = ["score", "kept", "n_words", "labels", "detections", "shard", "slot", "copies", "target", "source_size", "fp", "root", "component_id",
-         "text_hash", "item_id", "share", "hash", "size", "host", "path", "rule", "verdict", "confidence", "n_chars", "bytes", "draw", "chance"]
+         "text_hash", "item_id", "share", "hash", "size", "host", "path", "rule", "verdict", "confidence", "n_chars", "bytes", "draw", "chance",
+         "weight", "rank", "n_features", "position"]
 
 
 def _benchmark(spark):
@@ -35,6 +36,7 @@ OPERATORS = {
     "shards": lambda s, d: sharding.assign_shards(d, 3),
     "licenses": lambda s, d: licenses.scan_licenses(d),
     "urls": lambda s, d: url_rules.filter_urls(d, [("org/", "allow")], url="text"),
+    "resampled": lambda s, d: importance.resample(d, _benchmark(s), percent=50),
     "pages": lambda s, d: html_text.extract_text(d.withColumnRenamed("text", "html").withColumnRenamed("source", "url")),
 }
 FILTERS = {"one_per_group": 4, "leaks": None, "without_leaks": 6, "mixed_rows": None}
