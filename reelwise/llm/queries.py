@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from reelwise.llm import decontamination, html_text, importance, licenses, mixing, quality_classifier, quality_rules, sharding, simhash, url_rules
+from reelwise.llm import decontamination, html_text, importance, licenses, mixing, quality_classifier, quality_rules, sharding, simhash, url_rules, vector_duplicates
 from reelwise.sources.tables import read_table
 
 
@@ -82,3 +82,8 @@ def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
 def target_like_documents(spark: SparkSession, base: str) -> DataFrame:
     """A tenth of the longer documents, drawn by how much their words resemble the benchmark's."""
     return importance.resample(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+
+
+def near_duplicate_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Links and groups of the embeddings whose label is the same and whose cosine is 0.93 or more."""
+    return vector_duplicates.near_duplicates(read_table(spark, base, "embeddings"), threshold=0.93)
