@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from reelwise.llm import decontamination, html_text, importance, licenses, mixing, quality_classifier, quality_rules, sharding, simhash, url_rules, vector_duplicates
+from reelwise.llm import decontamination, hard_negatives, html_text, importance, licenses, mixing, quality_classifier, quality_rules, sharding, simhash, url_rules, vector_duplicates
 from reelwise.sources.tables import read_table
 
 
@@ -87,3 +87,11 @@ def target_like_documents(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, base: str) -> DataFrame:
     """Links and groups of the embeddings whose label is the same and whose cosine is 0.93 or more."""
     return vector_duplicates.near_duplicates(read_table(spark, base, "embeddings"), threshold=0.93)
+
+
+def mined_hard_negatives(spark: SparkSession, base: str) -> DataFrame:
+    """Three hard negatives for each of the five best positives of every fiftieth embedding.  Every seventh row
+    moves to the next label first, so that neighbours of other labels exist."""
+    vectors = read_table(spark, base, "embeddings").withColumn(
+        "label", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")))
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 50 == 0)
