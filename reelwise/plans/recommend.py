@@ -5,8 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from reelwise.functions.times import utc_date
 from reelwise.operators import als as A
-from reelwise.operators import serving
+from reelwise.operators import backtest, serving
 from reelwise.operators.catalog import clean_movies, distinct_movies, genre_top_movies
 from reelwise.operators.similarity import item_similarity as _item_similarity
 from reelwise.operators.similarity import item_similarity_lsh as _item_similarity_lsh
@@ -104,6 +105,37 @@ def score_candidates(spark: SparkSession, base: str) -> DataFrame:
     return serving.score_candidates(cands, recent_from_events(events), to_recent, SIM_THRESHOLD)
 
 
+def live_recs_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """How often the live recommendations already listed the film that a user rated next, by month."""
+    log = read_table(spark, base, "rating_log")
+    events = valid_events(log)
+    outcomes = backtest.live_list_hits(events, read_table(spark, base, "ratings"), _similar_to_logged(spark, base, events), SIM_THRESHOLD)
+    return backtest.hit_rates(outcomes, F.trunc(utc_date("logged_at", log.schema["logged_at"].dataType), "month"))
+
+
+LIVE_RECS_BACKTEST_SQL = f"""
+WITH ev AS ({VALID_EVENTS_SQL}), {_SIMS_SQL},
+     prior AS (SELECT e.log_offset AS o, e.uid, e.timestamp AS t, p.log_offset, p.mid, p.score, p.timestamp
+               FROM ev e JOIN ev p ON p.uid = e.uid AND p.log_offset < e.log_offset),
+     last AS (SELECT o, uid, t, arg_max(mid, log_offset) AS m FROM prior GROUP BY ALL),
+     recent AS (SELECT o, mid, score FROM prior
+                QUALIFY row_number() OVER (PARTITION BY o ORDER BY timestamp DESC, log_offset DESC) <= 20),
+     cand AS (SELECT l.o, s.sim_mid AS c FROM last l JOIN sims s ON s.mid = l.m
+              WHERE NOT EXISTS (SELECT 1 FROM prior p WHERE p.o = l.o AND p.mid = s.sim_mid)
+                AND NOT EXISTS (SELECT 1 FROM ratings r WHERE r.uid = l.uid AND r.mid = s.sim_mid AND r.timestamp < l.t)
+              QUALIFY row_number() OVER (PARTITION BY l.o ORDER BY s.sim DESC, s.sim_mid) <= 20),
+     scored AS (SELECT c.o, c.c, avg(s.sim * r.score) + log2(greatest(count(*) FILTER (WHERE r.score > 3), 1))
+                       - log2(greatest(count(*) FILTER (WHERE NOT r.score > 3), 1)) AS score
+                FROM cand c JOIN recent r ON r.o = c.o JOIN sims s ON s.mid = c.c AND s.sim_mid = r.mid GROUP BY c.o, c.c),
+     lists AS (SELECT o, c, row_number() OVER (PARTITION BY o ORDER BY score DESC, c) AS rank FROM scored),
+     judged AS (SELECT e.logged_at, l.o IN (SELECT o FROM lists) AS with_list, x.rank
+                FROM last l JOIN ev e ON e.log_offset = l.o LEFT JOIN lists x ON x.o = l.o AND x.c = e.mid)
+SELECT CAST(date_trunc('month', logged_at) AS DATE) AS month, count(*) AS events, count(*) FILTER (WHERE with_list) AS with_list,
+       count(rank) AS hits, count(rank) / count(*) AS hit_rate, sum(coalesce(1 / rank, 0)) / count(*) AS mean_reciprocal_rank
+FROM judged GROUP BY 1
+"""
+
+
 # ---------------------------------------------------------------- factorisation
 
 QUERY_RANK = 10
