@@ -16,14 +16,12 @@ from reelwise.session import run_dir
 from reelwise.sources.sinks import path_exists
 from reelwise.sources.tables import read_table
 from reelwise.streaming import ratings as R
-from reelwise.streaming.state_table import RecentStateTable, latest_rows
+from reelwise.streaming.snapshots import ListSnapshots
+from reelwise.streaming.state_table import STATE_BUCKETS, RecentStateTable, latest_rows, user_bucket
 
 # Cosine threshold of the similar-film lists and of the scoring step.
 SIM_THRESHOLD = 0.2
 CANDIDATES = 20
-# Users are spread over this many buckets in the seen-films table so each batch reads only the
-# buckets of the users it touches.
-SEEN_BUCKETS = 64
 
 
 def _run(query_writer, checkpoint: str, every: str | None = None) -> None:
@@ -156,38 +154,46 @@ def _sims(spark: SparkSession, base: str, threshold: float) -> DataFrame:
 
 def live_recommendations(spark: SparkSession, folder: str, glob: str, ratings: DataFrame, sims: DataFrame,
                          out: str, threshold: float = SIM_THRESHOLD, k: int = CANDIDATES,
-                         files_per_batch: int | None = None) -> str:
+                         files_per_batch: int | None = None, fold_every: int = 50) -> str:
     """Live job: per batch, each touched user's list is rebuilt from the film of their latest
     event: its unseen neighbours, scored by the user's recent ratings.  Every touched user's
     row in ``{out}/recs/batch_id=N`` is replaced, even by an empty list; a replayed batch
-    rewrites the same folder, so replays are harmless."""
-    sims.write.mode("overwrite").parquet(f"{out}/sims")
-    bucket = F.pmod(F.xxhash64("uid"), F.lit(SEEN_BUCKETS)).cast("int")
-    history = ratings.select("uid", "mid").distinct().withColumn("ubucket", bucket)
-    history.repartition(SEEN_BUCKETS, "ubucket").sortWithinPartitions("ubucket", "uid") \
-        .write.mode("overwrite").partitionBy("ubucket").parquet(f"{out}/seen/source=history")
+    rewrites the same folder, so replays are harmless.  Users are spread over buckets, and a batch
+    reads only the films of its users' buckets, and likewise the similar films of its own films'
+    buckets.  ``fold_every`` batches, the stored lists and films are folded into a snapshot, so no
+    batch reads many old folders."""
+    sims.withColumn("fbucket", user_bucket("mid")).repartition(STATE_BUCKETS, "fbucket").sortWithinPartitions("fbucket", "mid") \
+        .write.mode("overwrite").partitionBy("fbucket").parquet(f"{out}/sims")
+    history = ratings.select("uid", "mid").distinct().withColumn("ubucket", user_bucket())
+    history.repartition(STATE_BUCKETS, "ubucket").sortWithinPartitions("ubucket", "uid") \
+        .write.mode("overwrite").partitionBy("ubucket").parquet(f"{out}/history")
     valid, _ = R.parse_events(R.extract_payloads(R.read_log_stream(spark, folder, glob, files_per_batch)))
     table = RecentStateTable(spark, f"{out}/state", R.RECENT_K)
+    stored = ListSnapshots(spark, out)
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
-        df.select("uid", "mid").withColumn("ubucket", bucket) \
+        df.select("uid", "mid").withColumn("ubucket", user_bucket()) \
             .write.mode("overwrite").partitionBy("ubucket").parquet(f"{out}/seen/source=batch-{batch_id:010d}")
         state = table.merge(df, batch_id)
         last = state.select("uid", F.col("last_mid").alias("mid")).distinct()
         recent = state.select("uid", "mid", "score")
-        buckets = [r[0] for r in last.select(bucket.alias("b")).distinct().collect()]
-        seen = spark.read.parquet(f"{out}/seen").where(F.col("ubucket").isin(buckets)) \
-            .where((F.col("source") == "history") | (F.col("source") <= f"batch-{batch_id:010d}"))
-        users = last.select("uid")
-        seen = seen.join(users, "uid", "left_semi")
-        edges = spark.read.parquet(f"{out}/sims")
+        buckets = [r[0] for r in last.select(user_bucket().alias("b")).distinct().collect()]
+        rated = spark.read.schema("uid long, mid long, ubucket int").parquet(f"{out}/history").where(F.col("ubucket").isin(buckets))
+        seen = rated.select("uid", "mid").unionByName(stored.seen_films(buckets, batch_id)).join(last.select("uid"), "uid", "left_semi")
+        films = [r[0] for r in recent.select("mid").unionByName(last.select("mid")).select(user_bucket("mid")).distinct().collect()]
+        edges = (spark.read.schema("mid long, sim_mid long, sim double, fbucket int").parquet(f"{out}/sims")
+                 .where(F.col("fbucket").isin(films)).drop("fbucket"))
         cands = serving.unseen_candidates(last, edges, seen, k)
-        scored = serving.score_candidates(cands, recent, edges, threshold)
+        # Pairs are stored either way round; from the recent films to the candidates, few are read.
+        to_recent = edges.select(F.col("sim_mid").alias("mid"), F.col("mid").alias("sim_mid"), "sim")
+        scored = serving.score_candidates(cands, recent, to_recent, threshold)
         ranked = top_n_per_group(scored, ["uid"], [F.desc("score"), F.asc("mid")], None)
         packed = serving.pack_recs_text(ranked)
         touched = last.select("uid").join(packed, "uid", "left").select("uid", F.coalesce("recs", F.lit("")).alias("recs"))
         touched.write.mode("overwrite").parquet(f"{out}/recs/batch_id={batch_id}")
+        if (batch_id + 1) % fold_every == 0:
+            stored.fold()
         df.unpersist()
 
     _run(valid.writeStream.foreachBatch(write_batch), f"{out}/_checkpoint")
@@ -199,36 +205,40 @@ def read_stored_recs(spark: SparkSession, path: str) -> DataFrame:
     return _latest_batch(spark.read.parquet(path)).select("uid", "recs")
 
 
-def _live(spark: SparkSession, base: str, job: str) -> DataFrame:
+def _live(spark: SparkSession, base: str, job: str) -> str:
+    """Run the live job over the whole log; returns its output folder."""
     out = run_dir(spark, job)
-    path = live_recommendations(spark, base, "rating_log.parquet", read_table(spark, base, "ratings"),
-                                _sims(spark, base, SIM_THRESHOLD), out)
-    return read_stored_recs(spark, path)
+    live_recommendations(spark, base, "rating_log.parquet", read_table(spark, base, "ratings"), _sims(spark, base, SIM_THRESHOLD), out)
+    return out
 
 
 def stream_recs_upsert(spark: SparkSession, base: str) -> DataFrame:
     """The stored live-recommendation table: one packed 'mid:score|...' row per user."""
-    return _live(spark, base, "stream_recs_upsert")
+    return read_stored_recs(spark, f"{_live(spark, base, 'stream_recs_upsert')}/recs")
 
 
 def streaming_recommendations(spark: SparkSession, base: str) -> DataFrame:
     """Each user's live list after the whole stream, as rows."""
-    return serving.unpack_recs_text(_live(spark, base, "streaming_recommendations"))
+    return serving.unpack_recs_text(read_stored_recs(spark, f"{_live(spark, base, 'streaming_recommendations')}/recs"))
+
+
+def stored_list_compaction(spark: SparkSession, base: str) -> DataFrame:
+    """One row a user with their live list and the films they rated in the log, folded from the live
+    job's batches."""
+    stored = ListSnapshots(spark, _live(spark, base, "stored_list_compaction"))
+    stored.fold()
+    return stored.table.current()[1].select("uid", "recs", "seen")
 
 
 def unpack_stream_recs(spark: SparkSession, base: str) -> DataFrame:
     """The stored packed lists turned back into rows, the first 10 per user."""
-    return serving.unpack_recs_text(_live(spark, base, "unpack_stream_recs"), n=10)
+    return serving.unpack_recs_text(read_stored_recs(spark, f"{_live(spark, base, 'unpack_stream_recs')}/recs"), n=10)
 
 
-def stream_recs_for_users(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
-    """Every registered user's first ``n`` live recommendations, or the top films of a preferred
-    genre when the live list is empty, with film names."""
-    users = read_table(spark, base, "users")
-    movies = read_table(spark, base, "movies")
-    live = serving.unpack_recs_text(_live(spark, base, "stream_recs_for_users"), n=n)
-    live = live.join(users.select("uid"), "uid", "left_semi").withColumn("source", F.lit("stream"))
-    top = genre_top_movies(movies, read_table(spark, base, "ratings"))
+def live_recs_for_users(lists: DataFrame, users: DataFrame, movies: DataFrame, top: DataFrame, n: int = 10) -> DataFrame:
+    """Every user's first ``n`` live recommendations from the stored ``lists``, or those of a preferred genre in
+    ``top`` when the live list is empty, with film names.  Nothing is computed anew."""
+    live = serving.stored_recs(lists, "uid", users, n).withColumn("source", F.lit("stream"))
     without = users.join(live.select("uid").distinct(), "uid", "left_anti")
     fallback = serving.genre_fallback(without, top, n).select("uid", "rank", "mid", "score").withColumn("source", F.lit("genre"))
     names = movies.dropDuplicates(["mid"]).select("mid", clean_text("name", null_as_empty=False).alias("name"))
@@ -236,6 +246,13 @@ def stream_recs_for_users(spark: SparkSession, base: str, n: int = 10) -> DataFr
     return both.join(names, "mid", "left").select("uid", "rank", "mid", "score", "name", "source")
 
 
+def stream_recs_for_users(spark: SparkSession, base: str) -> DataFrame:
+    """The first ten live recommendations of every registered user after the whole stream."""
+    users, movies, ratings = (read_table(spark, base, name) for name in ("users", "movies", "ratings"))
+    lists = ListSnapshots(spark, _live(spark, base, "stream_recs_for_users")).lists()
+    return live_recs_for_users(lists, users, movies, genre_top_movies(movies, ratings))
+
+
 STREAMING_RECOMMENDATIONS_SQL = f"""
 WITH ev AS ({VALID_EVENTS_SQL}),
      v AS (SELECT vec_id AS mid, embedding::DOUBLE[] AS e, sqrt(list_dot_product(embedding::DOUBLE[], embedding::DOUBLE[])) AS nrm
@@ -257,6 +274,13 @@ WITH ev AS ({VALID_EVENTS_SQL}),
 SELECT uid, CAST(row_number() OVER (PARTITION BY uid ORDER BY score DESC, mid) AS INTEGER) AS rank, mid, score FROM scored
 """
 
+STORED_LIST_COMPACTION_SQL = f"""
+WITH ev AS ({VALID_EVENTS_SQL}), live AS ({STREAMING_RECOMMENDATIONS_SQL}),
+     lists AS (SELECT uid, list(struct_pack(mid := mid, score := score) ORDER BY rank) AS recs FROM live GROUP BY uid)
+SELECT uid, coalesce(any_value(recs), []) AS recs, list(DISTINCT mid ORDER BY mid) AS seen
+FROM ev LEFT JOIN lists USING (uid) GROUP BY uid
+"""
+
 UNPACK_STREAM_RECS_SQL = f"SELECT * FROM ({STREAMING_RECOMMENDATIONS_SQL}) WHERE rank <= 10"
 
 
