@@ -7,18 +7,21 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from reelwise.functions.times import utc_date
 from reelwise.operators import als as A
-from reelwise.operators import backtest, serving
+from reelwise.operators import backtest, fold_in, serving
 from reelwise.operators.catalog import clean_movies, distinct_movies, genre_top_movies
 from reelwise.operators.similarity import item_similarity as _item_similarity
 from reelwise.operators.similarity import item_similarity_lsh as _item_similarity_lsh
 from reelwise.session import ensure_checkpoint_dir, run_dir
 from reelwise.sources.sinks import write_table
 from reelwise.sources.tables import read_table
+from reelwise.sources.versions import VersionedTable
 from reelwise.streaming.ratings import recent_from_events, valid_events
 from reelwise.plans.stream_jobs import VALID_EVENTS_SQL
 
 SIM_THRESHOLD = 0.2
 OFFLINE_THRESHOLD = 0.6
+#: Stored lists of recommendations, a row a user.
+USER_LISTS = "uid long, recs array<struct<mid: long, score: double>>"
 
 
 def factor_vectors(spark: SparkSession, base: str) -> DataFrame:
@@ -178,21 +181,50 @@ def als_holdout_error(spark: SparkSession, base: str) -> DataFrame:
 
 def offline_als_recommendations(spark: SparkSession, base: str, rank: int = 200, iters: int = 10,
                                 reg: float = 0.01) -> DataFrame:
-    """Offline job: rank-200 factorisation of all ratings; stores each user's top 20 films and
-    each film's similar films (factor cosine above 0.6); returns the user lists as rows."""
+    """Offline job: rank-200 factorisation of all ratings; stores each user's top 20 films (a versioned
+    table that ``refresh_lists`` can update), each film's factors and its similar films (factor
+    cosine above 0.6); returns the user lists as rows."""
     model, maps = A.als_train(read_table(spark, base, "ratings"), rank, iters, reg, seed=42)
     out = run_dir(spark, "offline_als_recommendations")
-    user_recs = A.als_user_recs(model, maps, 20)
-    write_table(serving.pack_lists(user_recs, "uid"), f"{out}/user_recs", cluster_by=["uid"])
-    sims = _item_similarity(A.item_factors(model, maps), OFFLINE_THRESHOLD)
+    user_lists = VersionedTable(spark, f"{out}/user_recs", USER_LISTS)
+    user_lists.publish(serving.pack_lists(A.als_user_recs(model, maps, 20), "uid").repartitionByRange("uid").sortWithinPartitions("uid"), 0)
+    factors = A.item_factors(model, maps)
+    write_table(factors, f"{out}/film_factors", cluster_by=["mid"])
+    sims = _item_similarity(factors, OFFLINE_THRESHOLD)
     movie_recs = sims.select("mid", F.col("sim_mid").alias("rec"), "sim")
     ranked = movie_recs.withColumn("rank", F.row_number().over(
         Window.partitionBy("mid").orderBy(F.desc("sim"), F.asc("rec"))))
     write_table(serving.pack_lists(ranked, "mid", item="rec", score="sim"), f"{out}/movie_recs", cluster_by=["mid"])
-    stored = spark.read.parquet(f"{out}/user_recs")
+    stored = user_lists.current()[1]
     return serving.stored_recs(stored, "uid", stored.select("uid"), 20)
 
 
+def refresh_lists(lists: VersionedTable, ratings: DataFrame, users: DataFrame, factors: DataFrame, rank: int, reg: float,
+                  k: int = 20) -> None:
+    """Give every user of ``users`` a new list of ``k`` films in the stored ``lists``, from all their ``ratings`` and
+    the stored film factors; other users keep theirs.  Nothing is trained."""
+    ensure_checkpoint_dir(lists.spark)
+    usable = fold_in.usable_factors(factors, rank)
+    own = fold_in.user_factors(ratings.join(users.select("uid").distinct(), "uid", "left_semi"), usable, reg).checkpoint()
+    fresh = serving.pack_lists(fold_in.best_films(own, usable, k), "uid")
+    number, stored = lists.current()
+    rows = fold_in.replace_lists(stored, fresh, users)
+    lists.publish(rows.repartitionByRange("uid").sortWithinPartitions("uid"), number + 1)
+
+
+def refresh_user_recs(spark: SparkSession, base: str, stored: str | None = None) -> DataFrame:
+    """New top-20 lists for everyone with a rating in the log, new users included, from the stored film
+    factors; the lists are replaced in the table at ``stored``, by default a new one."""
+    events = valid_events(read_table(spark, base, "rating_log"))
+    rating = ["uid", "mid", "score", "timestamp"]
+    ratings = read_table(spark, base, "ratings").select(*rating)
+    # A rating is stored before it is logged, so equal events are counted already.
+    counted = ratings.unionByName(events.select(*rating).join(ratings, rating, "left_anti"))
+    lists = VersionedTable(spark, stored or f"{run_dir(spark, 'refresh_user_recs')}/user_recs", USER_LISTS)
+    refresh_lists(lists, counted, events, factor_vectors(spark, base), rank=64, reg=0.01)
+    return serving.stored_recs(lists.current()[1], "uid", events, 20)
+
+
 def als_parameter_search(spark: SparkSession, base: str) -> DataFrame:
     """Error of every (rank 30..70, regularisation 1 / 0.1 / 0.01) model of 5 iterations; the
     least error is flagged."""
@@ -246,18 +278,21 @@ SELECT genre, rank, mid, score FROM t WHERE rank <= 5 AND genre IN (SELECT DISTI
 """
 
 
-def offline_recs_for_users(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
-    """Every user's first ``n`` stored factorisation recommendations with film details, or a
-    preferred genre's top list when the user has no stored list."""
-    users = read_table(spark, base, "users")
-    movies = read_table(spark, base, "movies")
-    ratings = read_table(spark, base, "ratings")
-    model, maps = A.als_train(ratings, QUERY_RANK, QUERY_ITERS, QUERY_REG, seed=42)
-    stored = serving.pack_lists(A.als_user_recs(model, maps, 20), "uid")
-    recs = serving.stored_recs(stored, "uid", users, n).withColumn("source", F.lit("offline"))
-    without = users.join(stored.select("uid"), "uid", "left_anti")
-    fallback = serving.genre_fallback(without, genre_top_movies(movies, ratings), n) \
-        .select("uid", "rank", "mid", "score").withColumn("source", F.lit("genre"))
+def stored_recs_for_users(lists: DataFrame, users: DataFrame, movies: DataFrame, top: DataFrame, n: int = 10) -> DataFrame:
+    """Every user's first ``n`` recommendations from the stored ``lists`` with film details, or those of a
+    preferred genre in ``top`` when the user has no list.  Nothing is computed anew."""
+    recs = serving.stored_recs(lists, "uid", users, n).withColumn("source", F.lit("offline"))
+    without = users.join(lists.select("uid"), "uid", "left_anti")
+    fallback = serving.genre_fallback(without, top, n).select("uid", "rank", "mid", "score").withColumn("source", F.lit("genre"))
     details = clean_movies(distinct_movies(movies)).select("mid", "name", "genres", "issue")
     return recs.unionByName(fallback).join(details, "mid", "left").select(
         "uid", "rank", "mid", "score", "name", "genres", "issue", "source")
+
+
+def offline_recs_for_users(spark: SparkSession, base: str) -> DataFrame:
+    """Train, store every user's list, and look up the first ten films of every registered user."""
+    users, movies, ratings = (read_table(spark, base, name) for name in ("users", "movies", "ratings"))
+    model, maps = A.als_train(ratings, QUERY_RANK, QUERY_ITERS, QUERY_REG, seed=42)
+    lists = VersionedTable(spark, f"{run_dir(spark, 'offline_recs_for_users')}/user_recs", USER_LISTS)
+    lists.publish(serving.pack_lists(A.als_user_recs(model, maps, 20), "uid"), 0)
+    return stored_recs_for_users(lists.current()[1], users, movies, genre_top_movies(movies, ratings))
