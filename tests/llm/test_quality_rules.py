@@ -1,5 +1,6 @@
 """Repetition measures against plain loops, and the likelihood ratio on made-up good and junk text."""
 
+import math
 import random
 import re
 from collections import Counter
@@ -67,3 +68,16 @@ def test_empty_corpus(spark):
 def test_every_trusted_document_counts(spark):
     docs = spark.range(50_100).selectExpr("id AS doc_id", "concat('word', id % 7) AS text")
     assert set(quality_rules.log_ratios(docs, docs)) == {0.0}
+
+
+@pytest.mark.parametrize("bits", [32_768, 1 << 23])
+def test_trusted_shares_equal_a_plain_count(spark, monkeypatch, bits):
+    # With few bits, most other documents pass the bitmap as well.
+    monkeypatch.setattr(quality_rules, "ID_BITS", bits)
+    docs = spark.range(60_000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'good', 'other') AS text")
+    trusted = docs.where("doc_id % 3 = 0 AND doc_id % 2 = 0").unionByName(spark.createDataFrame([(None, "x"), (-1, "x")], "doc_id long, text string"))
+    high, *_, low = sorted(set(quality_rules.log_ratios(docs, trusted)), reverse=True)
+    # Every text is one word and its pair with the end: 20,000 of either in 10,000 trusted texts.
+    scale = 20_000 / 120_000
+    assert high == pytest.approx(math.log((10_000 + 10) / (20_000 * scale + 10)))
+    assert low == pytest.approx(math.log(10 / (40_000 * scale + 10)))
