@@ -3,12 +3,13 @@
 A page is read into a tolerant element tree.  Elements that HTML or their class names mark as menus,
 adverts, comments and the like are left out.  What remains, in articles too, is checked against the
 site: every subtree is hashed, Spark counts beside how many differing texts of a host each hash
-occurs, and subtrees that recur there are template and are deleted.  Copies of an article, also with
+occurs, and subtrees that recur there are template and are deleted; within an article only those on
+most pages of the host are, for articles may have a sentence in common.  Copies of an article, also with
 a few other words, count as one text, so its paragraphs stay.  The main text is that of the page's
 articles, or all that is left if they hold less than half of it, as the cards of a teaser list do.
 
-Only hashes are shuffled for the counts, never page text, and a hash of a large host is counted in
-parts first, so host sizes don't matter.
+Only hashes are shuffled for the counts, and a hash of a large host is counted in parts first, so host
+sizes don't matter.  Of the pages themselves, those that may hold template are shuffled to meet it.
 
 Defined results: a null, empty or text-free page has an empty text; a null url belongs to one
 unnamed host; repeated rows are extracted alike and count as one page; an empty table gives an empty
@@ -28,6 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import pandas_udf
 
+from reelwise.llm.text import maybe_among
 from reelwise.session import ensure_checkpoint_dir
 
 #: A subtree is template if it stands beside at least so many differing texts of its host.
@@ -35,6 +37,8 @@ MIN_PAGES = 5
 #: With fewer characters it may as well be a heading, a "Yes." or a number that texts have in common, so it
 #: must also be on such a share of the host's pages; short cells are data and only go with their table.
 SHORT, MIN_PAGE_SHARE = 40, 0.2
+#: Within an article, texts may well share a sentence; there, template stands beside such a share of the host's pages.
+MIN_ARTICLE_SHARE = 0.5
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Their content is no markup: only their own end tag ends them.
@@ -170,17 +174,6 @@ def _gist(text: str) -> int:
     return min(least) - (1 << 63)
 
 
-def subtree_hashes(root: Element) -> dict[Element, int]:
-    """A signed 64-bit hash of every element's name, texts and inner elements."""
-    order, hashes = [root], {}
-    for e in order:
-        order += [p for p in e.parts if isinstance(p, Element)]
-    for e in reversed(order):
-        inner = (" ".join(p.split()) if isinstance(p, str) else str(hashes[p]) for p in e.parts)
-        hashes[e] = _hash("\0".join((e.name, *inner)))
-    return hashes
-
-
 def _articles(root: Element) -> list[Element]:
     found, todo = [], [root]
     while todo:
@@ -192,6 +185,27 @@ def _articles(root: Element) -> list[Element]:
     return found
 
 
+def _within_articles(root: Element) -> list[Element]:
+    """All elements below the page's articles."""
+    found = [p for a in _articles(root) for p in a.parts if isinstance(p, Element)]
+    for e in found:
+        found += [p for p in e.parts if isinstance(p, Element)]
+    return found
+
+
+def subtree_hashes(root: Element) -> dict[Element, int]:
+    """A signed 64-bit hash of every element's name, texts and inner elements, complemented within articles."""
+    order, hashes = [root], {}
+    for e in order:
+        order += [p for p in e.parts if isinstance(p, Element)]
+    for e in reversed(order):
+        inner = (" ".join(p.split()) if isinstance(p, str) else str(hashes[p]) for p in e.parts)
+        hashes[e] = _hash("\0".join((e.name, *inner)))
+    for e in _within_articles(root):
+        hashes[e] = ~hashes[e]
+    return hashes
+
+
 def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
     root = parse(page or "")
     hashes = subtree_hashes(root) if template else None
@@ -200,14 +214,15 @@ def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
     return articles if 2 * len(articles) >= len(whole) else whole
 
 
-def template_candidates(page: str | None) -> list[tuple[int, int, int]]:
-    """Hash, length and surroundings of every subtree that stays on a page.
+def template_candidates(page: str | None) -> list[tuple[int, int, int, bool]]:
+    """Hash, length and surroundings of every subtree that stays on a page, and whether it is within an article.
 
     The surroundings are the gist of the longest text outside the subtree, so a subtree has as many
     as there are differing texts that it stands beside, however often each is copied.
     """
     root = parse(page or "")
     hashes, texts, spans, todo = subtree_hashes(root), [], [], [root]
+    within = {hashes[e] for e in _within_articles(root)}
     while todo:
         part = todo.pop()
         if isinstance(part, str):
@@ -225,7 +240,7 @@ def template_candidates(page: str | None) -> list[tuple[int, int, int]]:
     found = {h: (size[end] - size[start], _longer(before[start], after[end]))
              for h, least, start, end in spans if size[end] - size[start] >= least}
     gists = {around: _gist(around) for _, around in found.values()}
-    return [(h, n, gists[around]) for h, (n, around) in found.items()]
+    return [(h, n, gists[around], h in within) for h, (n, around) in found.items()]
 
 
 def extract_text(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
@@ -234,7 +249,7 @@ def extract_text(pages: DataFrame, url: str = "url", page: str = "html") -> Data
     def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [(host, page, *found) for host, page, text in batch.itertuples(index=False) for found in template_candidates(text)]
-            yield pd.DataFrame(rows, columns=["_host", "_page", "_part", "_size", "_around"])
+            yield pd.DataFrame(rows, columns=["_host", "_page", "_part", "_size", "_around", "_inside"])
 
     @pandas_udf("string")
     def text(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -246,12 +261,17 @@ def extract_text(pages: DataFrame, url: str = "url", page: str = "html") -> Data
     keyed = pages.withColumns({"_host": host, "_page": F.xxhash64(F.col(page))})
     # Kept, so that pages are parsed once for the counts and for what they hold of the template.
     seen = keyed.select("_host", "_page", F.col(page).alias("_text")).mapInPandas(
-        candidates, "_host string, _page long, _part long, _size long, _around long").checkpoint()
-    counts = (seen.select("_host", "_part", "_size", "_around").distinct().groupBy("_host", "_part", "_size")
+        candidates, "_host string, _page long, _part long, _size long, _around long, _inside boolean").checkpoint()
+    counts = (seen.select("_host", "_part", "_size", "_inside", "_around").distinct().groupBy("_host", "_part", "_size", "_inside")
               .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= MIN_PAGES))
     hosts = seen.groupBy("_host").agg(F.approx_count_distinct("_page").alias("_pages"))
-    common = (counts.join(hosts, "_host").where((F.col("_size") >= SHORT) | (F.col("_n") >= MIN_PAGE_SHARE * F.col("_pages")))
-              .select("_host", "_part"))
-    template = seen.join(common, ["_host", "_part"]).groupBy("_host", "_page").agg(F.collect_set("_part").alias("_template"))
-    return (keyed.join(template, ["_host", "_page"], "left").withColumn("text", text(F.col(page), F.col("_template")))
+    least = F.when(F.col("_inside"), MIN_ARTICLE_SHARE).when(F.col("_size") < SHORT, MIN_PAGE_SHARE).otherwise(0.0)
+    common = counts.join(hosts, "_host").where(F.col("_n") >= least * F.col("_pages")).select("_host", "_part")
+    template = seen.join(common, ["_host", "_part"]).groupBy("_host", "_page").agg(F.collect_set("_part").alias("_template")).checkpoint()
+    # Only pages that may hold template travel to meet it.
+    which = F.xxhash64("_host", "_page")
+    maybe = maybe_among(template.select(which.alias("_id")), which)
+    none = F.lit(None).cast("array<long>")
+    met = keyed.where(maybe).join(template, ["_host", "_page"], "left").unionByName(keyed.where(~maybe).withColumn("_template", none))
+    return (met.withColumn("text", text(F.col(page), F.col("_template")))
             .withColumn("n_chars", F.length("text").cast("long")).drop("_host", "_page", "_template"))

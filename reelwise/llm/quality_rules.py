@@ -17,7 +17,7 @@ from math import log
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from reelwise.llm.text import bind, compute_once, lookup_table, words
+from reelwise.llm.text import bind, compute_once, lookup_table, maybe_among, words
 
 #: Bins of the hashed n-gram multinomials; the only thing the driver ever holds is one number a bin.
 BINS = 16_384
@@ -27,8 +27,6 @@ SMOOTHING = 10
 MIN_SCORE = -0.07
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
-#: Bits in the map of trusted ids that goes with the scan of the corpus; a multiple of 32,768.
-ID_BITS = 1 << 23
 #: Words in the windows that count as repeated passages.
 WINDOW = 8
 
@@ -63,18 +61,6 @@ def _bin(h: Column) -> Column:
     return F.pmod(h, F.lit(BINS)).cast("int")
 
 
-def _maybe_among(ids: DataFrame, key: Column) -> Column:
-    """False only for keys that aren't in ``ids`` (column ``_id``): looks them up in a bitmap of ``ID_BITS``,
-    which has one size however many ids there are."""
-    bit = lambda value: F.pmod(F.xxhash64(value), F.lit(ID_BITS)) + 1
-    parts = ids.select(bit(F.col("_id")).alias("_bit")).groupBy(F.bitmap_bucket_number("_bit").alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("_bit")).alias("bits"))
-    bitmap = parts.agg(F.map_from_entries(F.collect_list(F.struct("part", "bits")))).scalar()
-    at = F.bitmap_bit_position(bit(key))
-    byte = F.conv(F.hex(F.substring(F.element_at(bitmap, F.bitmap_bucket_number(bit(key))), F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10)
-    return key.isNotNull() & F.coalesce(F.floor(byte.cast("int") / F.pow(F.lit(2), at % 8)) % 2 == 1, F.lit(False))
-
-
 def log_ratios(docs: DataFrame, trusted_ids: DataFrame, key: str = "doc_id", text: str = "text") -> list[float]:
     """Log ratio of trusted to corpus frequency of each bin, both smoothed alike.
 
@@ -83,7 +69,7 @@ def log_ratios(docs: DataFrame, trusted_ids: DataFrame, key: str = "doc_id", tex
     """
     ids = trusted_ids.select(F.col(key).cast(docs.schema[key].dataType).alias("_id")).where("_id is not null").distinct()
     read = docs.select(F.col(key).alias("_id"), F.col(text).alias("_text"))
-    maybe = _maybe_among(ids, F.col("_id"))
+    maybe = maybe_among(ids, F.col("_id"))
     marked = (read.where(maybe).join(ids.withColumn("_trusted", F.lit(1)), "_id", "left").select("_text", "_trusted")
               .unionByName(read.where(~maybe).select("_text", F.lit(None).cast("int").alias("_trusted"))))
     grams = hashed_words(marked, "_text").select("_trusted", F.explode(F.concat("_h", "_h2")).alias("h"))

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 # The six ASCII white-space characters: space, tab, line feed, vertical tab, form feed, return.
 OTHER_SPACES = "\t\n\x0b\x0c\r"
+#: Bits in the bitmap of keys that goes with a scan; a multiple of 32,768.
+KEY_BITS = 1 << 23
 
 
 def words(text: Column) -> Column:
@@ -39,3 +41,15 @@ def compute_once(df: DataFrame, made: dict[str, Column]) -> DataFrame:
     """
     boxed = df.withColumn("_made", F.explode_outer(F.array(F.struct(*[c.alias(name) for name, c in made.items()]))))
     return boxed.withColumns({name: F.col("_made")[name] for name in made}).drop("_made")
+
+
+def maybe_among(ids: DataFrame, key: Column) -> Column:
+    """False only for keys that aren't in ``ids`` (column ``_id``): looks them up in a bitmap of ``KEY_BITS``,
+    which has one size however many ids there are."""
+    bit = lambda value: F.pmod(F.xxhash64(value), F.lit(KEY_BITS)) + 1
+    parts = ids.select(bit(F.col("_id")).alias("_bit")).groupBy(F.bitmap_bucket_number("_bit").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("_bit")).alias("bits"))
+    bitmap = parts.agg(F.map_from_entries(F.collect_list(F.struct("part", "bits")))).scalar()
+    at = F.bitmap_bit_position(bit(key))
+    byte = F.conv(F.hex(F.substring(F.element_at(bitmap, F.bitmap_bucket_number(bit(key))), F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10)
+    return key.isNotNull() & F.coalesce(F.floor(byte.cast("int") / F.pow(F.lit(2), at % 8)) % 2 == 1, F.lit(False))

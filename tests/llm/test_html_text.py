@@ -62,3 +62,15 @@ def test_template_of_a_small_part_of_a_large_site_is_deleted(spark):
     others = [(i, f"<article><p>Story {i} tells of town {i}</p></article>", f"Story {i} tells of town {i}") for i in range(10, 100)]
     pages = spark.createDataFrame(section + others, "page_id long, html string, want string").selectExpr("*", "'http://a.example/' AS url")
     assert [r for r in extract_text(pages).collect() if r["text"] != r["want"]] == []
+
+
+def test_sentences_that_articles_share_stay_and_notices_on_most_pages_go(spark):
+    """Against a plain reading of the same pages: an article keeps every paragraph but the site's notice."""
+    shared, notice = "The harbour was closed for the whole winter of that year.", "Send us your own story and win a trip to the coast."
+    rows = []
+    for i in range(60):
+        own = [f"Story {i} begins in town {i} with its people.", *([shared] if i % 6 == 0 else []), f"It ends in year {i}."]
+        body = "".join(f"<p>{p}</p>" for p in [own[0], notice, *own[1:]])
+        rows.append((i, f"<nav>Menu</nav><main><article><h1>Title {i}</h1>{body}</article></main>", " ".join([f"Title {i}", *own])))
+    pages = spark.createDataFrame(rows, "page_id long, html string, want string").selectExpr("*", "'http://a.example/' AS url")
+    assert [r for r in extract_text(pages).collect() if r["text"] != r["want"]] == []

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from reelwise.llm import quality_rules
+from reelwise.llm import quality_rules, text
 
 COMMON = ["the", "of", "and", "to", "in", "is", "that", "it"]
 
@@ -73,7 +73,7 @@ def test_every_trusted_document_counts(spark):
 @pytest.mark.parametrize("bits", [32_768, 1 << 23])
 def test_trusted_shares_equal_a_plain_count(spark, monkeypatch, bits):
     # With few bits, most other documents pass the bitmap as well.
-    monkeypatch.setattr(quality_rules, "ID_BITS", bits)
+    monkeypatch.setattr(text, "KEY_BITS", bits)
     docs = spark.range(60_000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'good', 'other') AS text")
     trusted = docs.where("doc_id % 3 = 0 AND doc_id % 2 = 0").unionByName(spark.createDataFrame([(None, "x"), (-1, "x")], "doc_id long, text string"))
     high, *_, low = sorted(set(quality_rules.log_ratios(docs, trusted)), reverse=True)
