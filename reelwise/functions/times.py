@@ -35,7 +35,12 @@ def utc_hour(c, dtype: DataType) -> Column:
     return F.floor(F.pmod(F.unix_seconds(col), F.lit(86400)) / 3600).cast("int")
 
 
+# First and last second of the years 1 to 9999.
+YEAR_ONE, YEAR_9999 = -62_135_596_800, 253_402_300_799
+
+
 def epoch_to_yearmonth(c) -> Column:
-    """year * 100 + month of epoch seconds in UTC, computed from the day number."""
-    day = F.date_from_unix_date(F.floor(_col(c) / 86400).cast("int"))
+    """year * 100 + month of epoch seconds in UTC; null outside the years 1 to 9999."""
+    seconds = F.when(_col(c).between(YEAR_ONE, YEAR_9999), _col(c))
+    day = F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
     return (F.year(day) * 100 + F.month(day)).cast("int")

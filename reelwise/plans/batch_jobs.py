@@ -28,7 +28,11 @@ WITH t AS (SELECT CASE WHEN actors = '' THEN [''] WHEN rtrim(actors, '|') = '' T
 SELECT word, count(*) AS count FROM (SELECT unnest(toks) AS word FROM t) GROUP BY word
 """
 
-_TRAFFIC_TOTALS_SCHEMA = "phone string, up_packets long, down_packets long, up_bytes long, down_bytes long"
+
+def _kept(rows: DataFrame, location: str) -> DataFrame:
+    """``rows`` from a typed copy.  Text output can't give them back where a field holds a line feed."""
+    write_table(rows, location)
+    return rows.sparkSession.read.parquet(location)
 
 
 def _traffic_totals(spark: SparkSession, base: str, job: str):
@@ -38,18 +42,12 @@ def _traffic_totals(spark: SparkSession, base: str, job: str):
     return batch.flow_totals(valid), out
 
 
-def _read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    fields = [f.strip().split(" ") for f in schema.split(",")]
-    parts = F.split("value", "\t", -1)
-    return spark.read.option("lineSep", "\n").text(path).select(*[F.get(parts, i).cast(t).alias(n) for i, (n, t) in enumerate(fields)])
-
-
 def flow_totals(spark: SparkSession, base: str) -> DataFrame:
-    """Per phone, 64-bit packet and byte totals; bad lines set aside; totals written as text
-    and read back from it."""
+    """Per phone, 64-bit packet and byte totals, also written as text; bad lines set aside."""
     totals, out = _traffic_totals(spark, base, "flow_totals")
+    totals = _kept(totals, f"{out}/rows")
     write_delimited(totals, f"{out}/totals")
-    return _read_tsv(spark, f"{out}/totals", _TRAFFIC_TOTALS_SCHEMA)
+    return totals
 
 
 FLOW_TOTALS_SQL = """
@@ -100,9 +98,9 @@ def threshold_partition(spark: SparkSession, base: str) -> DataFrame:
     code point; the rows_in and rows_out counters are stored beside the parts."""
     valid, rejected = batch.threshold_part(read_table(spark, base, "review_lines"))
     out = run_dir(spark, "threshold_partition")
-    write_parts(valid.distinct(), "part", f"{out}/parts", fmt="text", sort_by=["line"], all_parts=[0, 1])
+    stored = _kept(valid.distinct(), f"{out}/rows")
+    write_parts(stored, "part", f"{out}/parts", fmt="text", sort_by=["line"], all_parts=[0, 1])
     write_table(rejected, f"{out}/rejected")
-    stored = spark.read.option("lineSep", "\n").text(f"{out}/parts").select(F.col("part").cast("int").alias("part"), F.col("value").alias("line"))
     batch.record_counters(valid, stored).write.mode("overwrite").json(f"{out}/counters")
     return stored
 
@@ -118,9 +116,10 @@ def route_reviews(spark: SparkSession, base: str) -> DataFrame:
     """Review lines routed to a 'good' (grade 0 or 1) and a 'bad' output, repeats kept."""
     valid, rejected = batch.route_by_grade(read_table(spark, base, "review_lines"))
     out = run_dir(spark, "route_reviews")
-    write_parts(valid, "route", f"{out}/routes", fmt="text", all_parts=["good", "bad"])
+    routed = _kept(valid, f"{out}/rows")
+    write_parts(routed, "route", f"{out}/routes", fmt="text", all_parts=["good", "bad"])
     write_table(rejected, f"{out}/rejected")
-    return spark.read.option("lineSep", "\n").text(f"{out}/routes").select("route", F.col("value").alias("line"))
+    return routed
 
 
 ROUTE_REVIEWS_SQL = """

@@ -10,7 +10,7 @@ from reelwise.operators import serving
 from reelwise.operators.catalog import genre_top_movies
 from reelwise.operators.ranking import top_n_per_group
 from reelwise.functions.text import clean_text
-from reelwise.functions.times import epoch_seconds_utc, epoch_to_yearmonth
+from reelwise.functions.times import YEAR_9999, YEAR_ONE, epoch_seconds_utc, epoch_to_yearmonth
 from reelwise.operators.similarity import item_similarity
 from reelwise.session import run_dir
 from reelwise.sources.sinks import path_exists
@@ -330,14 +330,9 @@ def ingest_text_log(spark: SparkSession, folder: str, out: str, every: str | Non
     return f"{out}/ratings"
 
 
-# First and last second of the years 1 to 9999.
-YEAR_ONE, YEAR_9999 = -62_135_596_800, 253_402_300_799
-
-
 def monthly_sums(ratings: DataFrame) -> DataFrame:
     """``mid, yearmonth, n, scored, total``: sums that can be added up over any parts of the ratings."""
-    month = F.when(F.col("timestamp").between(YEAR_ONE, YEAR_9999), epoch_to_yearmonth("timestamp"))
-    return ratings.groupBy("mid", month.alias("yearmonth")).agg(
+    return ratings.groupBy("mid", epoch_to_yearmonth("timestamp").alias("yearmonth")).agg(
         F.count(F.lit(1)).alias("n"), F.count("score").alias("scored"), F.sum("score").alias("total"))
 
 
