@@ -1,10 +1,12 @@
 """Mixing sources to target weights by Pareto order sampling.
 
-Every source has a target number of words.  All its documents are taken as many whole times as the
-target holds the source; the rest is a sample without replacement.  For that, each document draws a
-uniform number from a hash of its id and text, and documents are ranked by the odds of that number
-divided by the odds of inclusion.  The lowest ranks whose words add up to what is missing are taken,
-so the size of the sample is fixed, in words, and each document keeps its chance.
+Every source has a target number of words.  Its longer documents are taken more often than its shorter
+ones: how many copies of a document to expect grows with its length, up to a limit, so that the words add
+up to the target.  The whole part of that number is taken for certain; the rest is the document's chance
+in a sample without replacement.  For that, each document draws a uniform number from a hash of its id
+and text, and documents are ranked by the odds of that number divided by their own odds of inclusion.
+The lowest ranks whose words add up to what is missing are taken, so the size of the sample is fixed, in
+words, and each document keeps its chance.
 
 The cut of a source is found from word counts over ranges of ranks, and then exactly within the one
 range that holds it, so a source with most of the corpus never meets in one task.  Documents
@@ -23,8 +25,10 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from reelwise.llm.text import words
 from reelwise.session import ensure_checkpoint_dir
 
-#: The plan, a short row a source, is broadcast to the documents up to so many sources.
-FEW_SOURCES = 100_000
+#: The plan, a short row a source and class of length, is broadcast to the documents up to so many rows.
+FEW_CLASSES = 100_000
+#: Documents of twice the length are taken so many times as often.
+LENGTH_GAIN = 1.25
 #: Ranges of ranks in which the words of a source are added up before its cut is found exactly.
 RANGES = 4096
 
@@ -65,19 +69,45 @@ def _rank(draw: Column, chance: Column) -> Column:
     return draw * (1 - chance) / (draw * (1 - chance) + (1 - draw) * chance)
 
 
+def _length_class(size: Column) -> Column:
+    """Binary digits of a size; all documents of a source and class have the same chance."""
+    return F.length(F.bin(size)).cast("int")
+
+
+def expected_copies(classes: DataFrame, max_repeats: float) -> DataFrame:
+    """``classes`` (``source, length_class, words, target``) with the ``copies`` to expect of each document.
+
+    They grow by ``LENGTH_GAIN`` a class and stop at ``max_repeats``; those below share what the full classes
+    leave of the target.
+    """
+    gain = F.pow(F.lit(LENGTH_GAIN), "length_class")
+    order = Window.partitionBy("source").orderBy(F.desc("length_class"))
+    earlier, later = (order.rowsBetween(*ends) for ends in ((Window.unboundedPreceding, -1), (0, Window.unboundedFollowing)))
+    level = F.try_divide(F.col("target") - F.coalesce(F.sum("words").over(earlier), F.lit(0)) * max_repeats, F.sum(F.col("words") * gain).over(later))
+    levels = classes.withColumns({"_level": F.coalesce(level, F.lit(0.0)), "_nth": F.row_number().over(order)})
+    # The longest class that doesn't fill up sets the level for all that are shorter.
+    open_ = F.when(F.col("_level") * gain < max_repeats, F.col("_nth"))
+    common = F.min_by("_level", open_).over(Window.partitionBy("source"))
+    return levels.withColumn("copies", F.least(F.lit(float(max_repeats)), F.coalesce(common * gain, F.lit(float(max_repeats))))).drop("_level", "_nth")
+
+
 def plan_mix(docs: DataFrame, weights: list[float], budget: float = 1.5, max_repeats: float = 2.0, seed: int = 0,
              key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """One row a source: ``source, source_size, target, whole`` (times all documents are taken),
-    ``chance`` of one more and ``cut``, the highest rank that is still taken (null: none)."""
+    """One row a source and class of length: ``source, length_class, source_size, target, whole`` (times its
+    documents are taken for certain), ``chance`` of one more and ``cut``, the highest rank of the source that is
+    still taken (null: none)."""
     ensure_checkpoint_dir(docs.sparkSession)
     thin = docs.select(F.col(source).alias("source"), word_count(F.col(text)).alias("size"),
-                       _draw(F.col(key), F.col(text), seed).alias("draw")).checkpoint()
-    sizes = thin.groupBy("source").agg(F.sum("size").alias("source_size"))
-    times = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    plan = (share_out(sizes, weights, budget, max_repeats).withColumn("whole", F.floor(times).cast("int"))
-            .withColumn("chance", times - F.col("whole")).checkpoint())
-    to = plan.select(F.col("source").alias("_source"), "chance", (F.col("chance") * F.col("source_size")).alias("missing"))
-    ranked = (thin.join(to, F.col("source").eqNullSafe(F.col("_source"))).where("chance > 0 AND size > 0")
+                       _draw(F.col(key), F.col(text), seed).alias("draw")).withColumn("length_class", _length_class(F.col("size"))).checkpoint()
+    words_in = thin.groupBy("source", "length_class").agg(F.sum("size").alias("words"))
+    targets = share_out(words_in.groupBy("source").agg(F.sum("words").alias("source_size")), weights, budget, max_repeats)
+    targets = targets.withColumnRenamed("source", "_source")
+    classes = words_in.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    plan = (expected_copies(classes, max_repeats).withColumn("whole", F.floor("copies").cast("int"))
+            .withColumn("chance", F.col("copies") - F.col("whole")).checkpoint())
+    missing = F.sum(F.col("chance") * F.col("words")).over(Window.partitionBy("source"))
+    to = plan.select(F.col("source").alias("_source"), F.col("length_class").alias("_class"), "chance", missing.alias("missing"))
+    ranked = (thin.join(to, F.col("source").eqNullSafe(F.col("_source")) & (F.col("length_class") == F.col("_class"))).where("chance > 0 AND size > 0")
               .withColumn("rank", _rank(F.col("draw"), F.col("chance")))
               .withColumn("range", F.floor(F.col("rank") * RANGES)))
     upto = Window.partitionBy("source").orderBy("range")
@@ -93,22 +123,23 @@ def plan_mix(docs: DataFrame, weights: list[float], budget: float = 1.5, max_rep
     # If no document of the range fits, all earlier ranges are taken.
     cuts = (ranges.join(exact, F.col("_of").eqNullSafe(F.col("source")), "left")
             .select("_of", F.coalesce("cut", F.col("_range") / F.lit(float(RANGES))).alias("cut")))
-    return plan.join(cuts, F.col("source").eqNullSafe(F.col("_of")), "left").drop("_of").checkpoint()
+    return (plan.join(cuts, F.col("source").eqNullSafe(F.col("_of")), "left").checkpoint()
+            .select("source", "length_class", "source_size", "target", "whole", "chance", "cut"))
 
 
 def mix(docs: DataFrame, weights: list[float], budget: float = 1.5, max_repeats: float = 2.0, seed: int = 0,
         key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """``docs`` with ``source_size``, ``target`` and ``copies``, how many times the mix takes a row."""
-    plan = plan_mix(docs, weights, budget, max_repeats, seed, key, text, source).select(
-        F.col("source").alias("_source"), F.col("source_size").alias("_size"), F.col("target").alias("_target"),
-        F.col("whole").alias("_whole"), F.col("chance").alias("_chance"), F.col("cut").alias("_cut"))
-    if plan.count() <= FEW_SOURCES:
+    plan = plan_mix(docs, weights, budget, max_repeats, seed, key, text, source)
+    plan = plan.withColumnsRenamed({c: f"_{c}" for c in plan.columns})
+    if plan.count() <= FEW_CLASSES:
         plan = F.broadcast(plan)
+    same = F.col(source).eqNullSafe(F.col("_source")) & (_length_class(word_count(F.col(text))) == F.col("_length_class"))
     more = (F.col("_chance") > 0) & (_rank(_draw(F.col(key), F.col(text), seed), F.col("_chance")) <= F.col("_cut"))
-    return (docs.join(plan, F.col(source).eqNullSafe(F.col("_source")))
-            .withColumns({"source_size": F.col("_size"), "target": F.col("_target"),
+    return (docs.join(plan, same)
+            .withColumns({"source_size": F.col("_source_size"), "target": F.col("_target"),
                           "copies": F.col("_whole") + F.when(more, 1).otherwise(0)})
-            .drop("_source", "_size", "_target", "_whole", "_chance", "_cut"))
+            .drop(*plan.columns))
 
 
 def mixed_rows(docs: DataFrame, weights: list[float], **options) -> DataFrame:

@@ -91,3 +91,28 @@ def test_one_more_shard_moves_few_places():
     old, new = (sharding.fill_ring(sizes, n, 16_384) for n in (8, 9))
     moved = sum(sizes[p] for p in sizes if old[p] != new[p]) / sum(sizes.values())
     assert moved < 0.4  # placing afresh would move eight ninths
+
+
+def test_every_document_comes_at_its_own_chance(spark):
+    """Over many seeds, documents are taken as often as their length calls for, and longer ones more often."""
+    length = [3, 3, 3, 3, 6, 6, 12, 12, 25, 50] * 60
+    rows = spark.createDataFrame([(i, " ".join(["w"] * n), "s") for i, n in enumerate(length)], "doc_id long, text string, source string")
+    taken, seeds = Counter(), 4
+    for seed in range(seeds):
+        for r in mixing.mix(rows, [1], budget=0.6, seed=seed).collect():
+            taken[length[r["doc_id"]]] += r["copies"]
+    gain = {n: mixing.LENGTH_GAIN ** len(f"{n:b}") for n in set(length)}
+    level = 0.6 * sum(length) / sum(n * gain[n] for n in length)
+    for n in set(length):
+        tries = seeds * length.count(n)
+        want = level * gain[n]
+        assert want < 1 and abs(taken[n] / tries - want) < 4 * (want * (1 - want) / tries) ** 0.5 + 0.02, n
+
+
+@pytest.mark.parametrize("target", [0.0, 30.0, 190.0, 300.0, 380.0, 399.0, 400.0])
+def test_expected_copies_add_up_to_the_target(spark, target):
+    classes = spark.createDataFrame([("s", 1, 10, target), ("s", 4, 90, target), ("s", 9, 100, target)],
+                                    "source string, length_class int, words long, target double")
+    rows = sorted(tuple(r) for r in mixing.expected_copies(classes, 2.0).select("length_class", "copies", "words").collect())
+    assert sum(c * w for _, c, w in rows) == pytest.approx(target)
+    assert [c for _, c, _ in rows] == sorted(c for _, c, _ in rows) and rows[-1][1] <= 2
