@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from reelwise.functions.times import utc_date, utc_hour
-from reelwise.operators import facets
+from reelwise.operators import facets, rollups
 from reelwise.operators.batch import filter_project as _filter_project
 from reelwise.operators.catalog import distinct_movies
 from reelwise.session import run_dir
@@ -477,3 +477,17 @@ SELECT t.rank, zone_id, t.zone_avg_fee, month, coalesce(c.doc_count, 0) AS doc_c
        c.median_fee, coalesce(c.distinct_ips, 0) AS distinct_ips
 FROM s JOIN t USING (zone_id) LEFT JOIN c USING (zone_id, month)
 """
+
+
+def rolling_zone_report(spark: SparkSession, base: str, stored: str | None = None, spans: tuple[int, ...] = (1, 3, 12)) -> DataFrame:
+    """Orders, distinct clients and fee quantiles of each zone over the last 1, 3 and 12 months.
+
+    Answered from the monthly summaries at ``stored`` (by default a new folder).  Orders are read from the last
+    stored month on, as that may have been incomplete.
+    """
+    orders = _orders(spark, base)
+    location = stored or f"{run_dir(spark, 'rolling_zone_report')}/months"
+    month = F.trunc(utc_date("created_at", orders.schema["created_at"].dataType), "month")
+    rollups.update_summaries(spark, location, orders, ["zone_id"], month, "client_ip", FEE, since=rollups.last_month(spark, location))
+    found = rollups.rolling(spark.read.parquet(location), ["zone_id"], list(spans), {"median_fee": 0.5, "p95_fee": 0.95})
+    return found.select("zone_id", "month", "span", F.col("n").alias("orders"), F.col("distinct_est").alias("distinct_ips_est"), "median_fee", "p95_fee")
