@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from reelwise.functions.network import cidr_bounds, ipv4_to_long
 from reelwise.operators.ranking import top_n, top_n_per_group
+from reelwise.session import ensure_checkpoint_dir
 
 
 # ---------------------------------------------------------------- metrics
@@ -61,22 +62,46 @@ def extended_stats(df: DataFrame, col: str, by: list[str], sigma: float = 2.0) -
                       (F.col("avg") - sigma * F.col("std_deviation")).alias("lower"))
 
 
-def percentiles(df: DataFrame, col: str, by: list[str], percents: list[float],
-                approx: bool = False, accuracy: int = 10000) -> DataFrame:
-    """Interpolated percentiles per group (exact, or approximate with rank error about
-    1/accuracy), one row per (group, percent); groups without a value have no rows."""
-    fracs = [p / 100.0 for p in percents]
-    x = F.col(col).cast("double")
-    if approx:
-        agg = F.percentile_approx(x, F.array(*[F.lit(f) for f in fracs]), accuracy)
-    else:
-        agg = F.percentile(x, F.array(*[F.lit(f) for f in fracs]))
-    per = df.where(F.col(col).isNotNull()).groupBy(*by).agg(agg.alias("_v"))
+def approx_percentiles(df: DataFrame, col: str, by: list[str], percents: list[float], accuracy: int = 10000) -> DataFrame:
+    """Percentiles per group with a rank error of about 1/accuracy, one row per (group, percent); groups
+    without a value have no rows."""
+    found = F.percentile_approx(F.col(col).cast("double"), F.array(*[F.lit(p / 100.0) for p in percents]), accuracy)
+    per = df.where(F.col(col).isNotNull()).groupBy(*by).agg(found.alias("_v"))
     pcts = F.array(*[F.lit(float(p)) for p in percents])
     return per.select(*by, F.explode(F.arrays_zip(pcts.alias("percent"), F.col("_v").alias("value"))).alias("_z")) \
         .select(*by, F.col("_z.percent").alias("percent"), F.col("_z.value").cast("double").alias("value"))
 
 
+def percentiles(df: DataFrame, col: str, by: list[str], percents: list[float]) -> DataFrame:
+    """Exact interpolated percentiles per group, one row per (group, percent); groups without a value have
+    no rows.
+
+    Equal values are counted first, and the counts dealt into ranges of values.  From how many rows each range
+    holds it follows which one has a wanted rank, and only within that one are ranks counted, so no task
+    needs all values of a group.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = (df.where(F.col(col).isNotNull()).groupBy(*by, F.col(col).alias("_x")).agg(F.count(F.lit(1)).alias("_n"))
+              .repartitionByRange(parts, *by, "_x").withColumn("_part", F.spark_partition_id()).checkpoint())
+    group, so_far = Window.partitionBy(*by), Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = counts.groupBy(*by, "_part").agg(F.sum("_n").alias("_held")).withColumns(
+        {"_total": F.sum("_held").over(group), "_before": F.coalesce(F.sum("_held").over(so_far), F.lit(0))})
+    place = lambda p: (F.col("_total") - 1) * (p / 100.0)
+    ends = F.array(*[F.struct(F.lit(float(p)).alias("percent"), end(place(p)).alias("at"), place(p).alias("h"))
+                     for p in percents for end in (F.floor, F.ceil)])
+    wanted = ranges.withColumn("_w", F.filter(ends, lambda w: (w["at"] >= F.col("_before")) & (w["at"] < F.col("_before") + F.col("_held")))).where(F.size("_w") > 0)
+    keys = [*by, "_part"]
+    same = wanted.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_w", "_before")
+    held = counts.join(same, [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)])
+    upto = F.col("_before") + F.sum("_n").over(Window.partitionBy(*keys).orderBy("_x"))
+    found = held.withColumn("_upto", upto).select(*by, "_x", F.explode(F.filter(
+        "_w", lambda w: (w["at"] < F.col("_upto")) & (w["at"] >= F.col("_upto") - F.col("_n")))).alias("_w"))
+    low, high = F.min("_x").cast("double"), F.max("_x").cast("double")
+    return found.groupBy(*by, F.col("_w.percent").alias("percent")).agg(
+        (low + (high - low) * F.first(F.col("_w.h") - F.floor("_w.h"))).alias("value"))
+
+
 def percentile_ranks(df: DataFrame, col: str, by: list[str], values: list[int]) -> DataFrame:
     """Share (0..100) of each group's non-null values at or below each given value."""
     aggs = [F.count(col).alias("_n")] + [F.count_if(F.col(col) <= v).alias(f"_le{i}") for i, v in enumerate(values)]

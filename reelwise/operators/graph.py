@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from reelwise.operators.joins import salted_join
+from reelwise.operators.ranking import top_n_per_group
 
 
 def invert_adjacency(edges: DataFrame) -> DataFrame:
@@ -26,3 +27,18 @@ def common_friends(edges: DataFrame) -> DataFrame:
     right = edges.select(F.col("user").alias("b"), "friend")
     pairs = salted_join(left, right, ["friend"], left_spread=["a"]).where(F.col("a") < F.col("b"))
     return pairs.groupBy("a", "b").agg(F.sort_array(F.collect_list("friend")).alias("friends"))
+
+
+def friend_suggestions(edges: DataFrame, n: int = 10) -> DataFrame:
+    """(person, rank, suggestion, common): for each person, the ``n`` others who list most of the same friends and
+    whom they don't list yet; ties by name.
+
+    Shared friends are only counted, so a pair is one row from each task, however many friends it shares.
+    """
+    left = edges.select(F.col("user").alias("person"), "friend")
+    right = edges.select(F.col("user").alias("suggestion"), "friend")
+    shared = (salted_join(left, right, ["friend"], left_spread=["person"]).where(F.col("person") != F.col("suggestion"))
+              .groupBy("person", "suggestion").agg(F.count(F.lit(1)).alias("common")))
+    listed = edges.select(F.col("user").alias("person"), F.col("friend").alias("suggestion"))
+    return top_n_per_group(shared.join(listed, ["person", "suggestion"], "left_anti"), ["person"], [F.desc("common"), F.asc("suggestion")], n).select(
+        "person", F.col("rank").cast("int").alias("rank"), "suggestion", "common")

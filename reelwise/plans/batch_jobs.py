@@ -223,6 +223,20 @@ FROM e x JOIN e y ON x.friend = y.friend AND x."user" < y."user" GROUP BY 1, 2
 """
 
 
+def friend_suggestions(spark: SparkSession, base: str) -> DataFrame:
+    """Ten people each person may know, by the number of friends they share."""
+    return graph.friend_suggestions(_friend_edges(spark, base, run_dir(spark, "friend_suggestions")))
+
+
+FRIEND_SUGGESTIONS_SQL = f"""
+WITH e AS ({_FRIEND_EDGES}),
+     c AS (SELECT x."user" AS person, y."user" AS suggestion, count(*) AS common
+           FROM e x JOIN e y ON x.friend = y.friend AND x."user" <> y."user" GROUP BY 1, 2)
+SELECT person, CAST(row_number() OVER (PARTITION BY person ORDER BY common DESC, suggestion) AS INTEGER) AS rank, suggestion, common
+FROM c WHERE NOT EXISTS (SELECT 1 FROM e WHERE e."user" = c.person AND e.friend = c.suggestion) QUALIFY rank <= 10
+"""
+
+
 def sort_distinct_pairs(spark: SparkSession, base: str) -> DataFrame:
     """Distinct (pid, quantity) pairs sorted by word then number, written as text."""
     pairs = read_table(spark, base, "purchases").select(F.col("pid").alias("word"), F.col("quantity").alias("num"))

@@ -93,7 +93,7 @@ FROM pay_orders WHERE total_fee IS NOT NULL GROUP BY zone_id
 
 def approx_percentiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate fee percentiles per zone, rank error well under 1%."""
-    return facets.percentiles(_orders(spark, base), FEE, ["zone_id"], PERCENTS, approx=True, accuracy=10000)
+    return facets.approx_percentiles(_orders(spark, base), FEE, ["zone_id"], PERCENTS)
 
 
 RANK_VALUES = [1000, 5000, 20000]

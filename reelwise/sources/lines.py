@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from reelwise.functions.text import literal_regex
+from reelwise.functions.times import YEAR_9999, YEAR_ONE
 
 _INTEGER = r"^[0-9]+\z"
 _SIGNED_INTEGER = r"^[+-]?[0-9]+\z"
@@ -18,11 +19,37 @@ def split_fields(df: DataFrame, col: str = "line", sep: str = "\t") -> Column:
     return F.split(F.col(col), literal_regex(sep), -1)
 
 
+def pick_fields(lines: DataFrame, sep: str, fields: dict[int, tuple[str, str]], col: str = "line") -> DataFrame:
+    """``lines`` with typed fields picked by 0-based position; missing or bad fields are null."""
+    parts = split_fields(lines, col, sep)
+    return lines.select("*", *[F.get(parts, pos).try_cast(typ).alias(name) for pos, (name, typ) in sorted(fields.items())])
+
+
 def read_fields(spark: SparkSession, path: str, sep: str, fields: dict[int, tuple[str, str]]) -> DataFrame:
-    """Pick typed fields by 0-based position from text lines; missing or bad fields are null."""
-    parts = F.split(F.col("value"), literal_regex(sep), -1)
-    return spark.read.text(path).select(
-        *[F.get(parts, pos).try_cast(typ).alias(name) for pos, (name, typ) in sorted(fields.items())])
+    """The same from text files, without the lines themselves."""
+    return pick_fields(spark.read.text(path), sep, fields, "value").drop("value")
+
+
+#: Fields of a traffic record; the numbers must be whole.
+TRAFFIC_NUMBERS = {0: "at", 6: "up_packets", 7: "down_packets", 8: "up_bytes", 9: "down_bytes"}
+TRAFFIC_TEXTS = {1: "phone", 2: "mac", 3: "ip", 4: "host", 5: "category", 10: "status"}
+
+
+def traffic_records(lines: DataFrame, col: str = "line") -> tuple[DataFrame, DataFrame]:
+    """Whole traffic records with typed fields, and the lines that aren't any, unchanged.
+
+    A record has its first ten fields, and plain 64-bit integers where numbers belong.  Times outside the
+    years 1 to 9999 are null.
+    """
+    read = pick_fields(lines.select(col), "\t", {i: (n, "string") for i, n in (TRAFFIC_NUMBERS | TRAFFIC_TEXTS).items()}, col)
+    numbers = {n: F.when(F.col(n).rlike(r"^-?[0-9]+\z"), F.col(n).try_cast("long")) for n in TRAFFIC_NUMBERS.values()}
+    typed = read.withColumns(numbers)
+    good = F.lit(True)
+    for n in numbers:
+        good = good & F.col(n).isNotNull()
+    at = F.timestamp_millis(F.when(F.col("at").between(YEAR_ONE * 1000, YEAR_9999 * 1000 + 999), F.col("at")))
+    order = ["at", "phone", "mac", "ip", "host", "category", "up_packets", "down_packets", "up_bytes", "down_bytes", "status"]
+    return typed.where(good).withColumn("at", at).select(*order), typed.where(~good).select(col)
 
 
 def parse_traffic(lines: DataFrame, col: str = "line") -> tuple[DataFrame, DataFrame]:
