@@ -70,7 +70,9 @@ def test_empty_mix_and_shards(spark, docs):
 
 def test_shards_are_near_equal_gapless_and_keep_equal_texts(spark):
     rng = random.Random(6)
+    # One text is too large for a shard, and one takes up most of a shard.
     rows = [(i, "x" * rng.randint(0, 400), 9) for i in range(6000)] + [(i, "hot " * 100, 9) for i in range(6000, 9000)]
+    rows += [(i, "warm " * 60, 9) for i in range(9000, 9700)]
     rows += [(1, None, 9), (1, None, 9), (None, "é", 9)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, shard int")
     got = sharding.assign_shards(docs, 8).collect()
