@@ -18,6 +18,7 @@ corpus gives an empty result; output columns replace input columns of the same n
 
 from __future__ import annotations
 
+import json
 from bisect import bisect_left
 from collections import Counter
 from zlib import crc32
@@ -78,9 +79,11 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str =
     held, starts = [0] * shards, []
     for r in sorted(sums, key=lambda r: (r["_place"], r["_part"])):
         shard = chosen[r["_place"]]
-        starts.append((r["_place"], r["_part"], shard, held[shard]))
+        starts.append({"_place": r["_place"], "_part": r["_part"], "_shard": shard, "_first": held[shard]})
         held[shard] += r["n"]
-    to = F.broadcast(docs.sparkSession.createDataFrame(starts, "_place int, _part int, _shard int, _first long"))
+    # As one literal, which Spark unfolds without Python workers.
+    to = F.broadcast(docs.sparkSession.range(1).select(F.inline(F.from_json(
+        F.lit(json.dumps(starts)), "array<struct<_place: int, _part: int, _shard: int, _first: long>>"))))
     within = F.row_number().over(Window.partitionBy("_place", "_part").orderBy(F.col(key), "_hash"))
     return (on_ring(hashed, F.col(key)).withColumn("_nth", within).join(to, ["_place", "_part"])
             .withColumns({"shard": F.col("_shard"), "slot": F.col("_first") + F.col("_nth") - 1})
