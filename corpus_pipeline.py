@@ -2,6 +2,10 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and returns a DataFrame, which is written as Parquet and
 read again as the next stage's ``docs``.  All but the last return the columns of ``documents``.
+
+Texts that are null or blank, or have few words, go in the first stage; of repeated rows and copies one stays.
+Rows with a null id, source or other column are treated like any others, and empty tables give an empty
+result.
 """
 
 from __future__ import annotations
