@@ -33,7 +33,7 @@ def load_documents(spark: SparkSession, path: str, schema: StructType = ORDER_DO
     parsed = text.select(
         "value",
         F.from_json("value", schema, {"mode": "PERMISSIVE"}).alias("doc"),
-        F.trim("value").startswith("{").alias("_is_object"),
+        F.btrim("value", F.lit(" \t\r\n")).startswith("{").alias("_is_object"),
         # The strict parser also refuses objects that repeat a key, which are objects all the same.
         (F.try_parse_json("value").isNotNull() | (F.size(keys) > F.size(F.array_distinct(keys)))).alias("_parses"),
     )

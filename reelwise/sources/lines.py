@@ -78,13 +78,6 @@ def int_field(line: Column, pos: int, sep: str = "\t") -> Column:
     return F.when(raw.rlike(_SIGNED_INTEGER), raw.try_cast("int"))
 
 
-def parse_review_lines(lines: DataFrame, field: int, name: str, col: str = "line") -> tuple[DataFrame, DataFrame]:
-    """Review lines with one integer field pulled out as ``name``; lines without it are set aside."""
-    parsed = lines.select(F.col(col).alias("line"), int_field(F.col(col), field).alias(name))
-    return (parsed.where(F.col(name).isNotNull()),
-            parsed.where(F.col(name).isNull()).select("line", F.lit(f"field {field} not an integer").alias("reason")))
-
-
 def parse_friend_lines(lines: DataFrame, col: str = "line") -> tuple[DataFrame, DataFrame]:
     """``user:f1,f2`` lines to distinct (user, friend) edges; lines without ':' are set aside.
     Friends are trimmed of outer spaces, empty ones dropped; a user's several lines are pooled."""

@@ -13,7 +13,3 @@ def read_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet",
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(f"{base.rstrip('/')}/{name}.{fmt}")
-
-
-def read_tables(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, base, n) for n in names]

@@ -4,6 +4,7 @@ import pytest
 
 from reelwise.operators import catalog
 from reelwise.plans import batch_jobs
+from reelwise.sources.documents import load_documents
 
 
 @pytest.fixture()
@@ -27,3 +28,9 @@ def test_ratings_beyond_the_calendar_have_no_month(spark):
     ratings = spark.createDataFrame([(1, 7, 4.0, 10**15), (2, 7, 4.0, -10**15), (3, 7, 4.0, 1706745599)], "uid long, mid long, score double, timestamp long")
     got = {(r.yearmonth, r["count"]) for r in catalog.monthly_rating_counts(ratings).collect()}
     assert got == {(None, 2), (202401, 1)}
+
+
+def test_white_space_before_a_document_is_allowed(spark, tmp_path):
+    (tmp_path / "orders.json").write_text('\t{"order_no": "1"}\n \t[1]\n')
+    documents, rejected = load_documents(spark, str(tmp_path / "orders.json"))
+    assert [r.order_no for r in documents.collect()] == ["1"] and [r.line for r in rejected.collect()] == [" \t[1]"]
