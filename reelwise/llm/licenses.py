@@ -10,8 +10,8 @@ places and never suppressed.
 Everything is a DataFrame expression on the row's own text: nothing is shuffled, and no row depends
 on another.
 
-Defined results: null, blank and wordless texts have no words and no labels, and score 0; repeated
-rows are judged alike; an empty table gives an empty result; output columns replace input columns of
+Defined results: null, blank and wordless texts have no words and no labels, and score 0; very long
+texts and those full of matches take time in proportion to their length; repeated rows are judged alike; an empty table gives an empty result; output columns replace input columns of
 the same name.
 """
 
@@ -21,8 +21,14 @@ from itertools import product
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from reelwise.llm.text import bind
+
 #: Priorities go from 1 to this.
 PRIORITIES = 9
+#: Detections that are judged in one part.
+PART = 512
+# Stand around matches; words never hold control characters.
+_OPEN, _CLOSE = "\x01", "\x02"
 #: Phrases whose places are always counted, and their labels.
 BASE = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
@@ -131,21 +137,17 @@ def _regex(wording: str) -> str:
     return f" {wording}(?= )"
 
 
-def _n_spaces(text: Column) -> Column:
-    return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
-
-
 def _places(line: Column, pattern: Column) -> Column:
-    """First word and one past the last word of every match; each word of ``line`` follows a space."""
-    skipped = F.transform(F.split(line, pattern), _n_spaces)
-    found = F.transform(F.regexp_extract_all(line, pattern, F.lit(0)), _n_spaces)
+    """First word and one past the last word of every match; each word of ``line`` follows a space.
+
+    Matches are put between two control characters, which no word holds, and the words that got one are
+    looked up, so the work grows with the length of the text and not with matches times length.
+    """
+    marked = F.regexp_replace(line, pattern, F.lit(f"{_OPEN}$0{_CLOSE}"))
+    with_mark = lambda words, mark: F.filter(F.transform(words, lambda w, i: F.when(F.contains(w, F.lit(mark)), i)), F.isnotnull)
+    spans = lambda words: F.arrays_zip(with_mark(words, _OPEN).alias("start"), with_mark(words, _CLOSE).alias("end"))
     none = F.array().cast("array<struct<start:int,end:int>>")
-    # What is skipped and what is found take turns along the text.
-    steps = F.filter(F.arrays_zip(skipped.alias("skip"), found.alias("take")), lambda x: x["take"].isNotNull())
-    walked = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), lambda a, x: F.struct(
-        (a["at"] + x["skip"] + x["take"]).alias("at"),
-        F.array_append(a["spans"], F.struct((a["at"] + x["skip"]).alias("start"), (a["at"] + x["skip"] + x["take"]).alias("end"))).alias("spans")))
-    return walked["spans"]
+    return bind(marked, lambda m: F.when(F.contains(m, F.lit(_OPEN)), bind(F.split(m, " "), spans)).otherwise(none))
 
 
 def unsuppressed(found: Column) -> Column:
@@ -153,13 +155,13 @@ def unsuppressed(found: Column) -> Column:
     wider one of their own.
 
     Whatever can suppress a detection comes before it in order of start, width and priority.  So one
-    pass is enough, which remembers the interval that reaches furthest for each priority.
+    pass is enough, which remembers the interval that reaches furthest for each priority.  It writes one
+    sign a detection, 1 if it stands, and in parts of ``PART``: every step copies what was written so far.
     """
     order = F.array_sort(F.transform(found, lambda d: F.struct(
         d["start"].alias("start"), (-d["end"]).alias("back"), (-d["priority"]).alias("rank"), d["label"].alias("label"))))
-    kind = "struct<start:int,back:int,rank:int,label:string>"
     begin = F.struct(F.array_repeat(F.struct(F.lit(0).alias("end"), F.lit(0).alias("start")), PRIORITIES).alias("reach"),
-                     F.lit(None).cast(kind).alias("last"), F.array().cast(f"array<{kind}>").alias("kept"))
+                     F.lit(None).cast("struct<start:int,back:int,rank:int,label:string>").alias("last"), F.lit("").alias("signs"))
 
     def step(a: Column, d: Column) -> Column:
         end, at = -d["back"], -d["rank"] - 1
@@ -170,9 +172,20 @@ def unsuppressed(found: Column) -> Column:
             F.transform(a["reach"], lambda r, p: F.when((p == at) & (r["end"] < end), F.struct(end.alias("end"), d["start"].alias("start")))
                         .otherwise(r)).alias("reach"),
             d.alias("last"),
-            F.when(within | wider | d.eqNullSafe(a["last"]), a["kept"]).otherwise(F.array_append(a["kept"], d)).alias("kept"))
+            F.concat(a["signs"], F.when(within | wider | d.eqNullSafe(a["last"]), "0").otherwise("1")).alias("signs"))
+
+    def add_part(a: Column, part: Column) -> Column:
+        fresh = F.struct(a["reach"].alias("reach"), a["last"].alias("last"), F.lit("").alias("signs"))
+        return bind(F.aggregate(part, fresh, step), lambda b: F.struct(
+            b["reach"].alias("reach"), b["last"].alias("last"), F.concat(a["signs"], b["signs"]).alias("signs")))
+
+    def standing(ds: Column) -> Column:
+        parts = F.transform(F.sequence(F.lit(0), F.floor(F.size(ds) / PART).cast("int")), lambda i: F.slice(ds, i * PART + 1, F.lit(PART)))
+        signs = F.aggregate(parts, begin, add_part, lambda a: F.split(a["signs"], ""))
+        return bind(signs, lambda s: F.filter(ds, lambda d, i: F.get(s, i) == "1"))
 
-    return F.transform(F.aggregate(order, begin, step, lambda a: a["kept"]), lambda d: F.struct(
+    kept = F.when(F.size(found) > 0, bind(order, standing)).otherwise(F.slice(order, 1, 0))
+    return F.transform(kept, lambda d: F.struct(
         d["label"].alias("label"), (-d["rank"]).alias("priority"), d["start"].alias("start"), (-d["back"]).alias("end")))
 
 

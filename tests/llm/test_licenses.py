@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -72,3 +73,16 @@ def test_suppression_equals_comparing_all_pairs(spark):
 
 def test_empty_table(spark):
     assert scan(spark, []) == []
+
+
+def test_long_repetitive_text_takes_linear_time(spark):
+    scan(spark, ["cc by"])
+    times = []
+    for n in (20_000, 200_000):
+        began = time.monotonic()
+        row, = scan(spark, ["cc by " * n])
+        times.append(time.monotonic() - began)
+        assert (row["n_words"], row["n_base"], row["first_word"], row["last_word"]) == (2 * n, n, 0, 2 * n - 2)
+        assert [d["start"] for d in row["detections"]] == list(range(0, 2 * n, 2))
+        assert row["labels"] == "cc-by"
+    assert times[1] < 30 * max(times[0], 1), times
