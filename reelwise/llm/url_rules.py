@@ -7,9 +7,12 @@ become rules.  A mined rule is dropped if a part of its tokens already says the
 Rules stand in an inverted index under one of their tokens, so a URL only meets rules that share a
 token with it; the surest rule wins, and ``allow`` where none fits.
 
-A URL has one token for each part of it that ``url_tokens`` names, so even a third of all rows being one
-URL adds at most ``2 ** PARTS`` combinations, and every frequent one needs its support: the number of
-mined rules has a bound that doesn't grow with the corpus.
+Every part of a URL gives tokens: host labels, path parts, words within them and names of query
+parameters.  Only tokens of enough support enter FP-growth.  Two kinds needn't: one that always goes with
+one verdict is a rule by itself, which makes any combination with it needless; and of tokens that are in
+exactly the same URLs one stands for all.  Without these, a long path that many URLs share would make a
+combination of each of its subsets.  Every rule needs its support, so the number of rules has a bound that
+doesn't grow with the corpus.
 
 Defined results: a null URL, or one without ``://``, has an empty host and path, fits no rule and is
 allowed; repeated rows are judged alike; without labels all unruled URLs are allowed; an empty table
@@ -23,7 +26,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 #: Share of the judged URLs that must hold a combination, and share of those with the rule's verdict.
 SUPPORT, CONFIDENCE = 0.01, 0.9
-PARTS = 7
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -46,32 +48,42 @@ def fitting_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> tu
     return rule, verdict
 
 
-def url_tokens(host: Column, path: Column) -> Column:
-    """Up to ``PARTS`` different tokens: top-level domain, site, host name, first, second and last
-    part of the path, and the kind of file; digits count as one sign."""
-    names = F.split(host, r"\.")
-    steps = F.filter(F.split(path, "/"), lambda s: s != "")
-    n = F.size(steps)
-    no_digits = lambda c: F.regexp_replace(c, "[0-9]+", "0")
-    parts = {
-        "top": F.element_at(names, -1), "site": F.when(F.size(names) > 1, F.array_join(F.slice(names, -2, 2), ".")),
-        "name": F.when(F.size(names) > 2, F.get(names, F.size(names) - 3)),
-        "first": no_digits(F.get(steps, F.lit(0))), "second": no_digits(F.get(steps, F.lit(1))),
-        "last": F.when(n > 2, no_digits(F.get(steps, n - 1))), "kind": F.nullif(F.regexp_extract(path, r"\.([a-zA-Z]{1,5})$", 1), F.lit("")),
+def url_tokens(url: Column) -> Column:
+    """The different tokens of a URL: top-level domain, site, further host labels, path parts, words
+    within them and names of query parameters; digits in a path part count as one sign."""
+    host, path = split_url(url)
+    labels = F.split(host, r"\.")
+    n = F.size(labels)
+    steps = F.split(path, "/")
+    query = F.split(F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1), "&")
+    tokens = {
+        "top": F.slice(labels, -1, 1), "site": F.when(n > 1, F.array(F.array_join(F.slice(labels, -2, 2), "."))).otherwise(F.array(F.lit(""))),
+        "host": F.slice(labels, F.lit(1), F.greatest(n - 2, F.lit(0))), "path": F.transform(steps, lambda s: F.regexp_replace(s, "[0-9]+", "0")),
+        "word": F.flatten(F.transform(steps, lambda s: F.filter(F.split(s, r"[^\p{L}]+"), lambda w: w != s))),
+        "query": F.transform(query, lambda q: F.substring_index(q, "=", 1)),
     }
-    return F.array_compact(F.array(*[F.concat(F.lit(f"{k}="), F.nullif(v, F.lit(""))) for k, v in parts.items()]))
+    named = lambda kind, values: F.transform(F.filter(values, lambda v: v != ""), lambda v: F.concat(F.lit(f"{kind}="), v))
+    return F.array_distinct(F.concat(*[named(kind, values) for kind, values in tokens.items()]))
 
 
 def mine_rules(judged: DataFrame, support: float = SUPPORT, confidence: float = CONFIDENCE) -> DataFrame:
     """``tokens, verdict, confidence, support`` of the association rules in ``judged`` (columns
-    ``tokens`` and ``verdict``), without those that a rule on fewer tokens makes needless."""
+    ``url``, ``tokens`` and ``verdict``), without those that a rule on fewer tokens makes needless."""
+    n_urls = judged.agg(F.count(F.lit(1))).scalar()
+    frequent = (judged.select("verdict", F.xxhash64("url").alias("at"), F.explode("tokens").alias("token")).groupBy("token")
+                .agg(F.count(F.lit(1)).alias("n"), F.bit_xor("at").alias("where"), F.min("verdict").alias("verdict"), F.max("verdict").alias("other"))
+                .where(F.col("n") >= F.ceil(F.lit(support) * n_urls)))
+    sure = frequent.where("verdict = other").select(
+        F.array("token").alias("tokens"), "verdict", F.lit(1.0).alias("confidence"), (F.col("n") / n_urls).alias("support"))
+    mixed = (frequent.where("verdict <> other").groupBy("n", "where").agg(F.min(F.struct(F.length("token"), "token"))["token"].alias("token"))
+             .agg(F.collect_list("token")).scalar())
     # Equal baskets are the rule on large hosts; FP-growth merges them before it shuffles trees.
-    baskets = judged.select(F.array_append("tokens", F.concat(F.lit("verdict="), "verdict")).alias("items"))
+    baskets = judged.select(F.array_append(F.array_intersect("tokens", mixed), F.concat(F.lit("verdict="), "verdict")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
     rules = (model.associationRules.where(F.get("consequent", F.lit(0)).startswith("verdict="))
              .where(~F.exists("antecedent", lambda t: t.startswith("verdict=")))
              .select(F.array_sort("antecedent").alias("tokens"), F.substring(F.get("consequent", F.lit(0)), 9, 100).alias("verdict"),
-                     "confidence", "support"))
+                     "confidence", "support").union(sure))
     wider = rules.select(F.col("tokens").alias("_tokens"), F.col("verdict").alias("_verdict"), F.col("confidence").alias("_confidence"))
     # Every rule meets just the rules on its own tokens less one: frequent sets hold all their parts.
     parts = rules.withColumn("_tokens", F.explode(F.transform("tokens", lambda t: F.array_remove("tokens", t))))
@@ -100,8 +112,8 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str]], url: str = "url"
     rule, verdict = fitting_rule(host, path, rules)
     own_host, own_path = split_url(F.col("url"))
     own_rule, own_verdict = fitting_rule(own_host, own_path, rules)
-    known = urls.select("url", url_tokens(own_host, own_path).alias("tokens"), own_rule.alias("rule"), own_verdict.alias("verdict"))
-    mined = mine_rules(known.where("rule IS NOT NULL"))
+    known = urls.select("url", url_tokens(F.col("url")).alias("tokens"), own_rule.alias("rule"), own_verdict.alias("verdict"))
+    mined = mine_rules(known.where("rule IS NOT NULL").select("url", "tokens", "verdict"))
     told = judge_by_rules(known.where("rule IS NULL").select("url", "tokens"), mined).select(
         F.col("url").alias("_url"), F.col("verdict").alias("_verdict"), F.col("confidence").alias("_confidence"))
     return (pages.join(told, F.col(url) == F.col("_url"), "left")
