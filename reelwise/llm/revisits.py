@@ -7,7 +7,8 @@ headers, updated by those of the revisit that a not-modified answer may change.
 
 Time is cut into blocks.  A revisit looks for a response in its own block first and then at the last
 response of all earlier blocks, of which there is one row a URL and block.  So the captures of a URL
-that makes up much of an archive are spread over many tasks.
+that makes up much of an archive are spread over many tasks.  Records without a URL or a time can't be
+resolved, and are spread by their ids.
 
 Defined results: a revisit without an earlier response has status ``missing``, and one whose validators
 disagree ``mismatch``; both keep their own headers.  Records at the same instant don't count as earlier;
@@ -20,7 +21,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-BLOCK_SECONDS = 86_400
+#: An hour, so that ten years of captures of one URL are spread over some 90,000 blocks.
+BLOCK_SECONDS = 3600
+#: Groups over which captures without a time are spread.
+TIMELESS = 4096
 #: Query parameters that don't change a page: campaign tags and session ids.
 IDLE_PARAMETERS = r"^(utm_[a-z]+|gclid|fbclid|msclkid|phpsessid|jsessionid|sid|sessionid)(=.*)?$"
 #: Headers of a not-modified answer that say nothing about the stored page.
@@ -58,15 +62,17 @@ def resolve_revisits(records: DataFrame, block_seconds: int = BLOCK_SECONDS) ->
     time = F.unix_micros(F.col("captured_at").cast("timestamp"))
     rows = records.where("kind IN ('response', 'revisit')").select(
         "record_id", "captured_at", "kind", F.coalesce("headers", none).alias("headers"), time.alias("time"),
-        canonical_url(F.col("url")).alias("canonical_url"), F.floor(time / (block_seconds * 1_000_000)).alias("block"))
+        canonical_url(F.col("url")).alias("canonical_url"),
+        F.coalesce(F.floor(time / (block_seconds * 1_000_000)), F.pmod(F.xxhash64("record_id"), F.lit(TIMELESS))).alias("block"))
+    rows = rows.withColumn("page", F.coalesce("canonical_url", F.concat(F.lit("?"), F.xxhash64("record_id"))))
     response = F.when((F.col("kind") == "response") & F.col("time").isNotNull() & F.col("canonical_url").isNotNull(),
                       F.struct("time", F.col("record_id").alias("id"), "captured_at", F.struct("headers").alias("with")))
     rows = rows.withColumn("own", response)
-    key = ["canonical_url", "block"]
+    key = ["page", "block"]
     earlier = lambda *by: Window.partitionBy(*by[:-1]).orderBy(by[-1]).rangeBetween(Window.unboundedPreceding, -1)
     # A block with revisits only needs a row too, to carry what came before it.
-    blocks = rows.where("canonical_url IS NOT NULL AND block IS NOT NULL").groupBy(*key).agg(F.max("own").alias("last"))
-    before = blocks.select(*key, F.max("last").over(earlier("canonical_url", "block")).alias("before"))
+    blocks = rows.where("canonical_url IS NOT NULL AND time IS NOT NULL").groupBy(*key).agg(F.max("own").alias("last"))
+    before = blocks.select(*key, F.max("last").over(earlier("page", "block")).alias("before"))
     within = rows.withColumn("within", F.max("own").over(earlier(*key, "time"))).where("kind = 'revisit'")
     found = within.join(before, key, "left").withColumn("found", F.when(F.col("time").isNotNull(), F.coalesce("within", "before")))
     stored = F.col("found.with.headers")

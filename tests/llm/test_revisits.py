@@ -50,3 +50,11 @@ def test_canonical_urls_and_empty_table(spark):
     urls = spark.createDataFrame([(u,) for u in same], "url string").select(canonical_url(F.col("url"))).collect()
     assert {r[0] for r in urls} == {"ex.com/?a=2&b=1"}
     assert resolve_revisits(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_repeated_records_are_resolved_alike_and_records_without_url_are_missing(spark):
+    rows = [(1, "http://h.example/", START, "response", [("a", "b")], 0), (2, "http://h.example/", START + timedelta(days=3), "revisit", None, 0)] * 2
+    rows += [(i, None, START + timedelta(seconds=i % 7), ("response", "revisit")[i % 2], None, 0) for i in range(10, 310)]
+    got = resolve_revisits(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [(r["status"], r["response_id"]) for r in got if r["record_id"] == 2] == [("resolved", 1)] * 2
+    assert sorted(r["record_id"] for r in got if r["status"] == "missing") == list(range(11, 310, 2))
