@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from reelwise.operators import batch, graph
+from reelwise.operators import baskets, batch, graph
 from reelwise.operators.joins import map_side_join as _map_side_join, reduce_side_join as _reduce_side_join
 from reelwise.session import run_dir
 from reelwise.sources.files import pack_small_files, read_by_source
@@ -142,6 +142,25 @@ QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY price DESC NULLS LAST,
 """
 
 
+def basket_rules(spark: SparkSession, base: str, min_orders: int = 3) -> DataFrame:
+    """Which products are bought together, for suggestions in a shop."""
+    return baskets.basket_rules(read_table(spark, base, "purchases"), min_orders)
+
+
+BASKET_RULES_SQL = """
+WITH RECURSIVE line AS (SELECT DISTINCT order_id, pid FROM purchases),
+part(order_id, items) AS (
+    SELECT order_id, [pid] FROM line
+    UNION ALL SELECT order_id, list_append(items, pid) FROM part JOIN line USING (order_id) WHERE pid > items[-1]),
+n AS (SELECT items, count(*) AS orders FROM part GROUP BY items),
+rule AS (SELECT list_filter(items, lambda x: x <> c) AS antecedent, c AS consequent, orders
+         FROM (SELECT items, orders, unnest(items) AS c FROM n WHERE orders >= 3 AND len(items) > 1))
+SELECT r.antecedent, r.consequent, r.orders, r.orders / a.orders AS confidence,
+       r.orders / a.orders * (SELECT count(DISTINCT order_id) FROM purchases) / c.orders AS lift
+FROM rule r JOIN n a ON a.items = r.antecedent JOIN n c ON c.items = [r.consequent]
+"""
+
+
 def map_side_join(spark: SparkSession, base: str) -> DataFrame:
     """Every order line with its latest product version; unknown products give nulls."""
     joined = _map_side_join(read_table(spark, base, "purchases"), read_table(spark, base, "products"))

@@ -2,6 +2,7 @@
 
 import pytest
 
+from reelwise.operators.baskets import basket_rules
 from reelwise.plans import batch_jobs as B
 from tests.conftest import assert_same_rows, duck
 
@@ -18,6 +19,7 @@ CASES = [
     ("common_friends", B.common_friends, B.COMMON_FRIENDS_SQL),
     ("sort_distinct_pairs", B.sort_distinct_pairs, B.SORT_DISTINCT_PAIRS_SQL),
     ("group_by_bands", B.group_by_bands, B.GROUP_BY_BANDS_SQL),
+    ("basket_rules", B.basket_rules, B.BASKET_RULES_SQL),
     ("page_rows", B.page_rows, B.PAGE_ROWS_SQL),
 ]
 
@@ -40,3 +42,12 @@ def test_salted_join_equals_plain_join_with_a_hot_key(spark):
         exp = sorted(map(tuple, left.join(right, "k", how).select("k", "a", "b").collect()),
                      key=lambda r: (r[0], r[1], str(r[2])))
         assert got == exp
+
+
+def test_rules_of_small_baskets_and_of_none(spark):
+    lines = [(o, p) for o in "abc" for p in ("p1", "p2", "p2")] + [("d", "p2")]
+    table = spark.createDataFrame(lines, "order_id string, pid string")
+    got = {(*r["antecedent"], r["consequent"], *r[2:]) for r in basket_rules(table, 3).collect()}
+    assert got == {("p1", "p2", 3, 1.0, 1.0), ("p2", "p1", 3, 0.75, 1.0)}
+    assert basket_rules(table, 4).collect() == basket_rules(table.where("order_id = 'd'"), 3).collect() == []
+    assert basket_rules(table.limit(0), 3).collect() == []
