@@ -111,3 +111,13 @@ def test_parameter_search_finds_the_planted_rank(spark):
     got = A.als_grid_search(ratings, ranks=(1, 3), regs=(1.0, 0.001), iters=8).collect()
     assert len(got) == 4 and all(r["n"] == 500 for r in got)
     assert [(r["rank"], r["reg"]) for r in got if r["best"]] == [(3, 0.001)]
+
+
+def test_factorisation_of_no_ratings_gives_nothing(spark):
+    from reelwise.operators import als
+    ratings = spark.createDataFrame([(1, 2, None)], "uid long, mid long, score double")
+    for table in (ratings, ratings.limit(0)):
+        model, maps = als.als_train(table, rank=2, iters=1)
+        assert als.als_predict(model, maps, ratings).collect() == []
+        assert als.als_user_recs(model, maps).collect() == []
+        assert als.item_factors(model, maps).collect() == []
