@@ -11,7 +11,7 @@ from reelwise.operators.catalog import genre_top_movies
 from reelwise.operators.ranking import top_n_per_group
 from reelwise.functions.text import clean_text
 from reelwise.functions.times import YEAR_9999, YEAR_ONE, epoch_seconds_utc, epoch_to_yearmonth
-from reelwise.operators.similarity import item_similarity
+from reelwise.operators.similarity import Similarity
 from reelwise.session import run_dir
 from reelwise.sources.sinks import path_exists
 from reelwise.sources.tables import read_table
@@ -147,23 +147,21 @@ SELECT uid, CAST(rank AS INTEGER) AS rank, mid, score, timestamp FROM (
 """
 
 
-def _sims(spark: SparkSession, base: str, threshold: float) -> DataFrame:
+def _sims(spark: SparkSession, base: str, threshold: float) -> Similarity:
     vectors = read_table(spark, base, "embeddings").select(F.col("vec_id").alias("mid"), F.col("embedding").alias("vec"))
-    return item_similarity(vectors, threshold)
+    return Similarity(vectors, threshold)
 
 
-def live_recommendations(spark: SparkSession, folder: str, glob: str, ratings: DataFrame, sims: DataFrame,
+def live_recommendations(spark: SparkSession, folder: str, glob: str, ratings: DataFrame, sims: Similarity,
                          out: str, threshold: float = SIM_THRESHOLD, k: int = CANDIDATES,
                          files_per_batch: int | None = None, fold_every: int = 50) -> str:
     """Live job: per batch, each touched user's list is rebuilt from the film of their latest
     event: its unseen neighbours, scored by the user's recent ratings.  Every touched user's
     row in ``{out}/recs/batch_id=N`` is replaced, even by an empty list; a replayed batch
     rewrites the same folder, so replays are harmless.  Users are spread over buckets, and a batch
-    reads only the films of its users' buckets, and likewise the similar films of its own films'
-    buckets.  ``fold_every`` batches, the stored lists and films are folded into a snapshot, so no
-    batch reads many old folders."""
-    sims.withColumn("fbucket", user_bucket("mid")).repartition(STATE_BUCKETS, "fbucket").sortWithinPartitions("fbucket", "mid") \
-        .write.mode("overwrite").partitionBy("fbucket").parquet(f"{out}/sims")
+    reads only the films of its users' buckets.  Similarities are computed from the films' factors, for
+    the batch's own films only.  ``fold_every`` batches, the stored lists and films are folded into a
+    snapshot, so no batch reads many old folders."""
     history = ratings.select("uid", "mid").distinct().withColumn("ubucket", user_bucket())
     history.repartition(STATE_BUCKETS, "ubucket").sortWithinPartitions("ubucket", "uid") \
         .write.mode("overwrite").partitionBy("ubucket").parquet(f"{out}/history")
@@ -181,13 +179,8 @@ def live_recommendations(spark: SparkSession, folder: str, glob: str, ratings: D
         buckets = [r[0] for r in last.select(user_bucket().alias("b")).distinct().collect()]
         rated = spark.read.schema("uid long, mid long, ubucket int").parquet(f"{out}/history").where(F.col("ubucket").isin(buckets))
         seen = rated.select("uid", "mid").unionByName(stored.seen_films(buckets, batch_id)).join(last.select("uid"), "uid", "left_semi")
-        films = [r[0] for r in recent.select("mid").unionByName(last.select("mid")).select(user_bucket("mid")).distinct().collect()]
-        edges = (spark.read.schema("mid long, sim_mid long, sim double, fbucket int").parquet(f"{out}/sims")
-                 .where(F.col("fbucket").isin(films)).drop("fbucket"))
-        cands = serving.unseen_candidates(last, edges, seen, k)
-        # Pairs are stored either way round; from the recent films to the candidates, few are read.
-        to_recent = edges.select(F.col("sim_mid").alias("mid"), F.col("mid").alias("sim_mid"), "sim")
-        scored = serving.score_candidates(cands, recent, to_recent, threshold)
+        cands = serving.unseen_candidates(last, sims, seen, k)
+        scored = serving.score_by_factors(cands, recent, sims._replace(threshold=threshold))
         ranked = top_n_per_group(scored, ["uid"], [F.desc("score"), F.asc("mid")], None)
         packed = serving.pack_recs_text(ranked)
         touched = last.select("uid").join(packed, "uid", "left").select("uid", F.coalesce("recs", F.lit("")).alias("recs"))
