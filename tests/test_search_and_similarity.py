@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelwise.operators import search
+from reelwise.operators import search, similarity
 from reelwise.operators.similarity import item_similarity, item_similarity_lsh
 from reelwise.plans import recommend, search_jobs
 from tests.conftest import assert_same_rows, duck
@@ -127,3 +127,15 @@ def test_search_jobs_run(spark, odd, job):
     df = getattr(search_jobs, job)(spark, odd)
     rows = df.collect()
     assert rows and len(set(map(tuple, rows))) == len(rows)
+
+
+def test_lsh_finds_a_pair_once_however_many_buckets_it_shares(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_ROWS", 30)
+    rng = np.random.default_rng(4)
+    vectors = spark.createDataFrame([(i, rng.normal(size=8).tolist()) for i in range(200)], "mid long, vec array<double>")
+    exact = {(r.mid, r.sim_mid): r.sim for r in item_similarity(vectors, 0.3).collect()}
+    found = item_similarity_lsh(vectors, 0.3)
+    # Buckets are compared by blocks, so the plan has no join whose rows are all candidates.
+    assert "FlatMapCoGroupsInPandas" in found._jdf.queryExecution().toString()
+    rows = [(r.mid, r.sim_mid) for r in found.collect()]
+    assert len(rows) == len(set(rows)) >= 0.9 * len(exact) and set(rows) <= set(exact)
