@@ -2,6 +2,7 @@
 
 import pytest
 
+from reelwise.operators import baskets
 from reelwise.operators.baskets import basket_rules
 from reelwise.plans import batch_jobs as B
 from tests.conftest import assert_same_rows, duck
@@ -51,3 +52,13 @@ def test_rules_of_small_baskets_and_of_none(spark):
     assert got == {("p1", "p2", 3, 1.0, 1.0), ("p2", "p1", 3, 0.75, 1.0)}
     assert basket_rules(table, 4).collect() == basket_rules(table.where("order_id = 'd'"), 3).collect() == []
     assert basket_rules(table.limit(0), 3).collect() == []
+
+
+def test_baskets_are_spread_over_trees_of_bounded_size(spark, monkeypatch):
+    lines = spark.createDataFrame([(f"o{i}", f"p{(i + j) % 7}") for i in range(60) for j in range(3)], "order_id string, pid string")
+    want = sorted(map(str, basket_rules(lines, 3).collect()))
+    trees, fit = [], baskets.FPGrowth.fit
+    monkeypatch.setattr(baskets, "BASKETS", 5)
+    monkeypatch.setattr(baskets.FPGrowth, "fit", lambda self, rows: trees.append((self.getNumPartitions(), rows.rdd.getNumPartitions())) or fit(self, rows))
+    assert sorted(map(str, basket_rules(lines, 3).collect())) == want != []
+    assert trees == [(12, 12)]
