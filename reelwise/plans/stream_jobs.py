@@ -162,9 +162,8 @@ def live_recommendations(spark: SparkSession, folder: str, glob: str, ratings: D
     reads only the films of its users' buckets.  Similarities are computed from the films' factors, for
     the batch's own films only.  ``fold_every`` batches, the stored lists and films are folded into a
     snapshot, so no batch reads many old folders."""
-    history = ratings.select("uid", "mid").distinct().withColumn("ubucket", user_bucket())
-    history.repartition(STATE_BUCKETS, "ubucket").sortWithinPartitions("ubucket", "uid") \
-        .write.mode("overwrite").partitionBy("ubucket").parquet(f"{out}/history")
+    history = ratings.select("uid", "mid", user_bucket().alias("ubucket")).repartition(STATE_BUCKETS, "ubucket").distinct()
+    history.sortWithinPartitions("ubucket", "uid").write.mode("overwrite").partitionBy("ubucket").parquet(f"{out}/history")
     valid, _ = R.parse_events(R.extract_payloads(R.read_log_stream(spark, folder, glob, files_per_batch)))
     table = RecentStateTable(spark, f"{out}/state", R.RECENT_K)
     stored = ListSnapshots(spark, out)
