@@ -181,8 +181,8 @@ def live_recommendations(spark: SparkSession, folder: str, glob: str, ratings: D
         cands = serving.unseen_candidates(last, sims, seen, k)
         scored = serving.score_by_factors(cands, recent, sims._replace(threshold=threshold))
         ranked = top_n_per_group(scored, ["uid"], [F.desc("score"), F.asc("mid")], None)
-        packed = serving.pack_recs_text(ranked)
-        touched = last.select("uid").join(packed, "uid", "left").select("uid", F.coalesce("recs", F.lit("")).alias("recs"))
+        touched = last.select("uid").join(serving.pack_lists(ranked, "uid"), "uid", "left").select(
+            "uid", F.coalesce(serving.recs_text("recs"), F.lit("")).alias("recs"))
         touched.write.mode("overwrite").parquet(f"{out}/recs/batch_id={batch_id}")
         if (batch_id + 1) % fold_every == 0:
             stored.fold()
