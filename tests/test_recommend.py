@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from reelwise.operators import als as A
 from reelwise.operators import serving
-from reelwise.operators.similarity import item_similarity
+from reelwise.operators.ranking import top_n_per_group
+from reelwise.operators.similarity import Similarity, item_similarity
 from reelwise.plans import recommend as R
 from tests.conftest import assert_same_rows, duck
 
@@ -121,3 +122,14 @@ def test_factorisation_of_no_ratings_gives_nothing(spark):
         assert als.als_predict(model, maps, ratings).collect() == []
         assert als.als_user_recs(model, maps).collect() == []
         assert als.item_factors(model, maps).collect() == []
+
+
+def test_scores_can_be_ranked_without_moving_them_again(spark):
+    cands = spark.createDataFrame([(1, 2), (1, 3)], "uid long, sim_mid long")
+    recent = spark.createDataFrame([(1, 4, 5.0)], "uid long, mid long, score double")
+    factors = spark.createDataFrame([(2, [1.0, 0.0]), (3, [1.0, 1.0]), (4, [1.0, 0.0])], "mid long, vec array<double>")
+    scored = serving.score_by_factors(cands, recent, Similarity(factors, 0.2))
+    ranked = serving.pack_lists(top_n_per_group(scored, ["uid"], [F.desc("score"), F.asc("mid")], None), "uid")
+    assert [[e["mid"] for e in r["recs"]] for r in ranked.collect()] == [[2, 3]]
+    plan = scored.sparkSession._jvm.PythonSQLUtils.explainString(ranked._jdf.queryExecution(), "simple")
+    assert plan.split("Initial Plan")[-1].split("FlatMapCoGroupsInPandas")[0].count("Exchange ") == 1
