@@ -1,6 +1,7 @@
 """Candidates, scoring, serving fallbacks and factorisation properties."""
 
 import math
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -124,6 +125,14 @@ def test_factorisation_of_no_ratings_gives_nothing(spark):
         assert als.item_factors(model, maps).collect() == []
 
 
+def test_best_films_come_from_the_factors_alone(spark):
+    model = SimpleNamespace(userFactors=spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0])], "id int, features array<float>"),
+                            itemFactors=spark.createDataFrame([(1, [2.0, 1.0]), (2, [3.0, 5.0]), (3, [3.0, 4.0])], "id int, features array<float>"))
+    maps = A.IdMaps(spark.createDataFrame([(70, 7), (80, 8), (80, 9)], "uid long, mid long"))
+    got = sorted(map(tuple, A.als_user_recs(model, maps, 2).collect()))
+    assert got == [(70, 1, 8, 3.0), (70, 2, 9, 3.0), (80, 1, 8, 5.0), (80, 2, 9, 4.0)]
+
+
 def test_scores_can_be_ranked_without_moving_them_again(spark):
     cands = spark.createDataFrame([(1, 2), (1, 3)], "uid long, sim_mid long")
     recent = spark.createDataFrame([(1, 4, 5.0)], "uid long, mid long, score double")
