@@ -139,3 +139,16 @@ def test_lsh_finds_a_pair_once_however_many_buckets_it_shares(spark, monkeypatch
     assert "FlatMapCoGroupsInPandas" in found._jdf.queryExecution().toString()
     rows = [(r.mid, r.sim_mid) for r in found.collect()]
     assert len(rows) == len(set(rows)) >= 0.9 * len(exact) and set(rows) <= set(exact)
+
+
+@pytest.mark.parametrize("block_rows", [1000, 150, 90])
+def test_blocks_of_items_meet_once(spark, block_rows):
+    rng = np.random.default_rng(5)
+    rows = rng.normal(size=(400, 3))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "mid long, vec array<double>")
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    expected = {(i, j) for i, j in np.argwhere(unit @ unit.T > 0.7).tolist() if i != j}
+    found = item_similarity(vectors, 0.7, block_rows=block_rows)
+    assert found.rdd.getNumPartitions() % 2 == 1  # a task for each block, however many pairs of blocks there are
+    got = [(r.mid, r.sim_mid) for r in found.collect()]
+    assert len(got) == len(set(got)) and set(got) == expected
