@@ -142,3 +142,20 @@ def test_scores_can_be_ranked_without_moving_them_again(spark):
     assert [[e["mid"] for e in r["recs"]] for r in ranked.collect()] == [[2, 3]]
     plan = scored.sparkSession._jvm.PythonSQLUtils.explainString(ranked._jdf.queryExecution(), "simple")
     assert plan.split("Initial Plan")[-1].split("FlatMapCoGroupsInPandas")[0].count("Exchange ") == 1
+
+
+def test_predictions_keep_every_row_and_its_other_columns(spark):
+    big = 2**60
+    model = SimpleNamespace(userFactors=spark.createDataFrame([(1, [1.0, 2.0]), (2, [0.0, 1.0])], "id int, features array<float>"),
+                            itemFactors=spark.createDataFrame([(1, [3.0, 1.0])], "id int, features array<float>"))
+    maps = A.IdMaps(spark.createDataFrame([(big + 1, 7), (big + 2, 7)], "uid long, mid long"))
+    rows = spark.createDataFrame([(big + 1, 7, 4.0), (big + 1, 7, 2.0), (big + 2, 7, 1.0), (big + 3, 7, 1.0), (big + 1, 8, 1.0)],
+                                 "uid long, mid long, score double")
+    got = sorted(map(tuple, A.with_predictions(model, maps, rows).collect()))
+    assert got == [(big + 1, 7, 2.0, 5.0), (big + 1, 7, 4.0, 5.0), (big + 2, 7, 1.0, 1.0)]
+
+
+def test_factors_of_many_users_go_to_few_blocks_of_films():
+    assert A.factor_blocks(48, 3_000_000, 100_000) == (48, 3)
+    assert A.factor_blocks(48, 100_000, 3_000_000) == (3, 48)
+    assert A.factor_blocks(4, 500, 500) == (10, 10)
