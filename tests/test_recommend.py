@@ -159,3 +159,12 @@ def test_factors_of_many_users_go_to_few_blocks_of_films():
     assert A.factor_blocks(48, 3_000_000, 100_000) == (48, 3)
     assert A.factor_blocks(48, 100_000, 3_000_000) == (3, 48)
     assert A.factor_blocks(4, 500, 500) == (10, 10)
+
+
+def test_rating_error_predicts_each_rating_where_it_is(spark, sf001, monkeypatch):
+    seen = []
+    predict = A.with_predictions
+    monkeypatch.setattr(A, "with_predictions", lambda model, maps, rows: seen.append(rows.columns) or predict(model, maps, rows))
+    scored = spark.read.parquet(f"{sf001}/ratings.parquet").where("score IS NOT NULL").count()
+    assert R.rating_error(spark, sf001).first()["n"] == scored
+    assert seen == [["uid", "mid", "score"]]
