@@ -168,3 +168,12 @@ def test_rating_error_predicts_each_rating_where_it_is(spark, sf001, monkeypatch
     scored = spark.read.parquet(f"{sf001}/ratings.parquet").where("score IS NOT NULL").count()
     assert R.rating_error(spark, sf001).first()["n"] == scored
     assert seen == [["uid", "mid", "score"]]
+
+
+def test_usual_scores_of_few_films_are_sent_to_the_ratings(spark, sf001, monkeypatch):
+    trained = []
+    train = A.als_train
+    monkeypatch.setattr(A, "als_train", lambda rows, *args: trained.append(
+        spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "simple")) or train(rows, *args))
+    A.holdout_error(spark.read.parquet(f"{sf001}/partner_ratings.parquet"))
+    assert "BroadcastHashJoin [mid" in trained[0] and "hashpartitioning(mid" not in trained[0].split("InMemoryRelation")[0]
