@@ -177,3 +177,14 @@ def test_usual_scores_of_few_films_are_sent_to_the_ratings(spark, sf001, monkeyp
         spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "simple")) or train(rows, *args))
     A.holdout_error(spark.read.parquet(f"{sf001}/partner_ratings.parquet"))
     assert "BroadcastHashJoin [mid" in trained[0] and "hashpartitioning(mid" not in trained[0].split("InMemoryRelation")[0]
+
+
+def test_scores_are_the_same_however_many_blocks_of_users(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    cands = spark.createDataFrame([(u, m) for u in range(12) for m in range(5)], "uid long, sim_mid long")
+    recent = spark.createDataFrame([(u, 5 + u % 4, float(u % 5 + 1)) for u in range(12)], "uid long, mid long, score double")
+    factors = spark.createDataFrame([(m, rng.random(3).tolist()) for m in range(9)], "mid long, vec array<double>")
+    scores = lambda: sorted((r.uid, r.mid, round(r.score, 9)) for r in serving.score_by_factors(cands, recent, Similarity(factors, 0.2)).collect())
+    one = scores()
+    monkeypatch.setattr(serving, "BLOCK_CANDIDATES", 10)
+    assert scores() == one != []
