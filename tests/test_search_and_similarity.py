@@ -122,6 +122,23 @@ def test_blend_takes_half_of_each(spark):
     assert [r["mid"] for r in rows] == [101, 102, 103, 201, 202, 203]
 
 
+def test_blend_computes_each_list_once(spark):
+    lists = [spark.range(n).selectExpr("id % 5 AS seed", "int(id div 5) + 1 AS rank", "id AS mid", "1.0D AS score") for n in (20, 30)]
+    plan = search.blend_lists(*lists)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Range (") == 2
+
+
+def test_blend_with_repeated_ranks_and_lists_of_one_side(spark):
+    kind = "seed long, rank int, mid long, score double"
+    # Seed 1 has every entry of its first list twice, seeds 2 and 3 have one list, and the missing seed has two.
+    a = spark.createDataFrame([(1, r, 10 + r, 0.5) for r in (1, 1, 2, 2)] + [(2, 1, 21, 0.5), (None, 1, 31, 0.5)], kind)
+    b = spark.createDataFrame([(1, 1, 41, 2.0), (3, 1, 42, 2.0), (3, 2, None, None), (None, 1, 43, 2.0)], kind)
+    got = sorted(map(tuple, search.blend_lists(a, b, 0.5).fillna(-1).collect()))
+    assert got == [(-1, 1, 31, 0.5, "cf"), (-1, 1, 43, 2.0, "content"), (1, 1, 11, 0.5, "cf"), (1, 1, 11, 0.5, "cf"), (1, 2, 12, 0.5, "cf"),
+                   (1, 2, 12, 0.5, "cf"), (1, 5, 41, 2.0, "content"), (2, 1, 21, 0.5, "cf"), (3, 1, 42, 2.0, "content")]
+    assert search.blend_lists(a.limit(0), b.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("job", ["fuzzy_title_search", "fuzzy_genre_search", "more_like_this", "hybrid_similar_movies"])
 def test_search_jobs_run(spark, odd, job):
     df = getattr(search_jobs, job)(spark, odd)
