load_raw_exports: parse each line of an export once

Symptom: The text exports were read and parsed three times: to find the ranges of the typed table, to write it, and to write the malformed lines.
Fix: The loaders can keep the parsed lines on the executors' disks. All three steps read them from there, and the job frees them afterwards.
Effect: at 1 GB of input CPU 1537 -> 771 s, shuffle 1.02 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 7.69 -> 6.70 GB, longest task 31 -> 18 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 7371 -> 3057 s, shuffle 6.22 -> 6.22 GB, spill 0.00 -> 0.00 GB, read 48.67 -> 41.00 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1491 -> 602 s, shuffle 0.97 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 7.41 -> 6.45 GB, longest task 29 -> 13 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -281,9 +281,12 @@ def load_raw_exports(spark: SparkSession, movies: str, ratings: str, tags: str,
     ``source, uid, mid, score, timestamp, texts``."""
     loaded = []
     for name, load, path in (("movies", raw.load_movies, movies), ("ratings", raw.load_ratings, ratings), ("tags", raw.load_tags, tags)):
-        good, bad = load(spark, path, reject=True)
-        write_table(good, f"{out}/{name}", cluster_by=["mid"] if name == "movies" else ["uid", "mid"])
-        write_table(bad, f"{out}/{name}_quarantine")
+        good, bad, lines = load(spark, path, reject=True, keep=True)
+        try:
+            write_table(good, f"{out}/{name}", cluster_by=["mid"] if name == "movies" else ["uid", "mid"])
+            write_table(bad, f"{out}/{name}_quarantine")
+        finally:
+            lines.unpersist()
         rows = spark.read.parquet(f"{out}/{name}")
         kinds = dict(rows.dtypes)
         numbers = [(F.col(c) if c in kinds else F.lit(None)).cast(t).alias(c)

@@ -2,11 +2,13 @@
 
 Movies are '^'-separated with ten fields; ratings and tags are comma-separated without a header.
 Quotes are plain characters.  Text fields lose outer U+0000..U+0020 and empty fields become ''.
-By default a malformed row fails the load; with ``reject=True`` such rows are returned apart.
+By default a malformed row fails the load; with ``reject=True`` such rows are returned apart.  For jobs that use
+both, ``keep=True`` parses each line once: a third table holds all lines on the executors' disks until it is unpersisted.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, SparkSession, functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
 
@@ -34,7 +36,7 @@ def _typed(raw: Column, kind: DataType) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
-def _read(spark: SparkSession, path: str, sep: str, schema: StructType, reject: bool):
+def _read(spark: SparkSession, path: str, sep: str, schema: StructType, reject: bool, keep: bool = False):
     """Typed rows of a text export, and the malformed lines if ``reject``.  Only a line feed ends a line."""
     fields = F.split("value", literal_regex(sep), -1)
     parsed = spark.read.option("lineSep", "\n").text(path).select(
@@ -45,16 +47,18 @@ def _read(spark: SparkSession, path: str, sep: str, schema: StructType, reject:
     if not reject:
         good = F.when(good, True).otherwise(F.raise_error(F.concat(F.lit("malformed line: "), "value")).cast("boolean"))
         return parsed.where(good).select(*schema.names)
-    return parsed.where(good).select(*schema.names), parsed.where(~good).select(F.col("value").alias("line"))
+    parsed = parsed.select(*schema.names, F.when(~good, F.col("value")).alias("line"))
+    parts = parsed.where("line IS NULL").select(*schema.names), parsed.where("line IS NOT NULL").select("line")
+    return (*parts, parsed.persist(StorageLevel.DISK_ONLY)) if keep else parts
 
 
-def load_movies(spark: SparkSession, path: str, reject: bool = False):
-    return _read(spark, path, "^", MOVIE_SCHEMA, reject)
+def load_movies(spark: SparkSession, path: str, reject: bool = False, keep: bool = False):
+    return _read(spark, path, "^", MOVIE_SCHEMA, reject, keep)
 
 
-def load_ratings(spark: SparkSession, path: str, reject: bool = False):
-    return _read(spark, path, ",", RATING_SCHEMA, reject)
+def load_ratings(spark: SparkSession, path: str, reject: bool = False, keep: bool = False):
+    return _read(spark, path, ",", RATING_SCHEMA, reject, keep)
 
 
-def load_tags(spark: SparkSession, path: str, reject: bool = False):
-    return _read(spark, path, ",", TAG_SCHEMA, reject)
+def load_tags(spark: SparkSession, path: str, reject: bool = False, keep: bool = False):
+    return _read(spark, path, ",", TAG_SCHEMA, reject, keep)

@@ -59,6 +59,23 @@ def test_exports_are_loaded_and_bad_lines_set_aside(spark, tmp_path):
     assert bad == {"movies": 1, "ratings": 2, "tags": 1}
 
 
+def test_export_lines_are_parsed_once(spark, tmp_path, monkeypatch):
+    # Made-up exports: a line that comes twice, good and malformed, and an export without lines.
+    (tmp_path / "movies").write_bytes(b"")
+    (tmp_path / "ratings").write_bytes(b"1,1,4.5,7\n1,1,4.5,7\n,1,4.5,7\n,1,4.5,7\n\n")
+    (tmp_path / "tags").write_bytes(b"1,1,,7\n")
+    plans, write = [], popularity.write_table
+    monkeypatch.setattr(popularity, "write_table", lambda df, *a, **k: (
+        plans.append(df._jdf.queryExecution().executedPlan().toString()), write(df, *a, **k)))
+    held = lambda: {*spark.sparkContext._jsc.getPersistentRDDs()}
+    before = held()
+    got = popularity.load_raw_exports(spark, *[str(tmp_path / n) for n in ("movies", "ratings", "tags")], str(tmp_path / "out"))
+    assert sorted((r["source"], r["score"], r["texts"]) for r in got.collect()) == [("ratings", 4.5, []), ("ratings", 4.5, []), ("tags", None, [""])]
+    assert _rows(spark.read.parquet(f"{tmp_path}/out/ratings_quarantine")) == [("",), (",1,4.5,7",), (",1,4.5,7",)]
+    assert len(plans) == 6 and all("InMemoryTableScan" in p for p in plans)
+    assert held() <= before
+
+
 def test_malformed_line_fails_a_strict_load(spark, tmp_path):
     (tmp_path / "tags").write_text("1,1,fun\n")
     with pytest.raises(Exception, match="malformed line"):
