live_recs_backtest: join only neighbours that a user can need

Symptom: The job shuffled 2126 MB, most of it pairs of similar films.
Evidence: Each film's whole list of neighbours, 28.4 million rows, went through a second shuffle to meet the events (513 MB), which then used only the first few of them.
Fix: A film's list is cut at the longest reach among the users who need it, before that shuffle. The place in the list replaces the similarity afterwards, and the requests are stored once instead of computed for each use.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1312 -> 901 s, shuffle 8.08 -> 6.51 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.00 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 812 -> 812 MB; at 6 GB of input CPU 7272 -> 3964 s, shuffle 48.24 -> 38.12 GB, spill 0.00 -> 0.00 GB, read 6.55 -> 5.97 GB, longest task 65 -> 16 s, peak JVM execution memory of a task 577 -> 577 MB; with hot keys, at 1 GB of input CPU 1535 -> 1010 s, shuffle 5.75 -> 4.74 GB, spill 0.08 -> 0.08 GB, read 1.01 -> 0.91 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 717 -> 717 MB.

@@ -93,14 +93,17 @@ def live_list_hits(events: DataFrame, ratings: DataFrame, sims: DataFrame, thres
     seen = _first_seen(events, ratings).checkpoint()
     # A user who knows n films finds k unknown ones among the first n + k neighbours of any film.
     reach = seen.groupBy("uid").agg((F.count(F.lit(1)) + k).alias("reach"))
-    near = sims.withColumn("nth", F.row_number().over(Window.partitionBy("mid").orderBy(F.desc("sim"), F.asc("sim_mid"))))
     asked = judged.join(reach, "uid").select(
         "log_offset", "uid", "timestamp", F.col("mid").alias("film"), F.col("last_mid").alias("mid"), "reach",
-        F.array_contains("recent.mid", F.col("last_mid")).alias("fresh"))
+        F.array_contains("recent.mid", F.col("last_mid")).alias("fresh")).checkpoint()
+    # Each film keeps as many neighbours as its users can need; from here on their order stands for the similarity.
+    needed = asked.groupBy("mid").agg(F.max("reach").alias("needed"))
+    near = (sims.withColumn("nth", F.row_number().over(Window.partitionBy("mid").orderBy(F.desc("sim"), F.asc("sim_mid"))))
+            .join(needed, "mid").where(F.col("nth") <= F.col("needed")).select("mid", "sim_mid", "nth"))
     found = salted_join(asked, near, ["mid"], left_spread=["log_offset"]).where(F.col("nth") <= F.col("reach"))
     known = (found["uid"] == seen["uid"]) & (found["sim_mid"] == seen["seen"]) & (
         (seen["at_offset"] < found["log_offset"]) | (seen["at_time"] < found["timestamp"]))
-    listed = top_n_per_group(found.join(seen, known, "left_anti"), ["log_offset"], [F.desc("sim"), F.asc("sim_mid")], k)
+    listed = top_n_per_group(found.join(seen, known, "left_anti"), ["log_offset"], [F.asc("nth")], k)
     # Scores only matter for lists that may hold the film.  No candidate drops out of a list if the film it was
     # found by is among the recent ratings, for it is similar to that one.
     holds = F.max(F.col("sim_mid") == F.col("film")).over(Window.partitionBy("log_offset"))

@@ -66,6 +66,20 @@ def test_equals_a_plain_loop(spark, partitions):
     assert sum(r is not None for _, r in want.values()) > 10 and any(not w for w, _ in want.values())
 
 
+def test_only_neighbours_that_a_user_can_need_are_joined(spark, monkeypatch):
+    joined, join = [], backtest.salted_join
+    monkeypatch.setattr(backtest, "salted_join", lambda left, right, *a, **k: joined.append(right) or join(left, right, *a, **k))
+    # Film 1 has 50 neighbours, two of them twice.  User 7 knows two films and user 8 three, so with lists of two, five are enough.
+    pairs = [(1, m, 1 - m / 100) for m in (*range(2, 52), 2, 3)]
+    sims = spark.createDataFrame(pairs + [(b, a, s) for a, b, s in pairs], "mid long, sim_mid long, sim double")
+    log = spark.createDataFrame([(o, u, m, 4.0, o, None) for o, u, m in ((1, 7, 1), (2, 7, 4), (3, 8, 1), (4, 8, 2))], EVENTS)
+    ratings = spark.createDataFrame([(8, 3, 0)], "uid long, mid long, timestamp long")
+    got = backtest.live_list_hits(log, ratings, sims, 0.2, k=2).collect()
+    assert sorted((r.log_offset, r.with_list, r["rank"]) for r in got) == [(2, True, None), (4, True, 1)]
+    (near,) = joined
+    assert near.columns == ["mid", "sim_mid", "nth"] and near.where("mid = 1").count() == 5 and near.where("mid <> 1").count() == 0
+
+
 def test_empty_log(spark):
     empty = spark.createDataFrame([], EVENTS)
     sims = spark.createDataFrame([], "mid long, sim_mid long, sim double")
