@@ -89,6 +89,8 @@ def live_list_hits(events: DataFrame, ratings: DataFrame, sims: DataFrame, thres
     ``with_list`` tells whether the user's live list held anything just before the event, and ``rank`` where it
     held the event's film.  ``sims`` has the pairs above ``threshold`` either way round, for films of the log.
     """
+    ensure_checkpoint_dir(events.sparkSession)
+    events = events.checkpoint()  # else each of the steps below parses the log again
     judged = states_before(events, k).where("last_mid IS NOT NULL").checkpoint()
     seen = _first_seen(events, ratings).checkpoint()
     # A user who knows n films finds k unknown ones among the first n + k neighbours of any film.

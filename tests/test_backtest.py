@@ -80,6 +80,20 @@ def test_only_neighbours_that_a_user_can_need_are_joined(spark, monkeypatch):
     assert near.columns == ["mid", "sim_mid", "nth"] and near.where("mid = 1").count() == 5 and near.where("mid <> 1").count() == 0
 
 
+def test_log_is_parsed_once(spark):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def parse(batches):
+        for batch in batches:
+            parsed.add(len(batch))
+            yield batch
+
+    log = spark.createDataFrame([(o, 1, o, 4.0, o, None) for o in range(1, 9)], EVENTS).mapInPandas(parse, EVENTS)
+    sims = spark.createDataFrame([(1, 2, 0.9), (2, 1, 0.9)], "mid long, sim_mid long, sim double")
+    found = backtest.live_list_hits(log, spark.createDataFrame([], "uid long, mid long, timestamp long"), sims, 0.2)
+    assert found.count() == 7 and parsed.value == 8
+
+
 def test_empty_log(spark):
     empty = spark.createDataFrame([], EVENTS)
     sims = spark.createDataFrame([], "mid long, sim_mid long, sim double")
